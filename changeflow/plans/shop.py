@@ -67,8 +67,9 @@ def order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer change rows, one per decoded change (copies collapsed)."""
-    return table_changes(spark, data_dir, CUSTOMERS).dropDuplicates(["_seq", "_op"])
+    """Customer change rows, one per decoded change (copies collapsed): payload, _op, _seq."""
+    rows = table_changes(spark, data_dir, CUSTOMERS).dropDuplicates(["_seq", "_op"])
+    return rows.select(*CUSTOMERS.names, "_op", "_seq")
 
 
 def customers_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +113,16 @@ def inventory_upserted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inventory_qty_upserted(spark: SparkSession, data_dir: str, defaults: dict | None = None) -> DataFrame:
-    """Inventory snapshot, upserted with only (sku, warehouse_id, qty) of inserts and updates."""
+    """Inventory snapshot, upserted with only (sku, warehouse_id, qty) of inserts and updates.
+
+    Undeclared columns keep their value on update; on insert they take the catalogue's
+    column default (read from ``source_columns`` unless ``defaults`` is given).
+    """
+    if defaults is None:
+        from changeflow.sources.catalog import specs_from_catalog
+        specs, _ = specs_from_catalog(spark.read.parquet(f"{data_dir}/source_columns.parquet"))
+        spec = specs.get((INVENTORY.db, INVENTORY.table))
+        defaults = {c.name: c.default for c in spec.columns} if spec else {}
     changes = table_changes(spark, data_dir, INVENTORY)
     target = snapshot_rows(changes).select(*INVENTORY.names).dropDuplicates(list(INVENTORY.keys))
     rows = changes.filter(F.col("_src_op").isin("c", "u") & (F.col("_op") == UPSERT))

@@ -40,7 +40,26 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def envelope_schema(payload: T.StructType | None = None) -> T.StructType:
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a landed feed as a stream of files, in landing order.
+
+    ``path`` may be a folder of Parquet files or a single file; a single file is watched
+    through its folder with a name filter, since a file stream lists a folder.
+    """
+    import os
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(fs_path).isFile():
+        folder, name = os.path.split(path.rstrip("/"))
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
+def envelope_schema(payload: T.DataType | None = None) -> T.StructType:
     """Schema of a change envelope; ``payload`` types the before and after images."""
     fields = []
     if payload is not None:
@@ -56,7 +75,7 @@ def envelope_schema(payload: T.StructType | None = None) -> T.StructType:
     return T.StructType(fields)
 
 
-def parse_envelope(envelope: Column, payload: T.StructType | None = None) -> Column:
+def parse_envelope(envelope: Column, payload: T.DataType | None = None) -> Column:
     """Typed envelope struct; text that is not a JSON object sets the ``_corrupt`` field."""
     return F.from_json(envelope, envelope_schema(payload),
                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
@@ -72,13 +91,13 @@ def record_status(envelope: Column, env: Column) -> Column:
     )
 
 
-def with_envelope(feed: DataFrame, payload: T.StructType | None = None) -> DataFrame:
+def with_envelope(feed: DataFrame, payload: T.DataType | None = None) -> DataFrame:
     """Add ``_env`` (parsed envelope) and ``_status`` to every feed row."""
     env = parse_envelope(F.col("envelope"), payload)
     return feed.withColumn("_env", env).withColumn("_status", record_status(F.col("envelope"), F.col("_env")))
 
 
-def records_with_status(feed: DataFrame, statuses: tuple[str, ...], payload: T.StructType | None = None) -> DataFrame:
+def records_with_status(feed: DataFrame, statuses: tuple[str, ...], payload: T.DataType | None = None) -> DataFrame:
     """Feed rows whose status is one of ``statuses``, with ``_env`` and ``_status``.
 
     The status depends on the parsed envelope. A plain ``filter`` would be pushed below the
@@ -91,7 +110,7 @@ def records_with_status(feed: DataFrame, statuses: tuple[str, ...], payload: T.S
     return x.select(*feed.columns, F.inline(F.coalesce(kept, F.array())))
 
 
-def change_records(feed: DataFrame, payload: T.StructType | None = None) -> DataFrame:
+def change_records(feed: DataFrame, payload: T.DataType | None = None) -> DataFrame:
     """Only the records that are row changes, with ``_env`` and ``op``."""
     return records_with_status(feed, ("change",), payload).withColumn("op", F.col("_env.op"))
 
