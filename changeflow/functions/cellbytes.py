@@ -56,7 +56,11 @@ def _float_bits(col: Column, exp_bits: int, man_bits: int) -> Column:
     min_normal = 1 - bias
     x = col.cast("double")
     a = F.abs(x)
-    sign = F.when((x < 0) | ((x == 0) & (F.lit(1.0) / x < 0)), F.lit(1 << (exp_bits + man_bits))).otherwise(F.lit(0))
+    sign_bit = 1 << (exp_bits + man_bits)
+    # The sign bit of a 64-bit pattern is BIGINT's minimum; adding it sets the top bit.
+    sign_lit = F.lit(str(sign_bit - (1 << 64) if sign_bit >= (1 << 63) else sign_bit)).cast("bigint")
+    negative = (x < 0) | ((x == 0) & (F.lit(1.0) / x < 0))
+    sign = F.when(negative, sign_lit).otherwise(F.lit(0).cast("bigint"))
     e0 = F.floor(F.log2(a))
     e1 = F.when(F.pow(F.lit(2.0), e0) > a, e0 - 1).otherwise(e0)
     e = F.when(F.pow(F.lit(2.0), e1 + 1) <= a, e1 + 1).otherwise(e1)

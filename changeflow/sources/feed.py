@@ -27,10 +27,14 @@ from pyspark.sql import types as T
 CHANGE_OPS = ("r", "c", "u", "d")
 LOG_OPS = ("c", "u", "d")
 
-SOURCE_SCHEMA = T.StructType.fromDDL(
-    "version STRING, connector STRING, name STRING, ts_ms BIGINT, snapshot STRING, db STRING, `table` STRING, "
-    "server_id BIGINT, gtid STRING, file STRING, pos BIGINT, `row` INT"
-)
+SOURCE_SCHEMA = T.StructType([
+    T.StructField("version", T.StringType()), T.StructField("connector", T.StringType()),
+    T.StructField("name", T.StringType()), T.StructField("ts_ms", T.LongType()),
+    T.StructField("snapshot", T.StringType()), T.StructField("db", T.StringType()),
+    T.StructField("table", T.StringType()), T.StructField("server_id", T.LongType()),
+    T.StructField("gtid", T.StringType()), T.StructField("file", T.StringType()),
+    T.StructField("pos", T.LongType()), T.StructField("row", T.IntegerType()),
+])
 
 CORRUPT = "_corrupt"
 
