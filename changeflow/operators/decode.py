@@ -47,6 +47,16 @@ def _wire(c: ColumnSpec) -> ColumnSpec:
     return c
 
 
+def wire_spec(spec: TableSpec) -> TableSpec:
+    """The spec with the lossless JSON types used to parse its images."""
+    return spec.with_columns(_wire(c) for c in spec.columns)
+
+
+def image_values(image: Column, spec: TableSpec) -> list[Column]:
+    """The columns of ``spec`` read by name from a parsed image (struct of ``wire_spec``)."""
+    return [_convert(c, image[c.name]).alias(c.name) for c in spec.columns]
+
+
 def decode_changes(feed: DataFrame, spec: TableSpec, keys: Sequence[str] | None = None) -> DataFrame:
     """Typed change rows of the feed records addressed to ``spec``'s columns.
 
@@ -54,7 +64,7 @@ def decode_changes(feed: DataFrame, spec: TableSpec, keys: Sequence[str] | None
     records are skipped here. Copies of a record give identical rows.
     """
     keys = tuple(spec.keys if keys is None else keys)
-    wire = spec.with_columns(_wire(c) for c in spec.columns)
+    wire = wire_spec(spec)
     rec = change_records(feed, wire.payload_schema())
     op = F.col("_env.op")
     before, after = F.col("_env.before"), F.col("_env.after")
@@ -76,7 +86,7 @@ def decode_changes(feed: DataFrame, spec: TableSpec, keys: Sequence[str] | None
         F.explode(F.filter(images, lambda x: x.isNotNull() & x["img"].isNotNull())).alias("_c"),
     )
     return exploded.select(
-        *[_convert(c, F.col("_c.img")[c.name]).alias(c.name) for c in spec.columns],
+        *image_values(F.col("_c.img"), spec),
         F.col("_c.op").alias("_op"),
         "_seq", "_db", "_table", "_src_op", "_ts_ms",
     )
