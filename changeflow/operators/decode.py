@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from changeflow import DELETE, UPSERT
 from changeflow.sources.catalog import ColumnSpec, TableSpec
-from changeflow.sources.feed import change_records
+from changeflow.sources.feed import change_records, distinct_records
 
 META = ("_op", "_seq", "_db", "_table", "_src_op", "_ts_ms")
 ROW_KINDS = ("+I", "+U", "-U", "-D")
@@ -57,15 +57,21 @@ def image_values(image: Column, spec: TableSpec) -> list[Column]:
     return [_convert(c, image[c.name]).alias(c.name) for c in spec.columns]
 
 
-def decode_changes(feed: DataFrame, spec: TableSpec, keys: Sequence[str] | None = None) -> DataFrame:
+def decode_changes(feed: DataFrame, spec: TableSpec, keys: Sequence[str] | None = None,
+                   collapse_copies: bool = True) -> DataFrame:
     """Typed change rows of the feed records addressed to ``spec``'s columns.
 
     The caller selects the records (usually with ``sources.feed.for_table``); non-change
-    records are skipped here. Copies of a record give identical rows.
+    records are skipped here. Copies of a record (same position) count once: the first
+    landed. A feed whose positions are known to be unique per change can skip that step
+    (``collapse_copies=False``) and save a shuffle; identical copies then also reduce away
+    in compaction.
     """
     keys = tuple(spec.keys if keys is None else keys)
     wire = wire_spec(spec)
     rec = change_records(feed, wire.payload_schema())
+    if collapse_copies:
+        rec = distinct_records(rec)
     op = F.col("_env.op")
     before, after = F.col("_env.before"), F.col("_env.after")
     if keys:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from changeflow import DELETE, UPSERT
 from changeflow.operators.routing import full_match
-from changeflow.sources.feed import change_records
+from changeflow.sources.feed import change_records, distinct_records
 
 
 @dataclass(frozen=True)
@@ -64,11 +64,13 @@ def _keyed(rules: Sequence[KeyRule]) -> Column:
 def key_changes(feed: DataFrame, rules: Sequence[KeyRule]) -> DataFrame:
     """One row per change and touched key: log_seq, src_db, src_table, op, _op, pk, keyed, source_ts_ms.
 
+    Copies of a record count once (the first-landed valid copy).
+
     ``r``, ``c`` and ``u`` upsert their after key; ``d`` deletes its before key; an update
     that changes the key also deletes the before key at its position.
     """
     img = T.StructType([T.StructField(k, T.StringType()) for k in _key_fields(rules)])
-    rec = change_records(feed, img)
+    rec = distinct_records(change_records(feed, img))
     before_pk, after_pk = _pk(F.col("_env.before"), rules), _pk(F.col("_env.after"), rules)
     op = F.col("_env.op")
     keyed = _keyed(rules)
@@ -96,7 +98,6 @@ def compact_keys(changes: DataFrame) -> DataFrame:
     )
     keyless = (
         changes.filter(~F.col("keyed"))
-        .dropDuplicates(["log_seq"])
         .select("src_db", "src_table", F.lit(None).cast("string").alias("pk"), F.col("_op").alias("last_op"),
                 "log_seq")
     )

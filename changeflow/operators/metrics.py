@@ -27,12 +27,13 @@ def changes_by_hour(headers: DataFrame) -> DataFrame:
 def top_keys(key_changes: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` keys with the most distinct changes, ranked; ties by src_db, src_table, pk.
 
-    Copies are collapsed on their position first; the ranking is a top-k, which Spark runs
-    as a per-partition top-k followed by one small merge.
+    Each distinct record counts once for its key: the after key for r, c and u, the before
+    key for d. The ranking is a top-k, which Spark runs as a per-partition top-k followed by
+    one small merge.
     """
     counted = (
-        key_changes.filter(F.col("keyed") & F.col("pk").isNotNull())
-        .dropDuplicates(["log_seq", "_op"])
+        key_changes.filter(F.col("keyed") & F.col("pk").isNotNull()
+                           & ((F.col("_op") == "UPSERT") | (F.col("op") == "d")))
         .groupBy("src_db", "src_table", "pk")
         .agg(F.count(F.lit(1)).alias("changes"))
     )
@@ -124,9 +125,10 @@ def schema_drift(fields: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def redeliveries(feed: DataFrame) -> DataFrame:
     """One row per position among non-null envelopes: first landing and number of copies."""
+    first = F.struct("landed_at", "envelope")
     return (
         feed.filter(F.col("envelope").isNotNull())
         .groupBy("log_seq")
-        .agg(F.min("src_db").alias("src_db"), F.min("src_table").alias("src_table"),
+        .agg(F.min_by("src_db", first).alias("src_db"), F.min_by("src_table", first).alias("src_table"),
              F.min("landed_at").alias("first_landed"), F.count(F.lit(1)).cast("int").alias("copies"))
     )

@@ -25,7 +25,7 @@ def catalog_specs(spark: SparkSession, data_dir: str) -> dict:
 
 def _upserts_of_records(changes: DataFrame) -> DataFrame:
     """After images of r, c and u records (not the extra delete of a key change)."""
-    return changes.filter(F.col("_src_op").isin("r", "c", "u") & (F.col("_op") == UPSERT)).dropDuplicates(["_seq"])
+    return changes.filter(F.col("_src_op").isin("r", "c", "u") & (F.col("_op") == UPSERT))
 
 
 def products_with_defaults(spark: SparkSession, data_dir: str, ignore_default_value: bool = False) -> DataFrame:
@@ -72,6 +72,6 @@ def orders_physical(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customers_email_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer changes with email lower-cased and trimmed on upserts; deletes keep it as read."""
-    changes = shop.table_changes(spark, data_dir, shop.CUSTOMERS).dropDuplicates(["_seq", "_op"])
+    changes = shop.table_changes(spark, data_dir, shop.CUSTOMERS)
     out = apply_write_expressions(changes, {"email": F.lower(F.trim(F.col("email")))})
     return out.select("_seq", "_op", "id", "email")

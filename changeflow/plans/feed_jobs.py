@@ -76,12 +76,13 @@ def replay_latest_offset(spark, data_dir, job_start: dt.datetime = dt.datetime(2
     head = startup.log_head(_feed(spark, data_dir), job_start)
     out = run_folder(spark, "replay_latest_offset")
     stream = feeds.read_feed_stream(spark, f"{data_dir}/change_log.parquet")
-    records = feeds.change_records(stream).select(*HEADER_COLUMNS)
+    records = feeds.change_records(stream).select(*HEADER_COLUMNS, "landed_at", "envelope")
     picked = startup.read_changes(records, "latest-offset", head=head)
     query = (picked.writeStream.format("parquet").option("checkpointLocation", out + "/_checkpoint")
              .trigger(availableNow=True).start(out + "/data"))
     query.awaitTermination()
-    return feeds.distinct_records(spark.read.schema(picked.schema).parquet(out + "/data"))
+    landed = spark.read.schema(picked.schema).parquet(out + "/data")
+    return feeds.distinct_records(landed).select(*HEADER_COLUMNS)
 
 
 def snapshot_scan_products(spark, data_dir, chunk_key: str = "id", chunks: int = 4) -> DataFrame:
@@ -117,10 +118,10 @@ def merged_shard_targets(spark, data_dir, rules=(("orders_[0-9]+", "orders_all")
 
 def split_feed(spark, data_dir, targets=(("shop", "customers"), ("shop", "inventory"), ("shop", "products"))):
     """Route distinct change records by the envelope's own db and table; one folder per target."""
-    recs = feeds.change_records(_feed(spark, data_dir)).select(
+    recs = feeds.distinct_changes(_feed(spark, data_dir)).select(
         "log_seq", "src_db", "src_table", "landed_at", "envelope",
         F.col("_env.source.db").alias("source_db"), F.col("_env.source.table").alias("source_table"))
-    routed = routing.split_by_table(feeds.distinct_records(recs), list(targets), "source_db", "source_table")
+    routed = routing.split_by_table(recs, list(targets), "source_db", "source_table")
     out = run_folder(spark, "split_by_table")
     routed.write.partitionBy("target").parquet(out)
     written = spark.read.parquet(out)
@@ -167,11 +168,8 @@ def distinct_changed_keys(spark, data_dir) -> DataFrame:
 
 def lag_quantiles(spark, data_dir) -> DataFrame:
     """Replication lag (first landing minus source commit) quantiles per table, within 1%."""
-    recs = feeds.change_records(_feed(spark, data_dir)).filter(F.col("op").isin(*feeds.LOG_OPS))
-    first = recs.groupBy("log_seq").agg(
-        F.min("src_db").alias("src_db"), F.min("src_table").alias("src_table"),
-        F.min("landed_at").alias("first_landed"), F.max("_env.source.ts_ms").alias("source_ts_ms"))
-    lags = first.withColumn("lag_ms", metrics.lag_millis("first_landed", "source_ts_ms"))
+    headers = feeds.change_headers(_feed(spark, data_dir)).filter(F.col("op").isin(*feeds.LOG_OPS))
+    lags = headers.withColumn("lag_ms", metrics.lag_millis("landed_at", "source_ts_ms"))
     q = metrics.quantiles_relative(lags, ["src_db", "src_table"], "lag_ms", [0.5, 0.95, 0.99])
     return q.select("src_db", "src_table", F.col("n").cast("bigint"), F.col("p50").cast("double"),
                     F.col("p95").cast("double"), F.col("p99").cast("double"))
@@ -180,8 +178,7 @@ def lag_quantiles(spark, data_dir) -> DataFrame:
 def audit_write(spark, data_dir) -> DataFrame:
     """Per source table: distinct change records read, changes left after compaction, live rows."""
     kc = key_changes(spark, data_dir)
-    records_in = kc.dropDuplicates(["log_seq"]).groupBy("src_db", "src_table").agg(
-        F.count(F.lit(1)).alias("records_in"))
+    records_in = kc.groupBy("src_db", "src_table").agg(F.count_distinct("log_seq").alias("records_in"))
     compacted = feed_keys.compact_keys(kc)
     out = compacted.groupBy("src_db", "src_table").agg(
         F.count(F.lit(1)).alias("records_out"),
@@ -193,7 +190,7 @@ def audit_write(spark, data_dir) -> DataFrame:
 
 def drift_report(spark, data_dir) -> DataFrame:
     image_map = T.MapType(T.StringType(), T.StringType())
-    recs = feeds.change_records(_feed(spark, data_dir), image_map).select(
+    recs = feeds.distinct_changes(_feed(spark, data_dir), image_map).select(
         "src_db", "src_table", F.col("_env.before").alias("before"), F.col("_env.after").alias("after"))
     catalog = spark.read.parquet(f"{data_dir}/source_columns.parquet")
     return metrics.schema_drift(metrics.feed_fields(recs), catalog)
@@ -213,8 +210,8 @@ def customers_net_changes(spark, data_dir, t1_ms: int = 1709596800000, t2_ms: in
 def customer_key_chains(spark, data_dir) -> DataFrame:
     """Where each customer id ends up after a chain of primary-key changes."""
     spec = shop.CUSTOMERS
-    recs = feeds.change_records(feeds.for_table(_feed(spark, data_dir), spec.db, spec.table),
-                                T.StructType([T.StructField("id", T.LongType())]))
+    recs = feeds.distinct_changes(feeds.for_table(_feed(spark, data_dir), spec.db, spec.table),
+                                  T.StructType([T.StructField("id", T.LongType())]))
     edges = recs.filter((F.col("op") == "u") & F.col("_env.before").isNotNull()
                         & ~F.col("_env.before.id").eqNullSafe(F.col("_env.after.id"))
                         & F.col("_env.before.id").isNotNull() & F.col("_env.after.id").isNotNull()).select(

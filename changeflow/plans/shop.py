@@ -68,7 +68,7 @@ def order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customers_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer change rows, one per decoded change (copies collapsed): payload, _op, _seq."""
-    rows = table_changes(spark, data_dir, CUSTOMERS).dropDuplicates(["_seq", "_op"])
+    rows = table_changes(spark, data_dir, CUSTOMERS)
     return rows.select(*CUSTOMERS.names, "_op", "_seq")
 
 

@@ -20,7 +20,7 @@ valid_all AS (
     AND ({where})
 ),
 valid AS (
-  SELECT * FROM valid_all QUALIFY row_number() OVER (PARTITION BY log_seq ORDER BY landed_at) = 1
+  SELECT * FROM valid_all QUALIFY row_number() OVER (PARTITION BY log_seq ORDER BY landed_at, envelope) = 1
 )"""
 
 
@@ -183,7 +183,8 @@ FROM counted ORDER BY changes DESC, src_db, src_table, pk LIMIT 10
 
 # One row per position among non-null envelopes, with the first landing and the copies.
 REDELIVERIES_SQL = """
-SELECT log_seq, min(src_db) AS src_db, min(src_table) AS src_table, min(landed_at) AS first_landed,
+SELECT log_seq, arg_min(src_db, (landed_at, envelope)) AS src_db, arg_min(src_table, (landed_at, envelope)) AS src_table,
+       min(landed_at) AS first_landed,
        CAST(count(*) AS INTEGER) AS copies
 FROM change_log WHERE envelope IS NOT NULL GROUP BY log_seq
 """
@@ -227,13 +228,9 @@ WHERE e->>'op' IN ('c', 'u', 'd')
 
 # Per table: distinct change records, rows left by compaction, live rows.
 AUDIT_WRITE_SQL = f"""
-WITH recs AS (
-  SELECT src_db, src_table, count(DISTINCT log_seq) AS records_in FROM change_log
-  WHERE envelope IS NOT NULL AND json_valid(envelope) AND json_type(envelope::JSON) = 'OBJECT'
-    AND json_extract_string(envelope, '$.ddl') IS NULL
-    AND json_extract_string(envelope, '$.op') IN ('r', 'c', 'u', 'd')
-  GROUP BY ALL
-), kept AS ({LAST_CHANGE_PER_KEY_SQL})
+WITH{_valid()},
+recs AS (SELECT src_db, src_table, count(*) AS records_in FROM valid GROUP BY ALL),
+kept AS ({LAST_CHANGE_PER_KEY_SQL})
 SELECT r.src_db, r.src_table, r.records_in, count(k.log_seq) AS records_out,
        count(k.log_seq) FILTER (WHERE k.last_op = 'UPSERT') AS target_rows
 FROM recs r LEFT JOIN kept k ON r.src_db = k.src_db AND r.src_table = k.src_table

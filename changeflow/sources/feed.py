@@ -119,9 +119,20 @@ def change_records(feed: DataFrame, payload: T.DataType | None = None) -> DataFr
     return records_with_status(feed, ("change",), payload).withColumn("op", F.col("_env.op"))
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per ``log_seq``: collapses broker redeliveries."""
-    return df.dropDuplicates(["log_seq"])
+def distinct_records(df: DataFrame, seq: str = "log_seq") -> DataFrame:
+    """One row per position: the copy that landed first counts.
+
+    Copies of a record share ``log_seq``. Among them the first landed wins, ties broken by
+    the envelope text, so the choice is the same on every run whatever the partitioning.
+    Grouping on the position is a shuffle without skew: a position has few copies.
+    """
+    order = [c for c in ("landed_at", "envelope") if c in df.columns]
+    rest = [c for c in df.columns if c != seq]
+    if not order:
+        return df.dropDuplicates([seq])
+    first = df.groupBy(seq).agg(F.min_by(F.struct(*[F.col(c) for c in rest]),
+                                         F.struct(*[F.col(c) for c in order])).alias("_first"))
+    return first.select(*[F.col(seq) if c == seq else F.col(f"_first.{c}").alias(c) for c in df.columns])
 
 
 def for_table(feed: DataFrame, db: str | None = None, table: str | None = None,
@@ -144,17 +155,20 @@ def for_table(feed: DataFrame, db: str | None = None, table: str | None = None,
 
 def change_headers(feed: DataFrame) -> DataFrame:
     """Distinct change records with their header: log_seq, src_db, src_table, op, source ts, landed_at."""
-    return distinct_records(
-        change_records(feed).select(
-            "log_seq", "src_db", "src_table", "op",
-            F.col("_env.source.ts_ms").alias("source_ts_ms"),
-            F.col("_env.source.db").alias("source_db"),
-            F.col("_env.source.table").alias("source_table"),
-            "landed_at",
-        )
+    return distinct_changes(feed).select(
+        "log_seq", "src_db", "src_table", "op",
+        F.col("_env.source.ts_ms").alias("source_ts_ms"),
+        F.col("_env.source.db").alias("source_db"),
+        F.col("_env.source.table").alias("source_table"),
+        "landed_at",
     )
 
 
+def distinct_changes(feed: DataFrame, payload: T.DataType | None = None) -> DataFrame:
+    """Change records with copies collapsed: the first-landed valid copy of each position."""
+    return distinct_records(change_records(feed, payload))
+
+
 def schema_events(feed: DataFrame) -> DataFrame:
     """Distinct schema-change records: log_seq, src_db, src_table, ddl."""
     return distinct_records(

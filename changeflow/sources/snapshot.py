@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 
 def snapshot_from_changes(changes: DataFrame, chunk_key: str | None = None, chunks: int | None = None) -> DataFrame:
-    snap = changes.filter(F.col("_src_op") == "r").dropDuplicates(["_seq"]).withColumn("_op", F.lit("r"))
+    snap = changes.filter(F.col("_src_op") == "r").withColumn("_op", F.lit("r"))
     if chunk_key and chunks:
         snap = snap.repartitionByRange(chunks, chunk_key)
     return snap
