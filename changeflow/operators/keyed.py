@@ -123,13 +123,12 @@ def append_rows(target: DataFrame | None, changes: DataFrame, batch: str = "_seq
 
     Rows carry their change position, so a redelivered record (same position) appends once.
     """
-    checked = changes.withColumn(
-        "_op", F.when(F.col("_op") != UPSERT, F.raise_error(F.lit("a keyless table accepts inserts only")))
-        .otherwise(F.col("_op")))
+    refused = F.col("_op") != UPSERT
     if "_src_op" in changes.columns:
-        checked = checked.withColumn("_src_op", F.when(~F.col("_src_op").isin("r", "c"),
-                                                       F.raise_error(F.lit("a keyless table accepts inserts only")))
-                                     .otherwise(F.col("_src_op")))
+        refused = refused | ~F.col("_src_op").isin("r", "c")
+    # A filter predicate is never pruned, so the check runs whatever columns are kept.
+    checked = changes.filter(F.when(refused, F.raise_error(F.lit("a keyless table accepts inserts only")))
+                             .otherwise(F.lit(True)))
     rows = checked.dropDuplicates([batch]).select(*payload_columns(changes))
     return rows if target is None else target.unionByName(rows, allowMissingColumns=True)
 
