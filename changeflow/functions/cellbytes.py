@@ -59,7 +59,8 @@ def _float_bits(col: Column, exp_bits: int, man_bits: int) -> Column:
     sign_bit = 1 << (exp_bits + man_bits)
     # The sign bit of a 64-bit pattern is BIGINT's minimum; adding it sets the top bit.
     sign_lit = F.lit(str(sign_bit - (1 << 64) if sign_bit >= (1 << 63) else sign_bit)).cast("bigint")
-    negative = (x < 0) | ((x == 0) & (F.lit(1.0) / x < 0))
+    # The sign of a zero shows only in its text ("-0.0"); dividing by it fails under ANSI mode.
+    negative = (x < 0) | ((x == 0) & x.cast("string").startswith("-"))
     sign = F.when(negative, sign_lit).otherwise(F.lit(0).cast("bigint"))
     e0 = F.floor(F.log2(a))
     e1 = F.when(F.pow(F.lit(2.0), e0) > a, e0 - 1).otherwise(e0)
