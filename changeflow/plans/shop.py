@@ -77,6 +77,11 @@ def customers_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.apply_changelog(None, table_changes(spark, data_dir, CUSTOMERS), CUSTOMERS.keys)
 
 
+def inventory_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inventory table after its snapshot reads and every logged change."""
+    return keyed.apply_changelog(None, table_changes(spark, data_dir, INVENTORY), INVENTORY.keys)
+
+
 def merged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one orders table that the 32 shards merge into, after all changes.
 
