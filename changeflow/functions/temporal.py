@@ -60,3 +60,9 @@ def parse_datetime_text(col: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss") ->
     """Strictly parse text as a wall time without zone; impossible dates give null."""
     c = _c(col)
     return F.when(F.try_to_timestamp(c, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(c, F.lit(fmt)))
+
+
+def truncate_to_hour(col: Column | str) -> Column:
+    """A wall time without zone, truncated to its hour, whatever the session time zone."""
+    ms = ntz_to_epoch_millis(_c(col))
+    return epoch_millis_to_ntz(F.floor(ms / F.lit(3_600_000)) * F.lit(3_600_000))

@@ -18,6 +18,7 @@ from changeflow.operators import feed_keys, history, metrics, routing
 from changeflow.operators.decode import decode_changes
 from changeflow.plans import shop
 from changeflow.session import run_folder
+from changeflow.functions.temporal import truncate_to_hour
 from changeflow.sinks.tables import write_quarantine
 from changeflow.sources import feed as feeds
 from changeflow.sources import startup
@@ -221,3 +222,15 @@ def customer_key_chains(spark, data_dir) -> DataFrame:
 
 def decoded(spark, data_dir, spec) -> DataFrame:
     return decode_changes(feeds.for_table(_feed(spark, data_dir), spec.db, spec.table), spec)
+
+
+def lag_by_landing_hour(spark, data_dir) -> DataFrame:
+    """Per source table and landing hour: log records, median and 99th percentile lag, largest lag."""
+    headers = feeds.change_headers(_feed(spark, data_dir)).filter(F.col("op").isin(*feeds.LOG_OPS))
+    lags = headers.withColumns({"lag_ms": metrics.lag_millis("landed_at", "source_ts_ms"),
+                                "landed_hour": truncate_to_hour(F.col("landed_at"))})
+    q = metrics.quantiles_relative(lags, ["src_db", "src_table", "landed_hour"], "lag_ms", [0.5, 0.99])
+    top = lags.groupBy("src_db", "src_table", "landed_hour").agg(F.max("lag_ms").alias("max_lag_ms"))
+    return q.join(top, ["src_db", "src_table", "landed_hour"]).select(
+        "src_db", "src_table", "landed_hour", "n", F.col("p50").alias("p50_lag_ms"), F.col("p99").alias("p99_lag_ms"),
+        "max_lag_ms")

@@ -237,3 +237,10 @@ def orders_by_partition(spark: SparkSession, data_dir: str, partitions: int = 8,
                              sort_by=["order_id"])
     written = spark.read.parquet(path)
     return written.groupBy(F.col("partition").cast("int").alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def shop_incompatible_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected source tables the shop sync skips, with the column types the target rejects."""
+    skipped = skipped_tables(spark.read.parquet(f"{data_dir}/source_columns.parquet"), SHOP_SYNC)
+    return skipped.select(F.col("table_schema").alias("src_db"), F.col("table_name").alias("src_table"),
+                          F.array_join("rejected", ", ").alias("rejected_columns"))
