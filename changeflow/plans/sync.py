@@ -10,6 +10,7 @@ the table as a new version. Re-running on the same input publishes the same rows
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -22,6 +23,7 @@ from changeflow.operators import keyed, routing
 from changeflow.operators.decode import decode_changes
 from changeflow.operators.schema_changes import apply_fold, collect_events, fold_events
 from changeflow.plans import shop
+from changeflow.session import run_folder
 from changeflow.sinks.tables import publish, table_folder, write_quarantine
 from changeflow.sources import feed as feeds
 from changeflow.sources.catalog import TableSpec, derived_columns, specs_from_catalog
@@ -161,23 +163,29 @@ def replay_target(feed: DataFrame, target: Target, events) -> tuple[DataFrame, T
 
 
 def sync_database(spark: SparkSession, feed: DataFrame, catalog: DataFrame, sync: SyncSpec,
-                  job: str = "sync") -> DataFrame:
+                  job: str = "sync", parallel_targets: int = 4) -> DataFrame:
     """Replicate the selected tables; one row per created target: target_table, live_rows, n_columns."""
     targets, skipped = plan_targets(catalog, sync)
-    bad = feeds.records_with_status(feed, ("null_envelope", "bad_json", "unknown_op"))
+    staged = feeds.stage_by_table(feeds.for_table(feed, db_pattern=sync.database), run_folder(spark, f"{job}/feed"))
+    bad = staged.filter(F.col("_status").isin("null_envelope", "bad_json", "unknown_op"))
     write_quarantine(spark, bad.select("log_seq", "src_db", "src_table", "landed_at",
                                        F.col("_status").alias("reason"), "envelope"), job)
-    events = collect_events(feeds.schema_events(feed))
-    summaries = []
-    for name, target in targets.items():
+    events = collect_events(feeds.schema_events(feeds.staged_with_status(staged, ("schema_change",))))
+    changes = feeds.staged_with_status(staged, ("change",))
+
+    def replicate(name: str, target: Target) -> DataFrame:
         db, table = name.split(".", 1)
-        path = table_folder(spark, job, db, table)
-        rows, final = replay_target(feed, target, events)
+        rows, final = replay_target(changes, target, events)
         if sync.create_only:
             rows = rows.limit(0)
-        written = publish(rows, path)
-        summaries.append(spark.read.parquet(written).agg(F.count(F.lit(1)).alias("live_rows")).select(
-            F.lit(name).alias("target_table"), "live_rows", F.lit(len(final.columns)).alias("n_columns")))
+        written = publish(rows, table_folder(spark, job, db, table))
+        return spark.read.parquet(written).agg(F.count(F.lit(1)).alias("live_rows")).select(
+            F.lit(name).alias("target_table"), "live_rows", F.lit(len(final.columns)).alias("n_columns"))
+
+    # Targets are independent Spark jobs; submitting several at once keeps the cluster busy
+    # while a small table's job would leave most executors idle.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_targets, len(targets)))) as pool:
+        summaries = list(pool.map(lambda item: replicate(*item), targets.items()))
     return reduce(DataFrame.unionByName, summaries)
 
 

@@ -114,6 +114,28 @@ def records_with_status(feed: DataFrame, statuses: tuple[str, ...], payload: T.D
     return x.select(*feed.columns, F.inline(F.coalesce(kept, F.array())))
 
 
+def stage_by_table(feed: DataFrame, path: str) -> DataFrame:
+    """Write the feed once, split into one folder per source table, with each record's status.
+
+    A job that replays many tables then reads only its tables' folders, instead of scanning
+    the whole feed once per table, and the header of every record is parsed once, here.
+    The write needs no shuffle (each input task writes the tables it holds), so a table with
+    a large share of the feed is spread over as many files as there are input tasks. The
+    written copy also cuts the lineage: a lost executor never re-reads the source feed.
+    Returns the staged feed, with ``_status`` (see ``record_status``).
+    """
+    spark = feed.sparkSession
+    staged = with_envelope(feed).select(*feed.columns, "_status")
+    staged.write.partitionBy("src_db", "src_table").parquet(path)
+    # The stored schema keeps the header columns as text, whatever the table names look like.
+    return spark.read.schema(staged.schema).parquet(path).select(*staged.columns)
+
+
+def staged_with_status(staged: DataFrame, statuses: tuple[str, ...]) -> DataFrame:
+    """Staged records of the given statuses, without the status column."""
+    return staged.filter(F.col("_status").isin(*statuses)).drop("_status")
+
+
 def change_records(feed: DataFrame, payload: T.DataType | None = None) -> DataFrame:
     """Only the records that are row changes, with ``_env`` and ``op``."""
     return records_with_status(feed, ("change",), payload).withColumn("op", F.col("_env.op"))

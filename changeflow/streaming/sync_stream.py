@@ -13,6 +13,7 @@ result equals the batch sync for any micro-batch sizes, landing order and restar
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,8 +68,10 @@ def _target_changes(batch: DataFrame, target: Target) -> DataFrame:
 class SyncStream:
     """Folders of one streaming sync under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, targets: Mapping[str, Target]):
+    def __init__(self, spark: SparkSession, root: str, targets: Mapping[str, Target], parallel_targets: int = 4):
         self.spark, self.root, self.targets = spark, root.rstrip("/"), dict(targets)
+        # Targets are written as independent Spark jobs, several at once.
+        self.parallel_targets = max(1, min(parallel_targets, len(self.targets)))
         self.events = _BatchFolders(spark, self.root + "/events")
         self.quarantine = _BatchFolders(spark, self.root + "/quarantine")
 
@@ -82,8 +85,9 @@ class SyncStream:
             "log_seq", "src_db", "src_table", "landed_at", F.col("_status").alias("reason"), "envelope")
         self.quarantine.write_batch(bad, batch_id)
         self.events.write_batch(feeds.schema_events(batch).select(*EVENTS.names), batch_id)
-        for name, target in self.targets.items():
-            self.store(name).append(_target_changes(batch, target), batch_id)
+        with ThreadPoolExecutor(max_workers=self.parallel_targets) as pool:
+            list(pool.map(lambda item: self.store(item[0]).append(_target_changes(batch, item[1]), batch_id),
+                          self.targets.items()))
         batch.unpersist()
 
     def schema_events(self) -> list[SchemaEvent]:
@@ -109,12 +113,15 @@ class SyncStream:
 
     def publish_all(self) -> DataFrame:
         events = self.schema_events()
-        out = []
-        for name in self.targets:
+
+        def materialise(name: str) -> DataFrame:
             rows, n_cols = self.table(name, events)
             written = publish(rows, f"{self.root}/tables/{_slug(name)}")
-            out.append(self.spark.read.parquet(written).agg(F.count(F.lit(1)).alias("live_rows")).select(
-                F.lit(name).alias("target_table"), "live_rows", F.lit(n_cols).alias("n_columns")))
+            return self.spark.read.parquet(written).agg(F.count(F.lit(1)).alias("live_rows")).select(
+                F.lit(name).alias("target_table"), "live_rows", F.lit(n_cols).alias("n_columns"))
+
+        with ThreadPoolExecutor(max_workers=self.parallel_targets) as pool:
+            out = list(pool.map(materialise, self.targets))
         return reduce(DataFrame.unionByName, out)
 
 
