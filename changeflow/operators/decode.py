@@ -71,7 +71,7 @@ def decode_changes(feed: DataFrame, spec: TableSpec, keys: Sequence[str] | None
     wire = wire_spec(spec)
     rec = change_records(feed, wire.payload_schema())
     if collapse_copies:
-        rec = distinct_records(rec)
+        rec = distinct_records(rec, keep_text=False)
     op = F.col("_env.op")
     before, after = F.col("_env.before"), F.col("_env.after")
     if keys:

@@ -70,7 +70,7 @@ def key_changes(feed: DataFrame, rules: Sequence[KeyRule]) -> DataFrame:
     that changes the key also deletes the before key at its position.
     """
     img = T.StructType([T.StructField(k, T.StringType()) for k in _key_fields(rules)])
-    rec = distinct_records(change_records(feed, img))
+    rec = distinct_records(change_records(feed, img), keep_text=False)
     before_pk, after_pk = _pk(F.col("_env.before"), rules), _pk(F.col("_env.after"), rules)
     op = F.col("_env.op")
     keyed = _keyed(rules)
@@ -90,15 +90,22 @@ def compact_keys(changes: DataFrame) -> DataFrame:
     """Last change per (src_db, src_table, pk); keyless changes are kept once each.
 
     Output: src_db, src_table, pk, last_op, log_seq.
+
+    One aggregation serves both kinds, so the feed is read and parsed once: a keyless change
+    groups on its own position (one change per position) and passes through. The kept op is
+    carried as a flag, so the aggregation buffer is fixed-width and Spark hashes it, with a
+    map-side partial aggregate that folds a hot key before the shuffle.
     """
-    keyed = (
-        changes.filter(F.col("keyed") & F.col("pk").isNotNull())
-        .groupBy("src_db", "src_table", "pk")
-        .agg(F.max_by("_op", "log_seq").alias("last_op"), F.max("log_seq").alias("log_seq"))
-    )
-    keyless = (
-        changes.filter(~F.col("keyed"))
-        .select("src_db", "src_table", F.lit(None).cast("string").alias("pk"), F.col("_op").alias("last_op"),
-                "log_seq")
+    keyless = ~F.col("keyed")
+    grouped = (
+        changes.filter(keyless | F.col("pk").isNotNull())
+        .select("src_db", "src_table", "log_seq",
+                F.when(keyless, F.lit(None).cast("string")).otherwise(F.col("pk")).alias("pk"),
+                F.when(keyless, F.col("log_seq")).alias("_position"),
+                (F.col("_op") == DELETE).alias("_deleted"))
+        .groupBy("src_db", "src_table", "pk", "_position")
+        .agg(F.max_by("_deleted", "log_seq").alias("_deleted"), F.max("log_seq").alias("log_seq"))
     )
-    return keyed.unionByName(keyless)
+    return grouped.select("src_db", "src_table", "pk",
+                          F.when(F.col("_deleted"), F.lit(DELETE)).otherwise(F.lit(UPSERT)).alias("last_op"),
+                          "log_seq")

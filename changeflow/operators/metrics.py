@@ -124,8 +124,12 @@ def schema_drift(fields: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def redeliveries(feed: DataFrame) -> DataFrame:
-    """One row per position among non-null envelopes: first landing and number of copies."""
-    first = F.struct("landed_at", "envelope")
+    """One row per position among non-null envelopes: first landing and number of copies.
+
+    The header of the first-landed copy is reported; ties on landing time go to the copy
+    whose envelope has the smaller SHA-256, as in ``sources.feed.distinct_records``.
+    """
+    first = F.struct("landed_at", F.sha2(F.col("envelope"), 256).alias("digest"))
     return (
         feed.filter(F.col("envelope").isNotNull())
         .groupBy("log_seq")

@@ -83,7 +83,7 @@ def replay_latest_offset(spark, data_dir, job_start: dt.datetime = dt.datetime(2
              .trigger(availableNow=True).start(out + "/data"))
     query.awaitTermination()
     landed = spark.read.schema(picked.schema).parquet(out + "/data")
-    return feeds.distinct_records(landed).select(*HEADER_COLUMNS)
+    return feeds.distinct_records(landed, keep_text=False).select(*HEADER_COLUMNS)
 
 
 def snapshot_scan_products(spark, data_dir, chunk_key: str = "id", chunks: int = 4) -> DataFrame:
@@ -119,7 +119,7 @@ def merged_shard_targets(spark, data_dir, rules=(("orders_[0-9]+", "orders_all")
 
 def split_feed(spark, data_dir, targets=(("shop", "customers"), ("shop", "inventory"), ("shop", "products"))):
     """Route distinct change records by the envelope's own db and table; one folder per target."""
-    recs = feeds.distinct_changes(_feed(spark, data_dir)).select(
+    recs = feeds.distinct_changes(_feed(spark, data_dir), keep_text=True).select(
         "log_seq", "src_db", "src_table", "landed_at", "envelope",
         F.col("_env.source.db").alias("source_db"), F.col("_env.source.table").alias("source_table"))
     routed = routing.split_by_table(recs, list(targets), "source_db", "source_table")

@@ -20,7 +20,7 @@ valid_all AS (
     AND ({where})
 ),
 valid AS (
-  SELECT * FROM valid_all QUALIFY row_number() OVER (PARTITION BY log_seq ORDER BY landed_at, envelope) = 1
+  SELECT * FROM valid_all QUALIFY row_number() OVER (PARTITION BY log_seq ORDER BY landed_at, sha256(envelope)) = 1
 )"""
 
 
@@ -183,7 +183,8 @@ FROM counted ORDER BY changes DESC, src_db, src_table, pk LIMIT 10
 
 # One row per position among non-null envelopes, with the first landing and the copies.
 REDELIVERIES_SQL = """
-SELECT log_seq, arg_min(src_db, (landed_at, envelope)) AS src_db, arg_min(src_table, (landed_at, envelope)) AS src_table,
+SELECT log_seq, arg_min(src_db, (landed_at, sha256(envelope))) AS src_db,
+       arg_min(src_table, (landed_at, sha256(envelope))) AS src_table,
        min(landed_at) AS first_landed,
        CAST(count(*) AS INTEGER) AS copies
 FROM change_log WHERE envelope IS NOT NULL GROUP BY log_seq

@@ -39,9 +39,20 @@ SOURCE_SCHEMA = T.StructType([
 CORRUPT = "_corrupt"
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Read a landed feed stored as Parquet."""
-    return spark.read.parquet(path)
+def read_feed(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """Read a landed feed stored as Parquet.
+
+    Parsing the envelopes is the bulk of the work of every feed job. A feed stored in fewer
+    splits than the cluster has cores (a single small file, say) would parse in that many
+    tasks, so with ``spread`` it is dealt round-robin over the cores first. A large feed has
+    far more splits than cores and is read as it is, with no extra shuffle. Filters on the
+    header columns still reach the scan: Spark pushes them below the repartition.
+    """
+    feed = spark.read.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if spread and feed.rdd.getNumPartitions() < cores:
+        feed = feed.repartition(cores)
+    return feed
 
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -141,20 +152,27 @@ def change_records(feed: DataFrame, payload: T.DataType | None = None) -> DataFr
     return records_with_status(feed, ("change",), payload).withColumn("op", F.col("_env.op"))
 
 
-def distinct_records(df: DataFrame, seq: str = "log_seq") -> DataFrame:
+def distinct_records(df: DataFrame, seq: str = "log_seq", keep_text: bool = True) -> DataFrame:
     """One row per position: the copy that landed first counts.
 
     Copies of a record share ``log_seq``. Among them the first landed wins, ties broken by
-    the envelope text, so the choice is the same on every run whatever the partitioning.
-    Grouping on the position is a shuffle without skew: a position has few copies.
+    the SHA-256 (hex) of the envelope text, so the choice is the same on every run whatever
+    the partitioning. Grouping on the position is a shuffle without skew: a position has few
+    copies. The shuffle carries the 64-character digest instead of the envelope text, and
+    with ``keep_text=False`` the text is left out of the result as well, which keeps a
+    parsed feed's shuffle to its parsed fields.
     """
-    order = [c for c in ("landed_at", "envelope") if c in df.columns]
-    rest = [c for c in df.columns if c != seq]
+    order = []
+    if "landed_at" in df.columns:
+        order.append(F.col("landed_at").alias("landed_at"))
+    if "envelope" in df.columns:
+        order.append(F.sha2(F.col("envelope"), 256).alias("digest"))
+    out = [c for c in df.columns if keep_text or c != "envelope"]
+    rest = [c for c in out if c != seq]
     if not order:
         return df.dropDuplicates([seq])
-    first = df.groupBy(seq).agg(F.min_by(F.struct(*[F.col(c) for c in rest]),
-                                         F.struct(*[F.col(c) for c in order])).alias("_first"))
-    return first.select(*[F.col(seq) if c == seq else F.col(f"_first.{c}").alias(c) for c in df.columns])
+    first = df.groupBy(seq).agg(F.min_by(F.struct(*[F.col(c) for c in rest]), F.struct(*order)).alias("_first"))
+    return first.select(*[F.col(seq) if c == seq else F.col(f"_first.{c}").alias(c) for c in out])
 
 
 def for_table(feed: DataFrame, db: str | None = None, table: str | None = None,
@@ -186,14 +204,20 @@ def change_headers(feed: DataFrame) -> DataFrame:
     )
 
 
-def distinct_changes(feed: DataFrame, payload: T.DataType | None = None) -> DataFrame:
-    """Change records with copies collapsed: the first-landed valid copy of each position."""
-    return distinct_records(change_records(feed, payload))
+def distinct_changes(feed: DataFrame, payload: T.DataType | None = None, keep_text: bool = False) -> DataFrame:
+    """Change records with copies collapsed: the first-landed valid copy of each position.
+
+    The envelope text is dropped unless ``keep_text``; the parsed ``_env`` carries its content.
+    """
+    return distinct_records(change_records(feed, payload), keep_text=keep_text)
+
+
+def schema_event_records(feed: DataFrame) -> DataFrame:
+    """Schema-change records, copies included: log_seq, src_db, src_table, landed_at, envelope, ddl."""
+    return records_with_status(feed, ("schema_change",)).select(
+        "log_seq", "src_db", "src_table", "landed_at", "envelope", F.col("_env.ddl").alias("ddl"))
 
 
 def schema_events(feed: DataFrame) -> DataFrame:
     """Distinct schema-change records: log_seq, src_db, src_table, ddl."""
-    return distinct_records(
-        records_with_status(feed, ("schema_change",))
-        .select("log_seq", "src_db", "src_table", F.col("_env.ddl").alias("ddl"))
-    )
+    return distinct_records(schema_event_records(feed), keep_text=False).select("log_seq", "src_db", "src_table", "ddl")

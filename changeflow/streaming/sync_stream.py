@@ -34,8 +34,10 @@ STORED = T.StructType([
     T.StructField("pk", T.StringType()), T.StructField("_seq", T.LongType()), T.StructField("_op", T.StringType()),
     T.StructField("side", T.StringType()), T.StructField("envelope", T.StringType()),
 ])
+# Schema-change records as landed; copies of a position are collapsed when the events are read.
 EVENTS = T.StructType([T.StructField("log_seq", T.LongType()), T.StructField("src_db", T.StringType()),
-                       T.StructField("src_table", T.StringType()), T.StructField("ddl", T.StringType())])
+                       T.StructField("src_table", T.StringType()), T.StructField("landed_at", T.TimestampType()),
+                       T.StructField("envelope", T.StringType()), T.StructField("ddl", T.StringType())])
 
 
 def _slug(name: str) -> str:
@@ -84,14 +86,14 @@ class SyncStream:
         bad = feeds.records_with_status(batch, ("null_envelope", "bad_json", "unknown_op")).select(
             "log_seq", "src_db", "src_table", "landed_at", F.col("_status").alias("reason"), "envelope")
         self.quarantine.write_batch(bad, batch_id)
-        self.events.write_batch(feeds.schema_events(batch).select(*EVENTS.names), batch_id)
+        self.events.write_batch(feeds.schema_event_records(batch).select(*EVENTS.names), batch_id)
         with ThreadPoolExecutor(max_workers=self.parallel_targets) as pool:
             list(pool.map(lambda item: self.store(item[0]).append(_target_changes(batch, item[1]), batch_id),
                           self.targets.items()))
         batch.unpersist()
 
     def schema_events(self) -> list[SchemaEvent]:
-        return collect_events(feeds.distinct_records(self.events.read_batches(EVENTS)))
+        return collect_events(feeds.distinct_records(self.events.read_batches(EVENTS), keep_text=False))
 
     def table(self, name: str, events: list[SchemaEvent] | None = None) -> tuple[DataFrame, int]:
         """The target's rows now, and its number of columns."""
