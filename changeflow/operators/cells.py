@@ -156,6 +156,30 @@ def stored_as_mutations(cells: DataFrame) -> DataFrame:
     return cells.select(*CELL_COLUMNS, F.lit(str(STORED_SEQ)).cast("bigint").alias("_seq"), F.lit(PUT).alias("_kind"))
 
 
+def reduce_mutations(mutations: DataFrame) -> DataFrame:
+    """The fewest mutations with the same effect on any cell table, now and after later ones.
+
+    ``merge_cells`` only looks at the last put and the last exact delete of each cell
+    version (row key, family, qualifier, ts), and at the last delete-all of each cell, each
+    by ``_seq``. Keeping just those rows is associative: reducing a log, appending more
+    mutations (late ones with smaller positions included) and merging gives the same cells
+    as merging the whole log. A stream uses it to fold old micro-batches into one base, so a
+    read merges the base and the recent batches instead of every batch ever written.
+    """
+    ident = ["row_key", "family", "qualifier", "ts"]
+    puts = (mutations.filter(F.col("_kind") == PUT).groupBy(*ident)
+            .agg(F.max_by("value", "_seq").alias("value"), F.max("_seq").alias("_seq"))
+            .withColumn("_kind", F.lit(PUT)))
+    dels = mutations.filter(F.col("_kind") == DEL)
+    exact = (dels.filter(F.col("ts").isNotNull()).groupBy(*ident).agg(F.max("_seq").alias("_seq"))
+             .select(*ident, F.lit(None).cast("binary").alias("value"), "_seq", F.lit(DEL).alias("_kind")))
+    every = (dels.filter(F.col("ts").isNull()).groupBy("row_key", "family", "qualifier")
+             .agg(F.max("_seq").alias("_seq"))
+             .select("row_key", "family", "qualifier", F.lit(None).cast("bigint").alias("ts"),
+                     F.lit(None).cast("binary").alias("value"), "_seq", F.lit(DEL).alias("_kind")))
+    return puts.select(*MUTATION_COLUMNS).unionByName(exact).unionByName(every)
+
+
 def merge_cells(stored: DataFrame | None, mutations: DataFrame) -> DataFrame:
     """The cell table after applying mutations (in ``_seq`` order) to the stored cells."""
     allm = mutations if stored is None else stored_as_mutations(stored).unionByName(mutations)

@@ -130,16 +130,20 @@ MUTATION_SCHEMA = T.StructType([
 
 
 def stream_cells(spark: SparkSession, rows_path: str, root: str, trigger: Mapping | None = None,
-                 max_files_per_trigger: int | None = None, **options):
+                 max_files_per_trigger: int | None = None, compact_every: int = 0, **options):
     """Keep a cell table current from flat device rows read as a stream.
 
     Each micro-batch stores its mutations; merging them with the stored cells by position
-    means a late row writes its own older version and never hides a newer cell.
+    means a late row writes its own older version and never hides a newer cell. With
+    ``compact_every`` set, every that many batches the mutations so far are reduced into a
+    new base, which bounds the work of each read.
     """
     store = MutationStore(spark, root + "/mutations")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         store.append(cell_jobs.device_mutations(spark, None, batch, **options), batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            store.compact(MUTATION_SCHEMA, batch_id)
 
     stream = feeds.read_feed_stream(spark, rows_path, max_files_per_trigger)
     return _run(stream, on_batch, root + "/_checkpoint", trigger, "device_cells")

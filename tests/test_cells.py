@@ -120,6 +120,31 @@ def test_merge_cells_equals_sequential_apply(spark, seed):
     assert got == _model(stored, muts)
 
 
+@pytest.mark.parametrize("seed", [21, 22])
+def test_reduced_log_merges_like_the_whole_log(spark, seed):
+    """Fold a log in three arrival slices; positions are random, so later slices carry late rows."""
+    rng = random.Random(seed)
+    rks, qs = [b"r1", b"r2", b"hot"], [b"a", b"b"]
+    stored = [(b"r1", b"a", 1, b"s"), (b"hot", b"b", 2, b"t")]
+    muts = []
+    for seq in rng.sample(range(1000), 180):
+        r, q = rng.choice(rks), rng.choice(qs)
+        kind = "D" if rng.random() < 0.3 else "P"
+        t = None if kind == "D" and rng.random() < 0.4 else rng.randrange(6)
+        muts.append((r, q, t, bytes([rng.randrange(256)]) if kind == "P" else None, seq, kind))
+    sdf = spark.createDataFrame([(r, "f", q, t, v) for r, q, t, v in stored], cells_schema())
+
+    def frame(part):
+        return spark.createDataFrame([(r, "f", q, t, v, s, k) for r, q, t, v, s, k in part], mutation_schema())
+
+    base = cells.reduce_mutations(frame(muts[:60]))
+    base = cells.reduce_mutations(base.unionByName(frame(muts[60:120])))
+    assert base.count() <= 120
+    merged = cells.merge_cells(sdf, base.unionByName(frame(muts[120:])))
+    got = {(bytes(x.row_key), bytes(x.qualifier), x.ts): bytes(x.value) for x in merged.collect()}
+    assert got == _model(stored, muts)
+
+
 def cells_schema():
     return T.StructType([T.StructField("row_key", T.BinaryType()), T.StructField("family", T.StringType()),
                          T.StructField("qualifier", T.BinaryType()), T.StructField("ts", T.LongType()),

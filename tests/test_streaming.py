@@ -12,6 +12,7 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from changeflow.plans import cell_jobs, shop, sync
@@ -24,8 +25,7 @@ def _split_into_files(spark, source: str, pieces: int, order: str) -> list[str]:
     """Write ``source`` as ``pieces`` files in landing order; returns their paths in order."""
     folder = tempfile.mkdtemp(prefix="feed-pieces-")
     df = spark.read.parquet(source)
-    ranked = df.withColumn("_piece", F.ntile(pieces).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order)))
+    ranked = df.withColumn("_piece", F.ntile(pieces).over(Window.orderBy(order)))
     paths = []
     for i in range(1, pieces + 1):
         p = os.path.join(folder, f"part-{i:03d}")
@@ -88,6 +88,20 @@ def test_stream_cells_restart_equals_batch(spark, sf):
     assert rows_of(got) == rows_of(cell_jobs.flat_cells_applied(spark, sf))
 
 
+def test_compacted_cell_stream_with_late_batches_equals_batch(spark, sf):
+    """Pieces land newest first, so every later batch holds older rows; the log is compacted."""
+    pieces = _split_into_files(spark, f"{sf}/device_metrics.parquet", 4, "seq")[::-1]
+    root = tempfile.mkdtemp(prefix="stream-cells-compacted-")
+    inbox = os.path.join(root, "inbox")
+    _land(pieces[:2], inbox)
+    streams.stream_cells(spark, inbox, root + "/state", max_files_per_trigger=1, compact_every=1)
+    _land(pieces[2:], inbox)
+    streams.stream_cells(spark, inbox, root + "/state", max_files_per_trigger=1, compact_every=1)
+    assert os.path.isdir(os.path.join(root, "state", "mutations", "base"))
+    got = streams.current_cells(spark, root + "/state", cell_jobs.stored_cells(spark, sf))
+    assert rows_of(got) == rows_of(cell_jobs.flat_cells_applied(spark, sf))
+
+
 def test_stream_latest_restart(spark, sf):
     pieces = _split_into_files(spark, f"{sf}/profile_changes.parquet", 3, "seq")
     root = tempfile.mkdtemp(prefix="stream-latest-")
