@@ -42,38 +42,49 @@ class SchemaEvent:
 
 
 def parse_ddl(events: DataFrame, ddl: str = "ddl") -> DataFrame:
-    """Structured columns for DDL text: kind, column, new_name, type_text, spark_type, codec."""
-    d = F.regexp_replace(F.trim(F.col(ddl)), r"\s+", " ")
-    u = F.upper(d)
-    add = F.regexp_extract(d, r"(?i)^ALTER TABLE " + _TABLE + r" ADD (?:COLUMN )?" + _NAME + r" (.+?)$", 2)
-    add_type = F.regexp_extract(d, r"(?i)^ALTER TABLE " + _TABLE + r" ADD (?:COLUMN )?" + _NAME + r" (.+?)$", 3)
-    drop = F.regexp_extract(d, r"(?i)^ALTER TABLE " + _TABLE + r" DROP (?:COLUMN )?" + _NAME + r"\s*;?$", 2)
-    ren_old = F.regexp_extract(d, r"(?i)^ALTER TABLE " + _TABLE + r" RENAME COLUMN " + _NAME + " TO " + _NAME, 2)
-    ren_new = F.regexp_extract(d, r"(?i)^ALTER TABLE " + _TABLE + r" RENAME COLUMN " + _NAME + " TO " + _NAME, 3)
-    mod_col = F.regexp_extract(d, r"(?i)^ALTER TABLE " + _TABLE + r" MODIFY (?:COLUMN )?" + _NAME + r" (.+?)$", 2)
-    mod_type = F.regexp_extract(d, r"(?i)^ALTER TABLE " + _TABLE + r" MODIFY (?:COLUMN )?" + _NAME + r" (.+?)$", 3)
-    chg_old = F.regexp_extract(d, r"(?i)^ALTER TABLE " + _TABLE + r" CHANGE (?:COLUMN )?" + _NAME + " " + _NAME
-                               + r" (.+?)$", 2)
-    chg_new = F.regexp_extract(d, r"(?i)^ALTER TABLE " + _TABLE + r" CHANGE (?:COLUMN )?" + _NAME + " " + _NAME
-                               + r" (.+?)$", 3)
-    chg_type = F.regexp_extract(d, r"(?i)^ALTER TABLE " + _TABLE + r" CHANGE (?:COLUMN )?" + _NAME + " " + _NAME
-                                + r" (.+?)$", 4)
+    """Structured columns for DDL text: kind, column, new_name, type_text, spark_type, codec.
+
+    Built in steps of named columns: each step refers to the previous one's results, so the
+    type rules see one column and not a copy of every pattern above them. Spark keeps the
+    steps apart, as merging them would repeat the regular expressions.
+    """
+    added = ["kind", "column", "new_name", "type_text", "spark_type", "codec"]
+    out = [c for c in events.columns if c not in added]
+    d = F.col("_d")
+    alter = r"(?i)^ALTER TABLE " + _TABLE
+    step = events.withColumn("_d", F.regexp_replace(F.trim(F.col(ddl)), r"\s+", " "))
+    step = step.withColumns({
+        "_add": F.regexp_extract(d, alter + r" ADD (?:COLUMN )?" + _NAME + r" (.+?)$", 2),
+        "_add_type": F.regexp_extract(d, alter + r" ADD (?:COLUMN )?" + _NAME + r" (.+?)$", 3),
+        "_drop": F.regexp_extract(d, alter + r" DROP (?:COLUMN )?" + _NAME + r"\s*;?$", 2),
+        "_ren_old": F.regexp_extract(d, alter + r" RENAME COLUMN " + _NAME + " TO " + _NAME, 2),
+        "_ren_new": F.regexp_extract(d, alter + r" RENAME COLUMN " + _NAME + " TO " + _NAME, 3),
+        "_mod_col": F.regexp_extract(d, alter + r" MODIFY (?:COLUMN )?" + _NAME + r" (.+?)$", 2),
+        "_mod_type": F.regexp_extract(d, alter + r" MODIFY (?:COLUMN )?" + _NAME + r" (.+?)$", 3),
+        "_chg_old": F.regexp_extract(d, alter + r" CHANGE (?:COLUMN )?" + _NAME + " " + _NAME + r" (.+?)$", 2),
+        "_chg_new": F.regexp_extract(d, alter + r" CHANGE (?:COLUMN )?" + _NAME + " " + _NAME + r" (.+?)$", 3),
+        "_chg_type": F.regexp_extract(d, alter + r" CHANGE (?:COLUMN )?" + _NAME + " " + _NAME + r" (.+?)$", 4),
+        "_u": F.upper(d),
+    })
+    add, drop, ren_old, mod_col, chg_old = (F.col(c) for c in ("_add", "_drop", "_ren_old", "_mod_col", "_chg_old"))
+    u = F.col("_u")
     kind = (F.when(add != "", "add_column").when(drop != "", "drop_column").when(ren_old != "", "rename_column")
             .when(chg_old != "", "modify_column").when(mod_col != "", "modify_column")
             .when(u.startswith("TRUNCATE"), "truncate").when(u.startswith("DROP TABLE"), "drop_table")
             .when(u.startswith("CREATE TABLE"), "create_table").otherwise("other"))
-    type_text = F.when(add != "", add_type).when(chg_old != "", chg_type).when(mod_col != "", mod_type)
-    # Column type without trailing attributes (NULL, NOT NULL, DEFAULT ..., COMMENT ...).
-    base_type = F.regexp_replace(type_text, r"(?i)\s+(NOT NULL|NULL|DEFAULT|COMMENT|AFTER|FIRST|AUTO_INCREMENT).*$", "")
-    return events.withColumns({
+    type_text = (F.when(add != "", F.col("_add_type")).when(chg_old != "", F.col("_chg_type"))
+                 .when(mod_col != "", F.col("_mod_type")))
+    step = step.withColumns({
         "kind": kind,
         "column": F.when(add != "", add).when(drop != "", drop).when(ren_old != "", ren_old)
         .when(chg_old != "", chg_old).when(mod_col != "", mod_col),
-        "new_name": F.when(ren_new != "", ren_new).when(chg_old != "", chg_new),
-        "type_text": base_type,
-        "spark_type": spark_type(base_type),
-        "codec": wire_codec(base_type),
+        "new_name": F.when(F.col("_ren_new") != "", F.col("_ren_new")).when(chg_old != "", F.col("_chg_new")),
+        # Column type without trailing attributes (NULL, NOT NULL, DEFAULT ..., COMMENT ...).
+        "type_text": F.regexp_replace(type_text, r"(?i)\s+(NOT NULL|NULL|DEFAULT|COMMENT|AFTER|FIRST|AUTO_INCREMENT).*$",
+                                      ""),
     })
+    step = step.withColumns({"spark_type": spark_type("type_text"), "codec": wire_codec("type_text")})
+    return step.select(*out, *added)
 
 
 def collect_events(events: DataFrame) -> list[SchemaEvent]:
