@@ -51,8 +51,8 @@ ORDER_SHARD_TABLE = "orders_[0-9]+"
 SHOP_TABLES = (PRODUCTS, INVENTORY, CUSTOMERS, ORDER_AUDIT, VISIT_LOG)
 
 
-def change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.read_feed(spark, f"{data_dir}/change_log.parquet")
+def change_log(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+    return feeds.read_feed(spark, f"{data_dir}/change_log.parquet", spread)
 
 
 def table_changes(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:

@@ -190,8 +190,13 @@ def sync_database(spark: SparkSession, feed: DataFrame, catalog: DataFrame, sync
 
 
 def sync_shop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replicate the shop and crm databases from the landed feed into ods."""
-    feed = shop.change_log(spark, data_dir)
+    """Replicate the shop and crm databases from the landed feed into ods.
+
+    The feed is staged by table as it is read: spreading a small feed first would only
+    multiply the small files each task writes per table, and the targets are replayed in
+    parallel anyway.
+    """
+    feed = shop.change_log(spark, data_dir, spread=False)
     catalog = spark.read.parquet(f"{data_dir}/source_columns.parquet")
     return sync_database(spark, feed, catalog, SHOP_SYNC)
 
