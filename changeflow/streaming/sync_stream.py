@@ -48,7 +48,8 @@ def _target_changes(batch: DataFrame, target: Target) -> DataFrame:
     cond = reduce(lambda a, b: a | b, [(F.col("src_db") == d) & (F.col("src_table") == t) for d, t in target.sources])
     keys = target.spec.keys
     payload = T.StructType([T.StructField(k, T.StringType()) for k in keys]) if keys else None
-    rec = feeds.change_records(batch.filter(cond), payload)
+    # Copies of a position within the micro-batch count once, the first-landed, as in the batch sync.
+    rec = feeds.distinct_records(feeds.change_records(batch.filter(cond), payload))
     op = F.col("_env.op")
     if keys:
         before_pk = F.concat_ws("|", *[F.col("_env.before")[k] for k in keys])
