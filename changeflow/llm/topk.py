@@ -21,7 +21,7 @@ RESULT = "query_id bigint, vec_id bigint, score bigint"
 #: Queries that one pass over the vectors answers; only their vectors are broadcast.
 QUERY_BLOCK = 16_384
 #: Candidates of a query that are evaluated between two looks at the bounds.
-STEP = 256
+STEP = 1024
 
 
 def integer_vectors(table: DataFrame, scale: int = 64) -> DataFrame:
