@@ -1,22 +1,26 @@
 """Where jobs keep durable intermediate output.
 
-Jobs never invent a machine-local folder: they write under the shared folder that the
-cluster names in ``spark.checkpoint.dir`` (or the folder set on the SparkContext), unless
-the caller passes an explicit ``changeflow.warehouse.dir``.
+Jobs write under the shared folder that the cluster names in ``spark.checkpoint.dir`` (or the
+folder set on the SparkContext), unless ``changeflow.warehouse.dir`` names another. Only a session
+with a local master, which is one machine, gets a temporary folder when none is named.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session; raises when none is configured."""
+    """The shared checkpoint folder of this session; raises when a cluster names none."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="changeflow-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "set spark.checkpoint.dir (a folder every executor can reach) before running changeflow jobs"
