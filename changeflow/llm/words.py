@@ -118,8 +118,8 @@ def shingles(hashes: np.ndarray, k: int) -> np.ndarray:
     n = max(0, len(hashes) - k + 1)
     out = np.zeros(n, np.uint64)
     for i in range(k):
-        out = mixed(out + hashes[i:n + i] * np.uint64(2 * i + 1))
-    return out
+        out = out * np.uint64(_BASE) + hashes[i:n + i]
+    return mixed(out)
 
 
 class Slots:
