@@ -101,10 +101,10 @@ def _matches(docs: DataFrame, items: pa.Table, k: int, least: float) -> DataFram
                  pa.array(scores).filter(keep)], ["row", "doc_id", "item_id", "score"])
 
     passages = docs.mapInArrow(seed, PASSAGE).checkpoint()
-    # An item's rare runs are those in no more passages than its median run: at least half of them.
+    # Runs in over ten times as many passages as the item's median run are common phrases, not rare seeds.
     counts = passages.select("item", F.explode("seeds").alias("seed")).groupBy("item", "seed").count()
     rare = (counts.join(counts.groupBy("item").agg(F.median("count").alias("median")), "item")
-            .where("count <= median").groupBy("item").agg(F.collect_list("seed").alias("rare")))
+            .where("count <= 10 * median").groupBy("item").agg(F.collect_list("seed").alias("rare")))
     # At most one row for each item of the block, so it is small by construction.
     linked = passages.join(F.broadcast(rare), "item").where(F.arrays_overlap("seeds", "rare"))
     return (linked.select("row", "doc_id", "item", "passage")

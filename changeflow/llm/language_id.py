@@ -80,7 +80,7 @@ def _clustered(vectors: np.ndarray, clusters: int, rounds: int = 12) -> np.ndarr
     return centres
 
 
-def fit(labelled: DataFrame, clusters: int = 6, sample: int = 4000) -> Centroids:
+def fit(labelled: DataFrame, clusters: int = 6, sample: int = 2000) -> Centroids:
     """Centroids from columns ``text`` and ``lang``, learned on about ``sample`` texts spread over the languages.
 
     Rows with a null text or language, or without letters, teach nothing.

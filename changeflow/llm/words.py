@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = (2 << 20) - 1
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
 
 _BASE = 0x9E3779B97F4A7C15
@@ -75,7 +75,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     global _powers, _inverse_powers
     if len(_powers) < n:
-        size = 1 << n.bit_length()
+        size = 1 << (n - 1).bit_length()
         for name, base in (("_powers", _BASE), ("_inverse_powers", pow(_BASE, -1, 1 << 64))):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1
