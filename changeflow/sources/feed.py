@@ -39,20 +39,15 @@ SOURCE_SCHEMA = T.StructType([
 CORRUPT = "_corrupt"
 
 
-def read_feed(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
-    """Read a landed feed stored as Parquet.
-
-    Parsing the envelopes is the bulk of the work of every feed job. A feed stored in fewer
-    splits than the cluster has cores (a single small file, say) would parse in that many
-    tasks, so with ``spread`` it is dealt round-robin over the cores first. A large feed has
-    far more splits than cores and is read as it is, with no extra shuffle. Filters on the
-    header columns still reach the scan: Spark pushes them below the repartition.
+def read_feed(spark: SparkSession, path: str, tasks: int | None = None) -> DataFrame:
+    """Read a landed feed stored as Parquet, as it lies.
+
+    Parsing the envelopes is the bulk of the work of every feed job. ``tasks`` deals the records
+    round-robin over that many tasks first, which suits a feed stored in a few large row groups
+    and costs one shuffle. Filters on the header columns still reach the scan.
     """
     feed = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and feed.rdd.getNumPartitions() < cores:
-        feed = feed.repartition(cores)
-    return feed
+    return feed.repartition(tasks) if tasks else feed
 
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -96,10 +91,22 @@ def parse_envelope(envelope: Column, payload: T.DataType | None = None) -> Colum
                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
-def record_status(envelope: Column, env: Column) -> Column:
+def record_status(envelope: Column, env: Column, typed: bool = False) -> Column:
+    """Status of a record from its parsed envelope.
+
+    With ``typed`` images, a value that does not fit its column's type also sets the corrupt
+    field. Such a record is a sound change, so it fails the job instead of being skipped.
+    """
+    corrupt = env.isNull() | env[CORRUPT].isNotNull()
+    bad = F.lit("bad_json")
+    if typed:
+        header = parse_envelope(envelope)
+        bad = (F.when(header.isNull() | header[CORRUPT].isNotNull() | ~F.coalesce(header["op"].isin(*CHANGE_OPS), F.lit(False)), bad)
+               .otherwise(F.raise_error(F.concat(F.lit("bad_value: a field does not fit its type in "), F.left(envelope, F.lit(300))))
+                          .cast("string")))
     return (
         F.when(envelope.isNull(), F.lit("null_envelope"))
-        .when(env.isNull() | env[CORRUPT].isNotNull(), F.lit("bad_json"))
+        .when(corrupt, bad)
         .when(env["ddl"].isNotNull(), F.lit("schema_change"))
         .when(env["op"].isin(*CHANGE_OPS), F.lit("change"))
         .otherwise(F.lit("unknown_op"))
@@ -109,7 +116,8 @@ def record_status(envelope: Column, env: Column) -> Column:
 def with_envelope(feed: DataFrame, payload: T.DataType | None = None) -> DataFrame:
     """Add ``_env`` (parsed envelope) and ``_status`` to every feed row."""
     env = parse_envelope(F.col("envelope"), payload)
-    return feed.withColumn("_env", env).withColumn("_status", record_status(F.col("envelope"), F.col("_env")))
+    return feed.withColumn("_env", env).withColumn(
+        "_status", record_status(F.col("envelope"), F.col("_env"), payload is not None))
 
 
 def records_with_status(feed: DataFrame, statuses: tuple[str, ...], payload: T.DataType | None = None) -> DataFrame:

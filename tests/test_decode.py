@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
+import pytest
+
 from changeflow.operators.decode import decode_changes, normalize_row_kinds
 from changeflow.sources import feed as feeds
 from changeflow.sources.catalog import TableSpec
@@ -78,3 +80,11 @@ def test_unknown_row_kind_fails(spark):
     df = spark.createDataFrame([("a", "?X", 1)], "k string, op string, seq long")
     with pytest.raises(Exception):
         normalize_row_kinds(df, ["k"]).collect()
+
+
+@pytest.mark.parametrize("op", ["u", "d"])
+def test_a_change_that_does_not_fit_fails_the_job(spark, op):
+    bad = {"id": 1, "d": "not a day"}  # made up for this test
+    rows = [(1, envelope("c", after={"id": 1})), (2, envelope(op, before=bad, after=bad if op == "u" else None))]
+    with pytest.raises(Exception, match="bad_value"):
+        decode_changes(feed(spark, rows), SPEC).collect()
