@@ -26,6 +26,10 @@ from changeflow.sources.catalog import ColumnSpec, TableSpec
 
 _NAME = r"`?([A-Za-z0-9_$]+)`?"
 _TABLE = r"(?:`?[A-Za-z0-9_$]+`?\.)?" + _NAME
+# A comma between the clauses of an ALTER: outside quotes and brackets.
+_BETWEEN = r",(?=(?:[^']*'[^']*')*[^']*$)(?![^(]*\))"
+# Words after ADD that begin an index, a key or a constraint, not a column.
+_NO_COLUMN = r"(?!(?:COLUMN|INDEX|KEY|UNIQUE|PRIMARY|FULLTEXT|SPATIAL|CONSTRAINT|FOREIGN|CHECK|PARTITION)\b)"
 
 
 @dataclass(frozen=True)
@@ -42,28 +46,38 @@ class SchemaEvent:
 
 
 def parse_ddl(events: DataFrame, ddl: str = "ddl") -> DataFrame:
-    """Structured columns for DDL text: kind, column, new_name, type_text, spark_type, codec.
+    """One row per clause of DDL text: clause, kind, column, new_name, type_text, spark_type, codec.
+
+    An ``ALTER`` has a row for each of its clauses, numbered from 0; clauses for indexes, keys and
+    constraints are ``other``, as they change no column. Other statements have one row.
 
     Built in steps of named columns: each step refers to the previous one's results, so the
     type rules see one column and not a copy of every pattern above them. Spark keeps the
     steps apart, as merging them would repeat the regular expressions.
     """
-    added = ["kind", "column", "new_name", "type_text", "spark_type", "codec"]
+    added = ["clause", "kind", "column", "new_name", "type_text", "spark_type", "codec"]
     out = [c for c in events.columns if c not in added]
     d = F.col("_d")
-    alter = r"(?i)^ALTER TABLE " + _TABLE
-    step = events.withColumn("_d", F.regexp_replace(F.trim(F.col(ddl)), r"\s+", " "))
+    c = F.col("_c")
+    alter = r"(?i)^ALTER TABLE " + _TABLE + " "
+    step = events.select(*out, F.regexp_replace(F.regexp_replace(F.trim(F.col(ddl)), r"\s+", " "), " ?;$", "").alias("_d"))
+    clauses = F.when(d.rlike(alter), F.split(F.regexp_replace(d, alter, ""), _BETWEEN)).otherwise(F.array(F.lit("")))
+    step = step.select("*", F.posexplode(clauses).alias("clause", "_text")).withColumn("_c", F.trim("_text"))
+    add_column = "(?i)^ADD (?:COLUMN )?" + _NO_COLUMN + _NAME + " (.+)$"
+    rename = "(?i)^RENAME COLUMN " + _NAME + " TO " + _NAME
+    modify = "(?i)^MODIFY (?:COLUMN )?" + _NAME + " (.+)$"
+    change = "(?i)^CHANGE (?:COLUMN )?" + _NAME + " " + _NAME + " (.+)$"
     step = step.withColumns({
-        "_add": F.regexp_extract(d, alter + r" ADD (?:COLUMN )?" + _NAME + r" (.+?)$", 2),
-        "_add_type": F.regexp_extract(d, alter + r" ADD (?:COLUMN )?" + _NAME + r" (.+?)$", 3),
-        "_drop": F.regexp_extract(d, alter + r" DROP (?:COLUMN )?" + _NAME + r"\s*;?$", 2),
-        "_ren_old": F.regexp_extract(d, alter + r" RENAME COLUMN " + _NAME + " TO " + _NAME, 2),
-        "_ren_new": F.regexp_extract(d, alter + r" RENAME COLUMN " + _NAME + " TO " + _NAME, 3),
-        "_mod_col": F.regexp_extract(d, alter + r" MODIFY (?:COLUMN )?" + _NAME + r" (.+?)$", 2),
-        "_mod_type": F.regexp_extract(d, alter + r" MODIFY (?:COLUMN )?" + _NAME + r" (.+?)$", 3),
-        "_chg_old": F.regexp_extract(d, alter + r" CHANGE (?:COLUMN )?" + _NAME + " " + _NAME + r" (.+?)$", 2),
-        "_chg_new": F.regexp_extract(d, alter + r" CHANGE (?:COLUMN )?" + _NAME + " " + _NAME + r" (.+?)$", 3),
-        "_chg_type": F.regexp_extract(d, alter + r" CHANGE (?:COLUMN )?" + _NAME + " " + _NAME + r" (.+?)$", 4),
+        "_add": F.regexp_extract(c, add_column, 1),
+        "_add_type": F.regexp_extract(c, add_column, 2),
+        "_drop": F.regexp_extract(c, "(?i)^DROP (?:COLUMN )?" + _NAME + "$", 1),
+        "_ren_old": F.regexp_extract(c, rename, 1),
+        "_ren_new": F.regexp_extract(c, rename, 2),
+        "_mod_col": F.regexp_extract(c, modify, 1),
+        "_mod_type": F.regexp_extract(c, modify, 2),
+        "_chg_old": F.regexp_extract(c, change, 1),
+        "_chg_new": F.regexp_extract(c, change, 2),
+        "_chg_type": F.regexp_extract(c, change, 3),
         "_u": F.upper(d),
     })
     add, drop, ren_old, mod_col, chg_old = (F.col(c) for c in ("_add", "_drop", "_ren_old", "_mod_col", "_chg_old"))
@@ -88,9 +102,9 @@ def parse_ddl(events: DataFrame, ddl: str = "ddl") -> DataFrame:
 
 
 def collect_events(events: DataFrame) -> list[SchemaEvent]:
-    """Bring the parsed schema events (few, one per DDL statement) to the driver, in order."""
-    rows = parse_ddl(events).select("log_seq", "src_db", "src_table", "kind", "column", "new_name", "spark_type",
-                                    "codec", "ddl").orderBy("log_seq").collect()
+    """Bring the parsed schema events (few, one per clause of a DDL statement) to the driver, in order."""
+    rows = parse_ddl(events).select("log_seq", "clause", "src_db", "src_table", "kind", "column", "new_name", "spark_type",
+                                    "codec", "ddl").orderBy("log_seq", "clause").collect()
     return [SchemaEvent(r.log_seq, r.src_db, r.src_table, r.kind, r.column, r.new_name, r.spark_type, r.codec, r.ddl)
             for r in rows]
 
