@@ -44,8 +44,9 @@ def bulk_load(spark: SparkSession, data_dir: str, max_error_rows: int = 500, dup
     rows = bulk.good_lines(parsed, max_error_rows)
     table = bulk.resolve_load(shipments(spark, data_dir), rows, KEYS, dup_action, method)
     path = table_folder(spark, job, "shipments")
-    publish(bulk.load_verdicts(parsed, max_error_rows), table_folder(spark, job, "_loads"))
     publish(table.repartitionByRange(*KEYS), path)
+    # A load counts as committed only once its rows are in the table.
+    publish(bulk.load_verdicts(parsed, max_error_rows), table_folder(spark, job, "_loads"))
     return read_current(spark, path)
 
 
