@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeflow.functions.temporal import DATETIME_FORMAT
+from changeflow.functions.temporal import render_datetime
 
 _JSON = {"ignoreNullFields": "false"}
 
@@ -40,7 +40,7 @@ def delimited(col: Column, delimiter: str = ",") -> Column:
 def _jsonable(c: Column, dtype: T.DataType) -> Column:
     """A column prepared for ``to_json``: wall times as text, bytes as base64, maps by key type."""
     if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        return F.date_format(c, DATETIME_FORMAT)
+        return render_datetime(c)
     if isinstance(dtype, T.BinaryType):
         return F.base64(c)
     if isinstance(dtype, T.MapType) and not isinstance(dtype.keyType, T.StringType):

@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
-# Output formats of the relational target: DATE, and DATETIME/TIMESTAMP with microseconds.
-DATE_FORMAT = "yyyy-MM-dd"
-DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -28,12 +24,23 @@ def epoch_days_to_date(col: Column | str) -> Column:
 
 def epoch_millis_to_ntz(col: Column | str) -> Column:
     """Epoch milliseconds (BIGINT) to a UTC wall time without zone."""
-    return F.timestamp_add("MILLISECOND", _c(col).cast("bigint"), F.expr(EPOCH_NTZ))
+    seconds = _c(col).cast("bigint").cast("decimal(20,0)") / F.lit(1000)
+    return F.expr(EPOCH_NTZ) + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+
+
+def ntz_to_epoch_micros(col: Column | str) -> Column:
+    """UTC wall time without zone to epoch microseconds.
+
+    Built from its parts: differences of timestamps go through the session's time zone.
+    """
+    c = _c(col)
+    minutes = F.unix_date(c.cast("date")).cast("bigint") * 1440 + F.hour(c) * 60 + F.minute(c)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
 
 
 def ntz_to_epoch_millis(col: Column | str) -> Column:
     """UTC wall time without zone to epoch milliseconds."""
-    return F.timestamp_diff("MILLISECOND", F.expr(EPOCH_NTZ), _c(col))
+    return F.floor(ntz_to_epoch_micros(col) / F.lit(1000))
 
 
 def iso_utc_to_ntz(col: Column | str) -> Column:
@@ -44,11 +51,14 @@ def iso_utc_to_ntz(col: Column | str) -> Column:
 
 
 def render_date(col: Column | str) -> Column:
-    return F.date_format(_c(col), DATE_FORMAT)
+    """A date as ``2024-03-02``."""
+    return _c(col).cast("date").cast("string")
 
 
 def render_datetime(col: Column | str) -> Column:
-    return F.date_format(_c(col), DATETIME_FORMAT)
+    """A time as ``2024-03-02 07:05:28.000000``; times without zone stay as they are in any session."""
+    text = _c(col).cast("string")
+    return F.rpad(F.when(F.contains(text, F.lit(".")), text).otherwise(F.concat(text, F.lit("."))), 26, "0")
 
 
 def shift_ntz(col: Column | str, zone: str) -> Column:

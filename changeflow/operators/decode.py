@@ -19,6 +19,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changeflow import DELETE, UPSERT
 from changeflow.sources.catalog import ColumnSpec, TableSpec
@@ -27,6 +28,8 @@ from changeflow.sources.feed import change_records, distinct_records
 META = ("_op", "_seq", "_db", "_table", "_src_op", "_ts_ms")
 ROW_KINDS = ("+I", "+U", "-U", "-D")
 
+INTEGERS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+FRACTIONAL = (T.DecimalType, T.FloatType, T.DoubleType)
 _CHECKED_INTEGERS = {"TINYINT": "tinyint", "SMALLINT": "smallint", "INT": "int", "INTEGER": "int"}
 
 
@@ -167,7 +170,10 @@ def conform_types(df: DataFrame, spec: TableSpec) -> DataFrame:
         target = TableSpec.output_type(c)
         v = F.col(c.name)
         narrowed = v.try_cast(target)
-        out.append(F.when(v.isNotNull() & narrowed.isNull(),
+        lost = v.isNotNull() & narrowed.isNull()
+        if isinstance(df.schema[c.name].dataType, FRACTIONAL) and target.upper() in INTEGERS:
+            lost = lost | (v != narrowed)
+        out.append(F.when(lost,
                           F.raise_error(F.lit(f"value does not fit {c.name} {target}"))).otherwise(narrowed).alias(c.name))
     rest = [F.col(c) for c in df.columns if c not in spec.names]
     return df.select(*out, *rest)

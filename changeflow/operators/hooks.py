@@ -2,7 +2,7 @@
 
 - ``map_to_changes`` runs a user function over Arrow batches of rows (``mapInArrow``); the
   function returns a change per row or ``None`` to drop it. Built-in column expressions are
-  faster and are preferred when they can say the same thing (``map_to_changes_expr``).
+  faster and are preferred when they can say the same thing.
 - ``compact_by`` keeps the last row per user-supplied key expression; rows whose key is null
   pass through unreduced.
 - ``write_custom`` hands compacted changes to user writer code, one table at a time, one
@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,12 +38,6 @@ def map_to_changes(df: DataFrame, fn: Callable[[dict], dict | None], schema: T.S
     return df.mapInArrow(run, out_schema)
 
 
-def map_to_changes_expr(df: DataFrame, op: Column, columns: Sequence[Column]) -> DataFrame:
-    """The same as ``map_to_changes`` for functions that are column expressions: a null ``op``
-    drops the row."""
-    return df.select(*columns, op.alias("_op")).filter(F.col("_op").isNotNull())
-
-
 def compact_by(rows: DataFrame, key: Column, seq: str) -> DataFrame:
     """Last row per non-null user key by ``seq``; rows with a null key are all kept."""
     keyed = rows.withColumn("_key", key)
@@ -58,9 +53,11 @@ def write_custom(changes: DataFrame, table_col: str, writer: Callable[[str, list
                  keys: Sequence[str] = (), batch_size: int = 1000) -> None:
     """Call ``writer(table, batch)`` with batches of at most ``batch_size`` changes of one table.
 
-    Rows are spread over tasks by table and key (so one large table is written by many
-    tasks), sorted by table inside each task, and streamed: a batch never mixes tables, no
-    batch holds more than ``batch_size`` rows, and nothing is collected on the driver.
+    Rows are spread over tasks by table and key, and rows with a null key by their content, so
+    one large table is written by many tasks. They are sorted inside each task and streamed: a
+    batch never mixes tables, no batch holds more than ``batch_size`` rows, and nothing is
+    collected on the driver. A task that Spark runs again makes the same batches again, so a
+    writer that names its output by the batch's content writes nothing twice.
     """
     def flush_partition(rows: Iterable) -> None:
         current, batch = None, []
@@ -75,5 +72,10 @@ def write_custom(changes: DataFrame, table_col: str, writer: Callable[[str, list
         if batch:
             writer(current, batch)
 
-    spread = [F.col(k) for k in keys] if keys else [F.xxhash64(*[F.col(c) for c in changes.columns])]
-    changes.repartition(F.col(table_col), *spread).sortWithinPartitions(table_col).foreachPartition(flush_partition)
+    content = F.to_json(F.struct(*changes.columns))
+    spread = F.xxhash64(content)
+    if keys:
+        keyed = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+        spread = F.when(keyed, F.xxhash64(*keys)).otherwise(spread)
+    (changes.repartition(F.col(table_col), spread).sortWithinPartitions(F.col(table_col), *keys, content)
+     .foreachPartition(flush_partition))

@@ -19,8 +19,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow import DELETE, UPSERT
-from changeflow.operators.decode import META, payload_columns
+from changeflow import UPSERT
+from changeflow.operators.decode import payload_columns
 
 
 def _nonnull_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -118,39 +118,21 @@ def delete_by_key(target: DataFrame, deletes: DataFrame, keys: Sequence[str]) ->
     return target.join(deletes.select(*keys).distinct(), list(keys), "left_anti")
 
 
-def append_rows(target: DataFrame | None, changes: DataFrame, batch: str = "_seq") -> DataFrame:
+def append_rows(target: DataFrame | None, changes: DataFrame, batch: str = "_seq",
+                keep_position: bool = False) -> DataFrame:
     """Keyless append that keeps equal rows; a delete or update fails the job.
 
-    Rows carry their change position, so a redelivered record (same position) appends once.
+    A redelivered record (same position) appends once. With ``keep_position`` the result also
+    stores the positions; a target that has them takes no change twice, whichever call brings it.
     """
+    keep_position = keep_position or (target is not None and batch in target.columns)
     refused = F.col("_op") != UPSERT
     if "_src_op" in changes.columns:
         refused = refused | ~F.col("_src_op").isin("r", "c")
     # A filter predicate is never pruned, so the check runs whatever columns are kept.
     checked = changes.filter(F.when(refused, F.raise_error(F.lit("a keyless table accepts inserts only")))
                              .otherwise(F.lit(True)))
-    rows = checked.dropDuplicates([batch]).select(*payload_columns(changes))
+    rows = checked.dropDuplicates([batch]).select(*payload_columns(changes), *([batch] if keep_position else []))
+    if target is not None and batch in target.columns:
+        rows = rows.join(target.select(batch), batch, "left_anti")
     return rows if target is None else target.unionByName(rows, allowMissingColumns=True)
-
-
-def truncate_before(changes: DataFrame, resets: DataFrame, partition: Sequence[str] = ("_db", "_table"),
-                    seq: str = "_seq") -> DataFrame:
-    """Drop changes older than the last reset (TRUNCATE or DROP TABLE) of their table.
-
-    ``resets`` has one row per table with ``_reset_seq``; it is one row per table, so its size
-    is bounded by the number of tables and it is broadcast.
-    """
-    joined = changes.join(F.broadcast(resets), list(partition), "left")
-    return joined.filter(F.col("_reset_seq").isNull() | (F.col(seq) > F.col("_reset_seq"))).drop("_reset_seq")
-
-
-def write_partition_value(df: DataFrame, expr, column: str = "partition") -> DataFrame:
-    """Tag rows with their target partition; a null partition value goes to bucket -1."""
-    return df.withColumn(column, F.coalesce(expr.cast("int"), F.lit(-1)))
-
-
-__all__ = [
-    "META", "DELETE", "UPSERT", "compact_changes", "live_rows", "apply_changelog", "upsert_rows",
-    "upsert_columns", "insert_if_absent", "delete_by_key", "append_rows", "truncate_before",
-    "write_partition_value",
-]

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.functions.temporal import EPOCH_NTZ, epoch_millis_to_ntz
+from changeflow.functions.temporal import epoch_millis_to_ntz, ntz_to_epoch_micros
 
 
 def changes_by_hour(headers: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def distinct_keys_estimate(key_changes: DataFrame, rsd: float = 0.005) -> DataFr
 
 def lag_millis(landed_at: str = "first_landed", source_ts: str = "source_ts_ms"):
     """Milliseconds from source commit to landing; landing times are UTC wall times."""
-    landed_ms = F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), F.col(landed_at)) / F.lit(1000.0)
+    landed_ms = ntz_to_epoch_micros(landed_at) / F.lit(1000.0)
     return landed_ms - F.col(source_ts).cast("double")
 
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from changeflow import UPSERT
 from changeflow.functions import temporal
-from changeflow.operators.decode import (apply_write_expressions, conform_types, decode_changes, fill_defaults,
+from changeflow.operators.decode import (INTEGERS, apply_write_expressions, conform_types, decode_changes, fill_defaults,
                                          project_physical)
 from changeflow.plans import shop
 from changeflow.sources import feed as feeds
-from changeflow.sources.catalog import TableSpec, specs_from_catalog
+from changeflow.sources.catalog import ColumnSpec, TableSpec, specs_from_catalog
 
 
 def catalog_specs(spark: SparkSession, data_dir: str) -> dict:
@@ -37,12 +37,23 @@ def products_with_defaults(spark: SparkSession, data_dir: str, ignore_default_va
     return filled.select("_seq", "id", "name", "description", "price")
 
 
+def _temporals_or_null(feed: DataFrame, spec: TableSpec) -> DataFrame:
+    """Decoded changes whose dates and times are null where their form is unknown."""
+    times = [c for c in spec.columns if c.codec in ("epoch_days", "epoch_millis", "iso_utc")]
+    as_text = spec.with_columns(ColumnSpec(c.name, "STRING") if c in times else c for c in spec.columns)
+    return decode_changes(feed, as_text).withColumns(
+        {c.name: c.convert(F.col(c.name).try_cast(c.wire_type())) for c in times})
+
+
 def temporals_rendered(spark: SparkSession, data_dir: str, zone: str = "+08:00") -> DataFrame:
-    """Customer and order date/time fields as target text; only TIMESTAMP is shifted to ``zone``."""
+    """Customer and order date/time fields as target text; only TIMESTAMP is shifted to ``zone``.
+
+    A value of unknown form gives null and keeps its row.
+    """
     log = shop.change_log(spark, data_dir)
-    customers = decode_changes(feeds.for_table(log, "shop", "customers"), shop.CUSTOMERS)
-    orders = decode_changes(feeds.for_table(log, db_pattern=shop.ORDER_SHARD_DB, table_pattern=shop.ORDER_SHARD_TABLE),
-                            shop.ORDERS)
+    customers = _temporals_or_null(feeds.for_table(log, "shop", "customers"), shop.CUSTOMERS)
+    orders = _temporals_or_null(feeds.for_table(log, db_pattern=shop.ORDER_SHARD_DB, table_pattern=shop.ORDER_SHARD_TABLE),
+                                shop.ORDERS)
     rows = _upserts_of_records(customers.unionByName(orders, allowMissingColumns=True))
     return rows.select(
         "_seq", F.col("_table").alias("src_table"),
@@ -53,10 +64,13 @@ def temporals_rendered(spark: SparkSession, data_dir: str, zone: str = "+08:00")
 
 
 def inventory_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inventory upserts cast to the target types derived from the catalogue (unsigned widened)."""
+    """Inventory upserts cast to the target types derived from the catalogue (unsigned widened).
+
+    Integers are read as text, so that a value such as 1.5 fails the job and is not rounded.
+    """
     spec: TableSpec = catalog_specs(spark, data_dir)[("shop", "inventory")]
-    wide = spec.with_columns([c.__class__(c.name, "STRING" if c.spark_type.upper() == "STRING" else "DECIMAL(38,0)",
-                                          c.codec) if c.codec == "plain" else c for c in spec.columns])
+    wide = spec.with_columns(ColumnSpec(c.name, "STRING") if c.codec == "plain" and c.spark_type.upper() in INTEGERS
+                             else c for c in spec.columns)
     changes = _upserts_of_records(decode_changes(feeds.for_table(shop.change_log(spark, data_dir), "shop", "inventory"),
                                                  wide))
     return conform_types(changes, spec).select("_seq", *spec.names)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
-import os
-import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,19 +53,20 @@ def device_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_written(spark: SparkSession, data_dir: str, batch_size: int = 1000) -> DataFrame:
     """Compacted feed changes handed to a writer in per-table batches; one row per written batch.
 
-    The example writer appends each batch as one JSON-lines file to a shared folder.
+    The example writer stores each batch as one JSON-lines file in a shared folder, named by its
+    content: a batch that is written again replaces its own file.
     """
     folder = run_folder(spark, "write_custom")
     compacted = feed_jobs.compacted_feed(spark, data_dir).withColumn(
         "table", F.concat_ws(".", "src_db", "src_table"))
 
     def writer(table: str, batch: list[dict]) -> None:
-        os.makedirs(folder, exist_ok=True)
-        name = os.path.join(folder, f"batch-{uuid.uuid4().hex}.json")
-        with open(name, "w", encoding="utf-8") as out:
-            for r in batch:
-                out.write(json.dumps({"table": table, "pk": r["pk"], "last_op": r["last_op"],
-                                      "log_seq": r["log_seq"], "batch": os.path.basename(name)}) + "\n")
+        rows = [{"table": table, "pk": r["pk"], "last_op": r["last_op"], "log_seq": r["log_seq"]} for r in batch]
+        name = f"batch-{hashlib.sha256(json.dumps(rows).encode()).hexdigest()}.json"
+        store, root = fs.FileSystem.from_uri(folder)
+        store.create_dir(root, recursive=True)
+        with store.open_output_stream(f"{root}/{name}") as out:
+            out.write("".join(json.dumps(r | {"batch": name}) + "\n" for r in rows).encode())
 
     hooks.write_custom(compacted, "table", writer, keys=["pk"], batch_size=batch_size)
     written = spark.read.schema("table STRING, pk STRING, last_op STRING, log_seq BIGINT, batch STRING").json(folder)

@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from changeflow import DELETE
 from changeflow.operators import feed_keys, history, metrics, routing
-from changeflow.operators.decode import decode_changes
 from changeflow.plans import shop
 from changeflow.session import run_folder
 from changeflow.functions.temporal import truncate_to_hour
@@ -118,15 +117,20 @@ def merged_shard_targets(spark, data_dir, rules=(("orders_[0-9]+", "orders_all")
 
 
 def split_feed(spark, data_dir, targets=(("shop", "customers"), ("shop", "inventory"), ("shop", "products"))):
-    """Route distinct change records by the envelope's own db and table; one folder per target."""
+    """Route distinct change records by the envelope's own db and table; one folder per target.
+
+    Returns the number of changes of every declared target, also of those without any.
+    """
     recs = feeds.distinct_changes(_feed(spark, data_dir), keep_text=True).select(
         "log_seq", "src_db", "src_table", "landed_at", "envelope",
         F.col("_env.source.db").alias("source_db"), F.col("_env.source.table").alias("source_table"))
     routed = routing.split_by_table(recs, list(targets), "source_db", "source_table")
     out = run_folder(spark, "split_by_table")
     routed.write.partitionBy("target").parquet(out)
-    written = spark.read.parquet(out)
-    return written.groupBy("target").agg(F.count_distinct("log_seq").alias("changes"))
+    written = spark.read.schema(routed.schema).parquet(out)
+    counts = written.groupBy("target").agg(F.count_distinct("log_seq").alias("changes"))
+    declared = spark.createDataFrame([(f"{db}.{table}",) for db, table in targets], "target STRING")
+    return declared.join(counts, "target", "left").select("target", F.coalesce("changes", F.lit(0)).alias("changes"))
 
 
 # ---- compaction and reports -------------------------------------------------------------
@@ -220,10 +224,6 @@ def customer_key_chains(spark, data_dir) -> DataFrame:
     return history.key_change_chains(edges)
 
 
-def decoded(spark, data_dir, spec) -> DataFrame:
-    return decode_changes(feeds.for_table(_feed(spark, data_dir), spec.db, spec.table), spec)
-
-
 def lag_by_landing_hour(spark, data_dir) -> DataFrame:
     """Per source table and landing hour: log records, median and 99th percentile lag, largest lag."""
     headers = feeds.change_headers(_feed(spark, data_dir)).filter(F.col("op").isin(*feeds.LOG_OPS))

@@ -12,18 +12,17 @@ result equals the batch sync for any micro-batch sizes, landing order and restar
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow import DELETE, UPSERT
 from changeflow.operators.decode import image_values, wire_spec
 from changeflow.operators.schema_changes import SchemaEvent, apply_fold, collect_events, fold_events
-from changeflow.plans import shop
 from changeflow.plans.sync import SHOP_SYNC, SyncSpec, Target, _struct_type, plan_targets
 from changeflow.session import run_folder
 from changeflow.sinks.tables import publish
@@ -44,6 +43,12 @@ def _slug(name: str) -> str:
     return name.replace(".", "__")
 
 
+def _key_text(image: Column, keys: Sequence[str]) -> Column:
+    """The key columns as one text that no other key has; null if any of them is null."""
+    known = reduce(lambda a, b: a & b, [image[k].isNotNull() for k in keys])
+    return F.when(known, F.to_json(F.struct(*[image[k].alias(k) for k in keys])))
+
+
 def _target_changes(batch: DataFrame, target: Target) -> DataFrame:
     cond = reduce(lambda a, b: a | b, [(F.col("src_db") == d) & (F.col("src_table") == t) for d, t in target.sources])
     keys = target.spec.keys
@@ -52,9 +57,8 @@ def _target_changes(batch: DataFrame, target: Target) -> DataFrame:
     rec = feeds.distinct_records(feeds.change_records(batch.filter(cond), payload))
     op = F.col("_env.op")
     if keys:
-        before_pk = F.concat_ws("|", *[F.col("_env.before")[k] for k in keys])
-        after_pk = F.concat_ws("|", *[F.col("_env.after")[k] for k in keys])
-        changed = (op == "u") & F.col("_env.before").isNotNull() & (before_pk != after_pk)
+        before_pk, after_pk = (_key_text(F.col(image), keys) for image in ("_env.before", "_env.after"))
+        changed = (op == "u") & F.col("_env.before").isNotNull() & ~before_pk.eqNullSafe(after_pk)
     else:
         before_pk = after_pk = F.lit(None).cast("string")
         changed = F.lit(False)
@@ -148,6 +152,3 @@ def shop_sync_stream(spark: SparkSession, data_dir: str, root: str | None = None
     catalog = spark.read.parquet(f"{data_dir}/source_columns.parquet")
     job = stream_sync_database(spark, f"{data_dir}/change_log.parquet", catalog, SHOP_SYNC, root)
     return job.publish_all()
-
-
-__all__ = ["shop_sync_stream", "stream_sync_database", "SyncStream", "shop"]
