@@ -114,15 +114,17 @@ def without_secrets(docs: DataFrame) -> DataFrame:
     """All documents with their columns, each secret in ``text`` replaced by a mask; ``n_chars`` follows if present."""
     spans = (find_secrets(docs).groupBy(F.col("row").alias("found_in"))
              .agg(F.reverse(F.sort_array(F.collect_list(F.struct("start", "length")))).alias("spans")))
-    masked = F.aggregate("spans", F.col("text").cast("string"), lambda text, s: F.overlay(
+    # The columns travel as one, so their names can't clash with those used here.
+    whole = docs.select(F.struct("*").alias("doc"), _row(docs).alias("id_and_text"))
+    joined = whole.join(spans, whole["id_and_text"] == spans["found_in"], "left")
+    masked = F.aggregate("spans", F.col("doc.text").cast("string"), lambda text, s: F.overlay(
         text, F.lit(MASK), s["start"].cast("int") + 1, s["length"].cast("int")))
-    names = docs.columns
-    joined = docs.join(spans, _row(docs) == spans["found_in"], "left")
-    joined = joined.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(masked))
-    if "n_chars" in names:
-        joined = joined.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars"))
-                                   .otherwise(F.length("text").cast(docs.schema["n_chars"].dataType)))
-    return joined.select(*names)
+    joined = joined.select("doc", "spans", F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(masked).alias("masked"))
+    changed = {"text": F.col("masked")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = (F.when(F.col("spans").isNull(), F.col("doc.n_chars"))
+                              .otherwise(F.length("masked").cast(docs.schema["n_chars"].dataType)))
+    return joined.select(*(changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ again, so a lost executor never costs more than one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changeflow.llm import bpe, decontamination, language_id, near_dedup, packing, secret_scan
 from changeflow.session import run_folder
@@ -14,8 +15,10 @@ from changeflow.session import run_folder
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are far from every language that the documents' labels name."""
-    found = language_id.identify(docs, language_id.fit(docs))
-    return found.where("not rejected").select(*docs.columns)
+    # Columns other than the text get names apart from those of the prediction.
+    names = {c: c if c == "text" else f"doc_{i}" for i, c in enumerate(docs.columns)}
+    found = language_id.identify(docs.withColumnsRenamed(names), language_id.fit(docs))
+    return found.where("not rejected").select(*(F.col(new).alias(old) for old, new in names.items()))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
