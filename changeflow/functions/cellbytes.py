@@ -92,20 +92,24 @@ def float_bytes(col: Column | str) -> Column:
 
 
 def minimal_twos_complement(unscaled: Column) -> Column:
-    """Shortest big-endian two's complement of a BIGINT, as Java's BigInteger.toByteArray gives."""
-    v = unscaled.cast("bigint")
-    width = F.lit(8)
-    for n in range(7, 0, -1):
-        lo, hi = -(1 << (8 * n - 1)), (1 << (8 * n - 1)) - 1
-        width = F.when((v >= lo) & (v <= hi), F.lit(n)).otherwise(width)
-    full = F.unhex(F.lpad(F.hex(v), 16, "0"))
-    return F.substring(full, 9 - width, width)
+    """Shortest big-endian two's complement of a whole number of up to 38 digits, as Java's BigInteger.toByteArray gives."""
+    v = unscaled.cast("decimal(38,0)")
+    # The bits of a negative number are those of -v - 1, flipped.
+    size = F.when(v < 0, -v - 1).otherwise(v)
+    low = F.pmod(size, _dec(1 << 64))
+    high = ((size - low) / _dec(1 << 64)).cast("bigint")
+    digits = F.concat(F.lpad(F.hex(high), 16, "0"), F.lpad(F.conv(low.cast("string"), 10, 16), 16, "0"))
+    # A leading zero byte is needed only before a set top bit.
+    digits = F.regexp_replace(digits, "^(00(?=[0-7]))+", "")
+    return F.unhex(F.when(v < 0, F.translate(digits, "0123456789ABCDEF", "FEDCBA9876543210")).otherwise(digits))
 
 
 def decimal_bytes(col: Column | str, scale: int) -> Column:
-    """4-byte scale, then the unscaled value (decimals whose unscaled value fits in a BIGINT)."""
+    """4-byte scale, then the unscaled value."""
     c = _c(col)
-    unscaled = (c * F.lit(10 ** scale)).cast("bigint")
+    # Written out digit by digit, as a product with a power of ten could exceed 38 digits.
+    digits = F.to_char(F.abs(c), F.lit("0" * max(38 - scale, 1) + ("." + "0" * scale if scale else "")))
+    unscaled = F.replace(digits, F.lit("."), F.lit("")).cast("decimal(38,0)") * F.when(c < 0, -1).otherwise(1)
     return F.when(c.isNull(), F.lit(None).cast("binary")).otherwise(
         F.concat(int_bytes(F.lit(scale), 4), minimal_twos_complement(unscaled)))
 

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def map_to_changes(df: DataFrame, fn: Callable[[dict], dict | None], schema: T.StructType | str,
-                   batch_rows: int = 10_000) -> DataFrame:
+def map_to_changes(df: DataFrame, fn: Callable[[dict], dict | None], schema: T.StructType | str) -> DataFrame:
     """Apply ``fn`` to each row (as a dict); keep the non-null results, typed by ``schema``."""
     import pyarrow as pa
 

@@ -27,7 +27,8 @@ from changeflow.sources.catalog import ColumnSpec, TableSpec
 _NAME = r"`?([A-Za-z0-9_$]+)`?"
 _TABLE = r"(?:`?[A-Za-z0-9_$]+`?\.)?" + _NAME
 # A comma between the clauses of an ALTER: outside quotes and brackets.
-_BETWEEN = r",(?=(?:[^']*'[^']*')*[^']*$)(?![^(]*\))"
+_PLAIN = r"[^()']++|'[^']*+'"
+_BETWEEN = rf",(?=(?:{_PLAIN}|\((?:{_PLAIN}|\((?:{_PLAIN})*+\))*+\))*+$)"
 # Words after ADD that begin an index, a key or a constraint, not a column.
 _NO_COLUMN = r"(?!(?:COLUMN|INDEX|KEY|UNIQUE|PRIMARY|FULLTEXT|SPATIAL|CONSTRAINT|FOREIGN|CHECK|PARTITION)\b)"
 
@@ -62,6 +63,12 @@ def parse_ddl(events: DataFrame, ddl: str = "ddl") -> DataFrame:
     alter = r"(?i)^ALTER TABLE " + _TABLE + " "
     step = events.select(*out, F.regexp_replace(F.regexp_replace(F.trim(F.col(ddl)), r"\s+", " "), " ?;$", "").alias("_d"))
     clauses = F.when(d.rlike(alter), F.split(F.regexp_replace(d, alter, ""), _BETWEEN)).otherwise(F.array(F.lit("")))
+    # ADD (a INT, b INT) adds each column in its brackets.
+    several = r"(?i)^ADD (?:COLUMN )?\((.*)\)$"
+    clauses = F.flatten(F.transform(clauses, lambda x: F.when(
+        F.trim(x).rlike(several), F.transform(F.split(F.regexp_extract(F.trim(x), several, 1), _BETWEEN),
+                                              lambda column: F.concat(F.lit("ADD "), F.trim(column))))
+        .otherwise(F.array(x))))
     step = step.select("*", F.posexplode(clauses).alias("clause", "_text")).withColumn("_c", F.trim("_text"))
     add_column = "(?i)^ADD (?:COLUMN )?" + _NO_COLUMN + _NAME + " (.+)$"
     rename = "(?i)^RENAME COLUMN " + _NAME + " TO " + _NAME

@@ -55,6 +55,14 @@ def test_decimal_bytes_are_scale_then_minimal_twos_complement(spark):
         assert bytes(r.b) == struct.pack(">i", 3) + _java_bigint_bytes(unscaled), v
 
 
+def test_bytes_of_decimals_beyond_a_bigint(spark):
+    vals = [Decimal(n).scaleb(-10) * sign for sign in (1, -1) for n in (2 ** 63 - 1, 2 ** 63, 2 ** 64, 2 ** 71, 10 ** 27)]
+    df = spark.createDataFrame([(v,) for v in [*vals, None]], "w DECIMAL(38,10)")
+    got = [r.b for r in df.select(cellbytes.encode_value("w", T.DecimalType(38, 10)).alias("b")).collect()]
+    assert [bytes(b) for b in got[:-1]] == [struct.pack(">i", 10) + _java_bigint_bytes(int(v.scaleb(10))) for v in vals]
+    assert got[-1] is None
+
+
 def test_row_key_keeps_delimiter_of_null_part(spark):
     df = spark.createDataFrame([("d", "m"), ("d", None), (None, "m")], "a STRING, b STRING")
     assert [r.k for r in df.select(row_key_text(["a", "b"]).alias("k")).collect()] == ["d:m", "d:", ":m"]

@@ -69,13 +69,14 @@ def test_every_clause_of_an_alter_applies_and_keys_change_no_column(spark):
         "ALTER TABLE t ADD INDEX idx (name)", "ALTER TABLE t ADD PRIMARY KEY (id, name)",
         "ALTER TABLE t ADD UNIQUE KEY u (name), ADD CONSTRAINT c FOREIGN KEY (id) REFERENCES o (id), ADD `key` INT",
         "ALTER TABLE t DROP INDEX idx, DROP PRIMARY KEY, MODIFY y BIGINT, CHANGE x z VARCHAR(20)",
+        "ALTER TABLE t ADD COLUMN (p INT, q DECIMAL(4,1) COMMENT 'a (b, c'), ADD INDEX i (p, q)",
     ]
     events = spark.createDataFrame([(i, "shop", "t", s) for i, s in enumerate(statements)],
                                    "log_seq BIGINT, src_db STRING, src_table STRING, ddl STRING")
     spec = TableSpec.of("shop", "t", [(c, "STRING") for c in ("id", "name", "a", "b")], keys=["id"])
     final = fold_events(spec, collect_events(events)).spec
     assert [(c.name, c.spark_type) for c in final.columns] == [
-        ("id", "STRING"), ("name", "STRING"), ("z", "STRING"), ("y", "BIGINT"), ("key", "INT")]
+        ("id", "STRING"), ("name", "STRING"), ("z", "STRING"), ("y", "BIGINT"), ("key", "INT"), ("p", "INT"), ("q", "DECIMAL(4,1)")]
 
 
 def test_readers_keep_the_old_version_until_the_new_one_is_published(spark, tmp_path, monkeypatch):
