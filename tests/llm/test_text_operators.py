@@ -82,6 +82,15 @@ def test_near_duplicates(docs, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_copies_that_share_a_licence_with_other_texts(spark):
+    # Texts made up for this test: all hold one licence of 175 words; each second text is a near copy of the one before.
+    licence = " ".join(f"licence{i}" for i in range(175))
+    own = [[f"own{n}x{i}" for i in range(75)] for n in range(150)]
+    texts = [f"{licence} {' '.join(o)}" for o in own] + [f"{licence} {' '.join(o[:70])} last{n}" for n, o in enumerate(own)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == {i: i % 150 for i in range(300)}
+
+
 def test_shards_are_even_and_gapless(spark, docs, empty):
     many = docs.crossJoin(spark.range(40)).withColumn("doc_id", F.col("doc_id") * 40 + F.col("id"))
     rows = sharding.shard_by_size(many, 4).collect()
