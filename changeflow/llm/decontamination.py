@@ -1,7 +1,7 @@
 """Finding copies of benchmark items in training documents, also edited ones.
 
-Runs of words that are rare in the corpus link passages to benchmark items; Smith-Waterman
-alignment of passage and item then gives the share of the item that the passage repeats.
+Shared runs of words link passages to benchmark items, however many documents have them;
+Smith-Waterman alignment of passage and item then gives the share of the item that the passage repeats.
 """
 
 from __future__ import annotations
@@ -15,9 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm import words
-from changeflow.session import ensure_context_checkpoint
 
-PASSAGE = "row bigint, doc_id bigint, item int, start bigint, seeds array<bigint>, passage array<bigint>"
 BLOCK_BYTES = 8 << 20
 
 
@@ -37,7 +35,7 @@ class ItemIndex:
         self.filter[self.runs & np.uint64((1 << 22) - 1)] = True
 
     def passages(self, column: pa.Array) -> Iterator[tuple]:
-        """Text, item, first word, item runs found and words of each passage that shares a run with an item."""
+        """Text, item and words of each passage that shares a run with an item."""
         found = words.words_of(column)
         runs = words.shingles(found.hashes, self.k)
         at = np.flatnonzero(self.filter[runs & np.uint64(len(self.filter) - 1)])
@@ -48,7 +46,7 @@ class ItemIndex:
         at = np.repeat(at, many)
         text, item, begin = found.owner[at], self.item[entry], at - self.place[entry]
         order = np.lexsort((begin, item, text))
-        text, item, begin, at = text[order], item[order], begin[order], at[order]
+        text, item, begin = text[order], item[order], begin[order]
         ends = np.cumsum(found.counts())
         starts = ends - found.counts()
         apart = (np.diff(text) != 0) | (np.diff(item) != 0) | (
@@ -58,7 +56,7 @@ class ItemIndex:
             size = len(self.items[item[a]])
             first, to = begin[a] - size // 2, begin[b - 1] + size + size // 2
             first, to = max(first, starts[text[a]]), min(to, ends[text[a]])
-            yield text[a], item[a], first, np.unique(runs[at[a:b]]), found.hashes[first:to]
+            yield text[a], item[a], found.hashes[first:to]
 
 
 def local_alignment(item: np.ndarray, passage: np.ndarray) -> float:
@@ -79,36 +77,21 @@ def _matches(docs: DataFrame, items: pa.Table, k: int, least: float) -> DataFram
     texts, ids = items.column("text").combine_chunks(), items.column("item_id").to_pylist()
     index = context.broadcast(ItemIndex(texts, k))
 
-    def seed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in words.text_blocks(batches):
-            rows = list(index.value.passages(block.column("text")))
-            text = pa.array([r[0] for r in rows], pa.int64())
+            found = []
+            for text, item, passage in index.value.passages(block.column("text")):
+                own = index.value.items[item]
+                # No alignment scores more than the item's words that the passage has at all.
+                if np.isin(own, passage).mean() >= least and (score := local_alignment(own, passage)) >= least:
+                    found.append((text, ids[item], score))
+            text = pa.array([f[0] for f in found], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [block.column("row").take(text), block.column("doc_id").take(text),
-                 pa.array([r[1] for r in rows], pa.int32()), pa.array([r[2] for r in rows], pa.int64()),
-                 *(pa.array([r[c].view(np.int64) for r in rows], pa.list_(pa.int64())) for c in (3, 4))],
-                ["row", "doc_id", "item", "start", "seeds", "passage"])
-
-    def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            passages = (p.values.to_numpy().view(np.uint64) for p in batch.column("passage"))
-            scores = np.array([local_alignment(index.value.items[i], p)
-                               for i, p in zip(batch.column("item").to_pylist(), passages)], float)
-            keep = pa.array(scores >= least)
-            item_ids = pa.array([ids[i] for i in batch.column("item").to_pylist()], pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row").filter(keep), batch.column("doc_id").filter(keep), item_ids.filter(keep),
-                 pa.array(scores).filter(keep)], ["row", "doc_id", "item_id", "score"])
+                 pa.array([f[1] for f in found], pa.int64()), pa.array([f[2] for f in found], pa.float64())],
+                ["row", "doc_id", "item_id", "score"])
 
-    passages = docs.mapInArrow(seed, PASSAGE).checkpoint()
-    # Runs in over ten times as many passages as the item's median run are common phrases, not rare seeds.
-    counts = passages.select("item", F.explode("seeds").alias("seed")).groupBy("item", "seed").count()
-    rare = (counts.join(counts.groupBy("item").agg(F.median("count").alias("median")), "item")
-            .where("count <= 10 * median").groupBy("item").agg(F.collect_list("seed").alias("rare")))
-    # At most one row for each item of the block, so it is small by construction.
-    linked = passages.join(F.broadcast(rare), "item").where(F.arrays_overlap("seeds", "rare"))
-    return (linked.select("row", "doc_id", "item", "passage")
-            .mapInArrow(align, "row bigint, doc_id bigint, item_id bigint, score double"))
+    return docs.mapInArrow(match, "row bigint, doc_id bigint, item_id bigint, score double")
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -123,7 +106,6 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, k: int = 5, least:
     the same ``doc_id`` and text count once; other columns are ignored. ``row`` identifies the
     document where ``doc_id`` is null or repeated.
     """
-    ensure_context_checkpoint(docs.sparkSession)
     narrow = _numbered(docs).select("row", F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -167,6 +167,14 @@ def test_secrets_are_masked(spark, empty):
     assert secret_scan.find_secrets(empty).count() == 0
 
 
+def test_edited_benchmark_copies_in_many_documents(spark):
+    item = [f"item{i}" for i in range(38)]
+    edited = " ".join("changed" if i in (5, 13, 21, 29) else w for i, w in enumerate(item))
+    docs = spark.createDataFrame([(i, " ".join(item) if i < 2 else f"{edited} end{i}") for i in range(102)], "doc_id int, text string")
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id int, text string")
+    assert {r.doc_id for r in decontamination.benchmark_matches(docs, items).collect()} == set(range(102))
+
+
 def test_benchmark_copies(spark, docs, empty):
     item = " ".join(f"item{i}" for i in range(30))
     edited = " ".join(w for i, w in enumerate(item.split()) if i % 9)
