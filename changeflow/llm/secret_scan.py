@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from changeflow.session import ensure_context_checkpoint
 
-CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9]|[A-Z]{16})[A-Za-z0-9_+/-]{8,}+"
-
 # Formats that providers document for their keys.
-PROVIDER = (r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^glpat-[A-Za-z0-9_-]{20}$"
-            r"|^xox[abprs]-[A-Za-z0-9-]{10,}$|^[sr]k_live_[A-Za-z0-9]{16,}$|^AIza[A-Za-z0-9_-]{35}$")
+PROVIDERS = (r"^(AKIA|ASIA)[0-9A-Z]{16}$", r"^gh[pousr]_[A-Za-z0-9]{36}$", r"^glpat-[A-Za-z0-9_-]{20}$",
+             r"^xox[abprs]-[A-Za-z0-9-]{10,}$", r"^[sr]k_live_[A-Za-z0-9]{16,}$", r"^AIza[A-Za-z0-9_-]{35}$")
 # A name of a credential with an assignment, just before the value.
-ASSIGNED = r"(?i)(password|passwd|pwd|secret|token|credential|(api|access|auth|private)[_-]?key)s?[\"']?\s*[:=]\s*[\"']?$"
+NAME = r"(?i:password|passwd|pwd|secret|token|credential|(?:api|access|auth|private)[_-]?key)"
+ASSIGNMENT = r"(?i:s?)[\"']?\s{0,30}[:=]\s{0,30}[\"']?"
+ASSIGNED = f"{NAME}{ASSIGNMENT}$"
+CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9]|[A-Z]{16})[A-Za-z0-9_+/-]{8,}+"
 MASK = "[SECRET]"
 
 
@@ -79,7 +80,19 @@ def described(found: DataFrame, common: list[str]) -> tuple[DataFrame, list[str]
 
 def labelled_by_rules(found: DataFrame) -> DataFrame:
     """Findings labelled 1 if they have a provider's format or are assigned to a credential's name, else 0."""
-    return found.withColumn("label", (F.col("value").rlike(PROVIDER) | F.col("before").rlike(ASSIGNED)).cast("double"))
+    return found.withColumn("label", (F.col("value").rlike("|".join(PROVIDERS)) | F.col("before").rlike(ASSIGNED)).cast("double"))
+
+
+def training_sample(labelled: DataFrame, most: int) -> tuple[DataFrame, set[float]]:
+    """About ``most`` findings of each label and kind of key, or all if there are fewer; also returns all labels."""
+    kind = F.coalesce(*(F.when(F.col("value").rlike(p), F.lit(str(i))) for i, p in enumerate(PROVIDERS)),
+                      F.lower(F.regexp_extract("before", f"({NAME}){ASSIGNMENT}$", 1)), F.lit(""))
+    kinds = labelled.withColumn("kind", kind)
+    # One row for each label and kind; the kinds are those of the patterns above.
+    sizes = kinds.groupBy("label", "kind").count().collect()
+    share = F.coalesce(*(F.when((F.col("label") == r.label) & (F.col("kind") == r.kind), F.lit(most / r["count"])) for r in sizes),
+                       F.lit(1.0))
+    return kinds.where(F.pmod(F.xxhash64("value", "before"), F.lit(1 << 30)) < share * (1 << 30)), {r.label for r in sizes}
 
 
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, least: float = 0.5, sample: int = 20_000) -> DataFrame:
@@ -87,7 +100,7 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, least: floa
 
     The forest learns from ``labelled``: columns ``value``, ``before``, ``after`` and ``label`` (1
     for a secret), by default the findings of ``docs`` labelled by rules. It takes about
-    ``sample`` of them, and its dictionary from about a tenth as many documents. If only one
+    ``sample`` of each label and kind of key, and its dictionary from about a tenth as many documents. If only one
     label occurs, all findings get that label. Null and empty texts have no findings; rows with
     equal ``doc_id`` and text are scanned once; other columns are ignored. ``row`` identifies the
     document where ``doc_id`` is null or repeated.
@@ -95,15 +108,13 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, least: floa
     ensure_context_checkpoint(docs.sparkSession)
     found = candidates(docs).checkpoint()
     labelled = labelled_by_rules(found) if labelled is None else labelled
-    share = sample / max(1, labelled.count())
-    some = labelled.where(F.pmod(F.xxhash64("value", "before"), F.lit(1 << 30)) < share * (1 << 30))
+    some, labels = training_sample(labelled, sample)
     common = dictionary(docs, sample // 10)
     some, columns = described(some, common)
     some = some.select("label", *columns).checkpoint()
-    labels = [r.label for r in some.select("label").distinct().collect()]
     result = ("row", "doc_id", "start", F.length("value").alias("length"))
     if len(labels) < 2:
-        return found.where(F.lit(labels == [1.0])).select(*result, F.lit(1.0).alias("score"))
+        return found.where(F.lit(labels == {1.0})).select(*result, F.lit(1.0).alias("score"))
     assemble = VectorAssembler(inputCols=columns, outputCol="features")
     forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=17).fit(assemble.transform(some))
     judged = forest.transform(assemble.transform(described(found, common)[0]))

@@ -167,6 +167,13 @@ def test_secrets_are_masked(spark, empty):
     assert secret_scan.find_secrets(empty).count() == 0
 
 
+def test_rare_secrets_are_learned_among_many_numbers(spark):
+    # Keys and numbers made up for this test.
+    texts = [f"number 41111111{i:08d} end" for i in range(3000)] + [f"password=a1b2c3d4e5f6{i:04d} end" for i in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert {r.doc_id for r in secret_scan.find_secrets(docs, sample=30).collect()} == set(range(3000, 3020))
+
+
 def test_edited_benchmark_copies_in_many_documents(spark):
     item = [f"item{i}" for i in range(38)]
     edited = " ".join("changed" if i in (5, 13, 21, 29) else w for i, w in enumerate(item))
