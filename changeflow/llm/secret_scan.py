@@ -1,7 +1,8 @@
 """Finding credentials in texts, with a random forest that drops false positives.
 
 Everything runs in the JVM: SQL functions find the candidates and describe them, and Spark ML
-trains and applies the forest. A candidate is a run of 8 or more key-like characters with a digit, or 16 capitals.
+trains and applies the forest. A candidate is a run of 8 or more key-like characters with a digit, or 16 capitals,
+or any value that is assigned to a credential's name.
 """
 
 from __future__ import annotations
@@ -21,7 +22,10 @@ PROVIDERS = (r"^(AKIA|ASIA)[0-9A-Z]{16}$", r"^gh[pousr]_[A-Za-z0-9]{36}$", r"^gl
 NAME = r"(?i:password|passwd|pwd|secret|token|credential|(?:api|access|auth|private)[_-]?key)"
 ASSIGNMENT = r"(?i:s?)[\"']?\s{0,30}[:=]\s{0,30}[\"']?"
 ASSIGNED = f"{NAME}{ASSIGNMENT}$"
-CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9]|[A-Z]{16})[A-Za-z0-9_+/-]{8,}+"
+# In quotes a value ends with them, else with white space; the first two conditions only save time.
+VALUE = r"""(?:(?<=")[^"\r\n]++(?=")|(?<=')[^'\r\n]++(?=')|[^\s"']*[^\s"',;.)}\]>])"""
+CANDIDATE = (rf"""(?<=[:=\s"'])(?<=[:=]\s{{0,30}}["']?)(?<={NAME}{ASSIGNMENT}){VALUE}"""
+             r"|(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9]|[A-Z]{16})[A-Za-z0-9_+/-]{8,}+")
 MASK = "[SECRET]"
 
 
@@ -33,7 +37,7 @@ def candidates(docs: DataFrame) -> DataFrame:
     """Every candidate with its place (from 0, in characters) and the characters around it."""
     text = F.col("text").cast("string")
     between = F.transform(F.split(text, CANDIDATE, -1), lambda x: F.struct(
-        F.length(x).alias("size"), F.right(x, F.lit(40)).alias("before"), F.left(x, F.lit(20)).alias("after")))
+        F.length(x).alias("size"), F.right(x, F.lit(80)).alias("before"), F.left(x, F.lit(20)).alias("after")))
     pieces = docs.where(text.isNotNull()).select(
         _row(docs).alias("row"), F.col("doc_id").cast("bigint"),
         F.posexplode(F.arrays_zip(between.alias("between"), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("value"))))

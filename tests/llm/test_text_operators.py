@@ -174,6 +174,15 @@ def test_rare_secrets_are_learned_among_many_numbers(spark):
     assert {r.doc_id for r in secret_scan.find_secrets(docs, sample=30).collect()} == set(range(3000, 3020))
 
 
+def test_assigned_values_of_any_characters_are_candidates(spark):
+    # Passwords made up for this test.
+    texts = ['password="correct-horse-battery" end', "pwd: p@ss!w0rd, end", "secret = 'two words'", "no secret here"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: (r.value, texts[r.doc_id][r.start:]) for r in secret_scan.candidates(docs).collect()}
+    assert {i: v for i, (v, _) in found.items()} == {0: "correct-horse-battery", 1: "p@ss!w0rd", 2: "two words"}
+    assert all(rest.startswith(v) for v, rest in found.values())
+
+
 def test_edited_benchmark_copies_in_many_documents(spark):
     item = [f"item{i}" for i in range(38)]
     edited = " ".join("changed" if i in (5, 13, 21, 29) else w for i, w in enumerate(item))
