@@ -51,11 +51,9 @@ def candidates(docs: DataFrame) -> DataFrame:
             .where("value is not null"))
 
 
-def dictionary(docs: DataFrame, sample: int, size: int = 1000) -> list[str]:
-    """The commonest words of 3 letters or more in about ``sample`` documents."""
-    share = sample / max(1, docs.count())
-    some = docs.where(F.pmod(_row(docs), F.lit(1 << 30)) < share * (1 << 30))
-    found = some.select(F.explode(F.split(F.lower(F.col("text").cast("string")), r"[^\p{L}]+")).alias("word"))
+def dictionary(docs: DataFrame, size: int = 1000) -> list[str]:
+    """The commonest words of 3 letters or more in all documents."""
+    found = docs.select(F.explode(F.split(F.lower(F.col("text").cast("string")), r"[^\p{L}]+")).alias("word"))
     top = found.where("length(word) >= 3").groupBy("word").count().orderBy(F.desc("count"), "word").limit(size)
     return [r.word for r in top.collect()]
 
@@ -104,7 +102,7 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, least: floa
 
     The forest learns from ``labelled``: columns ``value``, ``before``, ``after`` and ``label`` (1
     for a secret), by default the findings of ``docs`` labelled by rules. It takes about
-    ``sample`` of each label and kind of key, and its dictionary from about a tenth as many documents. If only one
+    ``sample`` of each label and kind of key. If only one
     label occurs, all findings get that label. Null and empty texts have no findings; rows with
     equal ``doc_id`` and text are scanned once; other columns are ignored. ``row`` identifies the
     document where ``doc_id`` is null or repeated.
@@ -113,7 +111,7 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, least: floa
     found = candidates(docs).checkpoint()
     labelled = labelled_by_rules(found) if labelled is None else labelled
     some, labels = training_sample(labelled, sample)
-    common = dictionary(docs, sample // 10)
+    common = dictionary(docs)
     some, columns = described(some, common)
     some = some.select("label", *columns).checkpoint()
     result = ("row", "doc_id", "start", F.length("value").alias("length"))

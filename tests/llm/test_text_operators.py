@@ -174,6 +174,11 @@ def test_rare_secrets_are_learned_among_many_numbers(spark):
     assert {r.doc_id for r in secret_scan.find_secrets(docs, sample=30).collect()} == set(range(3000, 3020))
 
 
+def test_dictionary_counts_the_words_of_all_documents(spark):
+    docs = spark.createDataFrame([(i, "common " + "rare " * (i == 2999) * 9000) for i in range(3000)], "doc_id int, text string")
+    assert secret_scan.dictionary(docs, size=1) == ["rare"]
+
+
 def test_assigned_values_of_any_characters_are_candidates(spark):
     # Passwords made up for this test.
     texts = ['password="correct-horse-battery" end', "pwd: p@ss!w0rd, end", "secret = 'two words'", "no secret here"]
