@@ -14,8 +14,9 @@ key change never leaves the old row behind.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import TYPE_CHECKING
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,10 @@ from pyspark.sql import types as T
 
 from changeflow import DELETE, UPSERT
 from changeflow.sources.catalog import ColumnSpec, TableSpec
-from changeflow.sources.feed import change_records, distinct_records
+from changeflow.sources.feed import RECORD, change_records, distinct_records
+
+if TYPE_CHECKING:
+    from changeflow.operators.schema_changes import SchemaFold
 
 META = ("_op", "_seq", "_db", "_table", "_src_op", "_ts_ms")
 ROW_KINDS = ("+I", "+U", "-U", "-D")
@@ -33,7 +37,7 @@ FRACTIONAL = (T.DecimalType, T.FloatType, T.DoubleType)
 _CHECKED_INTEGERS = {"TINYINT": "tinyint", "SMALLINT": "smallint", "INT": "int", "INTEGER": "int"}
 
 
-def _convert(c: ColumnSpec, value: Column) -> Column:
+def convert_wire(c: ColumnSpec, value: Column) -> Column:
     """Wire value to the column's target type; integers that do not fit fail the job."""
     t = c.spark_type.upper()
     if c.codec == "plain" and t in _CHECKED_INTEGERS:
@@ -43,7 +47,8 @@ def _convert(c: ColumnSpec, value: Column) -> Column:
     return c.convert(value)
 
 
-def _wire(c: ColumnSpec) -> ColumnSpec:
+def wire_column(c: ColumnSpec) -> ColumnSpec:
+    """The column with the lossless JSON type that its value is parsed as."""
     t = c.spark_type.upper()
     if c.codec == "plain" and t in _CHECKED_INTEGERS:
         return ColumnSpec(c.name, "BIGINT", "plain")
@@ -52,12 +57,12 @@ def _wire(c: ColumnSpec) -> ColumnSpec:
 
 def wire_spec(spec: TableSpec) -> TableSpec:
     """The spec with the lossless JSON types used to parse its images."""
-    return spec.with_columns(_wire(c) for c in spec.columns)
+    return spec.with_columns(wire_column(c) for c in spec.columns)
 
 
 def image_values(image: Column, spec: TableSpec) -> list[Column]:
     """The columns of ``spec`` read by name from a parsed image (struct of ``wire_spec``)."""
-    return [_convert(c, image[c.name]).alias(c.name) for c in spec.columns]
+    return [convert_wire(c, image[c.name]).alias(c.name) for c in spec.columns]
 
 
 def decode_changes(feed: DataFrame, spec: TableSpec, keys: Sequence[str] | None = None,
@@ -65,29 +70,49 @@ def decode_changes(feed: DataFrame, spec: TableSpec, keys: Sequence[str] | None
     """Typed change rows of the feed records addressed to ``spec``'s columns.
 
     The caller selects the records (usually with ``sources.feed.for_table``); non-change
-    records are skipped here. Copies of a record (same position) count once: the first
-    landed. A feed whose positions are known to be unique per change can skip that step
+    records are skipped here. Copies of a record (same source table and position) count once: the
+    first landed. A feed whose positions are known to be unique per change can skip that step
     (``collapse_copies=False``) and save a shuffle; identical copies then also reduce away
     in compaction.
     """
     keys = tuple(spec.keys if keys is None else keys)
-    wire = wire_spec(spec)
-    rec = change_records(feed, wire.payload_schema())
+    return _decoded(feed, wire_spec(spec).payload_schema(), lambda image, seq: image_values(image, spec),
+                    lambda image, seq: [image[k] for k in keys], collapse_copies)
+
+
+def decode_history(feed: DataFrame, fold: SchemaFold) -> DataFrame:
+    """Typed change rows under a table's final columns, each image read with the schema of its position.
+
+    Changes at or before the last TRUNCATE or DROP TABLE are left out.
+    """
+    fields = ", ".join(f"`{name}` {kind}" for name, kind in fold.wire_types().items())
+    keys = [c for c in fold.columns if c.spec.name in fold.spec.keys]
+    if fold.reset_seq is not None:
+        feed = feed.filter(F.col("log_seq") > fold.reset_seq)
+    return _decoded(feed, T.StructType.fromDDL(fields),
+                    lambda image, seq: [fold.value(image, c, seq).alias(c.spec.name) for c in fold.columns],
+                    lambda image, seq: [fold.value(image, c, seq) for c in keys])
+
+
+def _decoded(feed: DataFrame, payload: T.StructType, values: Callable, keys: Callable, collapse_copies: bool = True) -> DataFrame:
+    """Change rows of all records; ``values`` and ``keys`` give the columns of an image written at a position."""
+    rec = change_records(feed, payload)
     if collapse_copies:
-        rec = distinct_records(rec, keep_text=False)
+        # Only what is used below goes through the shuffle.
+        rec = rec.select(*RECORD, "landed_at", "envelope", F.struct(
+            "_env.op", "_env.before", "_env.after", F.struct("_env.source.ts_ms").alias("source")).alias("_env"))
+        rec = distinct_records(rec, by=RECORD, keep_text=False)
     op = F.col("_env.op")
     before, after = F.col("_env.before"), F.col("_env.after")
-    if keys:
-        same_key = reduce(lambda a, b: a & b, [before[k].eqNullSafe(after[k]) for k in keys])
-        key_changed = (op == "u") & before.isNotNull() & ~same_key
-    else:
-        key_changed = F.lit(False)
+    seq = F.col("log_seq")
+    same_key = reduce(lambda a, b: a & b, [x.eqNullSafe(y) for x, y in zip(keys(before, seq), keys(after, seq))], F.lit(True))
+    key_changed = (op == "u") & before.isNotNull() & ~same_key
     images = F.array(
         F.when(op.isin("r", "c", "u"), F.struct(F.lit(UPSERT).alias("op"), after.alias("img"))),
         F.when((op == "d") | key_changed, F.struct(F.lit(DELETE).alias("op"), before.alias("img"))),
     )
     exploded = rec.select(
-        F.col("log_seq").alias("_seq"),
+        seq.alias("_seq"),
         F.col("src_db").alias("_db"),
         F.col("src_table").alias("_table"),
         op.alias("_src_op"),
@@ -95,7 +120,7 @@ def decode_changes(feed: DataFrame, spec: TableSpec, keys: Sequence[str] | None
         F.explode(F.filter(images, lambda x: x.isNotNull() & x["img"].isNotNull())).alias("_c"),
     )
     return exploded.select(
-        *image_values(F.col("_c.img"), spec),
+        *values(F.col("_c.img"), F.col("_seq")),
         F.col("_c.op").alias("_op"),
         "_seq", "_db", "_table", "_src_op", "_ts_ms",
     )

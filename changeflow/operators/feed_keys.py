@@ -61,16 +61,17 @@ def _keyed(rules: Sequence[KeyRule]) -> Column:
     return cond
 
 
-def key_changes(feed: DataFrame, rules: Sequence[KeyRule]) -> DataFrame:
-    """One row per change and touched key: log_seq, src_db, src_table, op, _op, pk, keyed, source_ts_ms.
+def key_changes(feed: DataFrame, rules: Sequence[KeyRule], by: Sequence[str] = ("log_seq",)) -> DataFrame:
+    """One row per change and touched key: log_seq, src_db, src_table, op, _op, pk, keyed, moved, source_ts_ms.
 
-    Copies of a record count once (the first-landed valid copy).
+    Copies of a record, equal in ``by``, count once (the first-landed valid copy). ``moved`` marks
+    both rows of an update that changes the key.
 
     ``r``, ``c`` and ``u`` upsert their after key; ``d`` deletes its before key; an update
     that changes the key also deletes the before key at its position.
     """
     img = T.StructType([T.StructField(k, T.StringType()) for k in _key_fields(rules)])
-    rec = distinct_records(change_records(feed, img), keep_text=False)
+    rec = distinct_records(change_records(feed, img), by, keep_text=False)
     before_pk, after_pk = _pk(F.col("_env.before"), rules), _pk(F.col("_env.after"), rules)
     op = F.col("_env.op")
     keyed = _keyed(rules)
@@ -80,7 +81,7 @@ def key_changes(feed: DataFrame, rules: Sequence[KeyRule]) -> DataFrame:
         F.when((op == "d") | key_changed, F.struct(F.lit(DELETE).alias("_op"), before_pk.alias("pk"))),
     )
     return rec.select(
-        "log_seq", "src_db", "src_table", op.alias("op"), keyed.alias("keyed"),
+        "log_seq", "src_db", "src_table", op.alias("op"), keyed.alias("keyed"), F.coalesce(key_changed, F.lit(False)).alias("moved"),
         F.col("_env.source.ts_ms").alias("source_ts_ms"), "landed_at",
         F.inline(F.filter(touched, lambda x: x.isNotNull())),
     )

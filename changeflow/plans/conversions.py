@@ -77,10 +77,10 @@ def inventory_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_physical(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order upserts reduced to the merged target's stored columns, in catalogue order."""
+    """Order upserts reduced to the merged target's stored columns, with the catalogue's order and types."""
     spec: TableSpec = catalog_specs(spark, data_dir)[("shop_0", "orders_00")]
     changes = _upserts_of_records(shop.order_changes(spark, data_dir))
-    types = {c.name: TableSpec.output_type(c) for c in shop.ORDERS.columns}
+    types = {c.name: TableSpec.output_type(c) for c in spec.columns}
     return project_physical(changes, spec.names, types)
 
 

@@ -8,8 +8,8 @@ JSON path lookups instead of typed decoding and aggregation.
 from __future__ import annotations
 
 
-def _valid(where: str = "TRUE") -> str:
-    """CTE ``valid``: distinct change records (copies collapsed), with parsed JSON ``e``."""
+def _valid(where: str = "TRUE", by: str = "log_seq") -> str:
+    """CTE ``valid``: distinct change records (copies, equal in ``by``, collapsed), with parsed JSON ``e``."""
     return f"""
 valid_all AS (
   SELECT log_seq, src_db, src_table, landed_at, envelope, envelope::JSON AS e
@@ -20,7 +20,7 @@ valid_all AS (
     AND ({where})
 ),
 valid AS (
-  SELECT * FROM valid_all QUALIFY row_number() OVER (PARTITION BY log_seq ORDER BY landed_at, sha256(envelope)) = 1
+  SELECT * FROM valid_all QUALIFY row_number() OVER (PARTITION BY {by} ORDER BY landed_at, sha256(envelope)) = 1
 )"""
 
 
@@ -85,7 +85,8 @@ SELECT src_db, src_table, NULL, op, log_seq FROM keyed WHERE src_table = 'visit_
 
 # Merged orders after all changes of all shards.
 MERGED_ORDERS_SQL = (
-    "WITH" + _valid("regexp_full_match(src_db, 'shop_[0-9]+') AND regexp_full_match(src_table, 'orders_[0-9]+')")
+    "WITH" + _valid("regexp_full_match(src_db, 'shop_[0-9]+') AND regexp_full_match(src_table, 'orders_[0-9]+')",
+                    by="src_db, src_table, log_seq")
     + "," + _images("{img}->>'order_id'") + """,
 last AS (
   SELECT * FROM images WHERE json_type(img) = 'OBJECT'

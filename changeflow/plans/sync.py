@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 
 from changeflow import UPSERT
 from changeflow.operators import keyed, routing
-from changeflow.operators.decode import decode_changes
-from changeflow.operators.schema_changes import apply_fold, collect_events, fold_events
+from changeflow.operators.decode import decode_changes, decode_history
+from changeflow.operators.schema_changes import collect_events, fold_events
 from changeflow.plans import shop
 from changeflow.session import run_folder
 from changeflow.sinks.tables import publish, table_folder, write_quarantine
@@ -152,20 +152,30 @@ def replay_target(feed: DataFrame, target: Target, events) -> tuple[DataFrame, T
     own = [e for e in events if (e.db, e.table) in set(target.sources)]
     fold = fold_events(target.spec, own)
     cond = reduce(lambda a, b: a | b, [(F.col("src_db") == d) & (F.col("src_table") == t) for d, t in target.sources])
-    changes = apply_fold(decode_changes(feed.filter(cond), fold.decode_spec), fold)
+    changes = decode_history(feed.filter(cond), fold)
     final = fold.spec
-    if target.spec.keys:
-        rows = keyed.live_rows(keyed.compact_changes(changes, target.spec.keys))
+    if final.keys:
+        rows = keyed.live_rows(keyed.compact_changes(changes, final.keys))
     else:
         rows = keyed.append_rows(None, changes.filter(F.col("_op") == UPSERT))
     schema = _struct_type(final)
     return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema]), final
 
 
+def _created(spark: SparkSession, targets: dict[str, Target], job: str) -> DataFrame:
+    """Publish every target empty, without reading the feed."""
+    for name, target in targets.items():
+        publish(spark.createDataFrame([], _struct_type(target.spec)), table_folder(spark, job, *name.split(".", 1)))
+    return spark.createDataFrame([(name, 0, len(t.spec.columns)) for name, t in targets.items()],
+                                 "target_table string, live_rows bigint, n_columns int")
+
+
 def sync_database(spark: SparkSession, feed: DataFrame, catalog: DataFrame, sync: SyncSpec,
                   job: str = "sync", parallel_targets: int = 4) -> DataFrame:
     """Replicate the selected tables; one row per created target: target_table, live_rows, n_columns."""
-    targets, skipped = plan_targets(catalog, sync)
+    targets, _ = plan_targets(catalog, sync)
+    if sync.create_only:
+        return _created(spark, targets, job)
     staged = feeds.stage_by_table(feeds.for_table(feed, db_pattern=sync.database), run_folder(spark, f"{job}/feed"))
     bad = staged.filter(F.col("_status").isin("null_envelope", "bad_json", "unknown_op"))
     write_quarantine(spark, bad.select("log_seq", "src_db", "src_table", "landed_at",
@@ -176,8 +186,6 @@ def sync_database(spark: SparkSession, feed: DataFrame, catalog: DataFrame, sync
     def replicate(name: str, target: Target) -> DataFrame:
         db, table = name.split(".", 1)
         rows, final = replay_target(changes, target, events)
-        if sync.create_only:
-            rows = rows.limit(0)
         written = publish(rows, table_folder(spark, job, db, table))
         return spark.read.parquet(written).agg(F.count(F.lit(1)).alias("live_rows")).select(
             F.lit(name).alias("target_table"), "live_rows", F.lit(len(final.columns)).alias("n_columns"))
@@ -207,12 +215,14 @@ def shop_target_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- single-table schema-change jobs and multi-table apply ----------------------------
 
+def after_schema_changes(feed: DataFrame, spec: TableSpec) -> DataFrame:
+    """A keyed table after its changes and schema changes in log order, under its final schema."""
+    fold = fold_events(spec, collect_events(feeds.schema_events(feed)))
+    return keyed.live_rows(keyed.compact_changes(decode_history(feed, fold), fold.spec.keys)).select(*fold.spec.names)
+
+
 def _table_after_schema_changes(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    feed = feeds.for_table(shop.change_log(spark, data_dir), spec.db, spec.table)
-    events = collect_events(feeds.schema_events(feed))
-    fold = fold_events(spec, events)
-    changes = apply_fold(decode_changes(feed, fold.decode_spec), fold)
-    return keyed.live_rows(keyed.compact_changes(changes, spec.keys)).select(*fold.spec.names)
+    return after_schema_changes(feeds.for_table(shop.change_log(spark, data_dir), spec.db, spec.table), spec)
 
 
 def products_after_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:

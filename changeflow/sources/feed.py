@@ -13,17 +13,19 @@ Every record gets a status:
 - ``bad_json``: text that is not a JSON object (for instance cut off);
 - ``unknown_op``: no ddl, and op missing or unknown.
 
-The broker may deliver a record more than once. Copies share ``log_seq``; operators that
-count or list records collapse them, operators that keep the last change per key do not
-need to, because copies of a change are the same change.
+The broker may deliver a record more than once. Copies share their source table and ``log_seq``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: What tells records apart: two source tables may use the same position.
+RECORD = ("src_db", "src_table", "log_seq")
 CHANGE_OPS = ("r", "c", "u", "d")
 LOG_OPS = ("c", "u", "d")
 
@@ -160,10 +162,11 @@ def change_records(feed: DataFrame, payload: T.DataType | None = None) -> DataFr
     return records_with_status(feed, ("change",), payload).withColumn("op", F.col("_env.op"))
 
 
-def distinct_records(df: DataFrame, seq: str = "log_seq", keep_text: bool = True) -> DataFrame:
-    """One row per position: the copy that landed first counts.
+def distinct_records(df: DataFrame, by: Sequence[str] = ("log_seq",), keep_text: bool = True) -> DataFrame:
+    """One row per record: the copy that landed first counts.
 
-    Copies of a record share ``log_seq``. Among them the first landed wins, ties broken by
+    Copies of a record are equal in ``by``: the position, for feeds whose positions are unique over
+    all tables, or ``RECORD``. Among them the first landed wins, ties broken by
     the SHA-256 (hex) of the envelope text, so the choice is the same on every run whatever
     the partitioning. Grouping on the position is a shuffle without skew: a position has few
     copies. The shuffle carries the 64-character digest instead of the envelope text, and
@@ -176,11 +179,11 @@ def distinct_records(df: DataFrame, seq: str = "log_seq", keep_text: bool = True
     if "envelope" in df.columns:
         order.append(F.sha2(F.col("envelope"), 256).alias("digest"))
     out = [c for c in df.columns if keep_text or c != "envelope"]
-    rest = [c for c in out if c != seq]
+    rest = [c for c in out if c not in by]
     if not order:
-        return df.dropDuplicates([seq])
-    first = df.groupBy(seq).agg(F.min_by(F.struct(*[F.col(c) for c in rest]), F.struct(*order)).alias("_first"))
-    return first.select(*[F.col(seq) if c == seq else F.col(f"_first.{c}").alias(c) for c in out])
+        return df.dropDuplicates([*by])
+    first = df.groupBy(*by).agg(F.min_by(F.struct(*[F.col(c) for c in rest]), F.struct(*order)).alias("_first"))
+    return first.select(*[F.col(c) if c in by else F.col(f"_first.{c}").alias(c) for c in out])
 
 
 def for_table(feed: DataFrame, db: str | None = None, table: str | None = None,
@@ -228,4 +231,4 @@ def schema_event_records(feed: DataFrame) -> DataFrame:
 
 def schema_events(feed: DataFrame) -> DataFrame:
     """Distinct schema-change records: log_seq, src_db, src_table, ddl."""
-    return distinct_records(schema_event_records(feed), keep_text=False).select("log_seq", "src_db", "src_table", "ddl")
+    return distinct_records(schema_event_records(feed), RECORD, keep_text=False).select("log_seq", "src_db", "src_table", "ddl")

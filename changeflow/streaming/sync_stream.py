@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow import DELETE, UPSERT
-from changeflow.operators.decode import image_values, wire_spec
-from changeflow.operators.schema_changes import SchemaEvent, apply_fold, collect_events, fold_events
+from changeflow.operators.schema_changes import SchemaEvent, collect_events, fold_events
 from changeflow.plans.sync import SHOP_SYNC, SyncSpec, Target, _struct_type, plan_targets
 from changeflow.session import run_folder
 from changeflow.sinks.tables import publish
@@ -54,7 +53,7 @@ def _target_changes(batch: DataFrame, target: Target) -> DataFrame:
     keys = target.spec.keys
     payload = T.StructType([T.StructField(k, T.StringType()) for k in keys]) if keys else None
     # Copies of a position within the micro-batch count once, the first-landed, as in the batch sync.
-    rec = feeds.distinct_records(feeds.change_records(batch.filter(cond), payload))
+    rec = feeds.distinct_records(feeds.change_records(batch.filter(cond), payload), feeds.RECORD)
     op = F.col("_env.op")
     if keys:
         before_pk, after_pk = (_key_text(F.col(image), keys) for image in ("_env.before", "_env.after"))
@@ -98,7 +97,7 @@ class SyncStream:
         batch.unpersist()
 
     def schema_events(self) -> list[SchemaEvent]:
-        return collect_events(feeds.distinct_records(self.events.read_batches(EVENTS), keep_text=False))
+        return collect_events(feeds.distinct_records(self.events.read_batches(EVENTS), feeds.RECORD, keep_text=False))
 
     def table(self, name: str, events: list[SchemaEvent] | None = None) -> tuple[DataFrame, int]:
         """The target's rows now, and its number of columns."""
@@ -110,10 +109,12 @@ class SyncStream:
             live = changes.filter(F.col("_op") == UPSERT)
         else:
             live = changes.filter(F.col("_op") == UPSERT).dropDuplicates(["_seq"])
-        env = feeds.parse_envelope(F.col("envelope"), wire_spec(fold.decode_spec).payload_schema())
+        fields = ", ".join(f"`{column}` {kind}" for column, kind in fold.wire_types().items())
+        env = feeds.parse_envelope(F.col("envelope"), T.StructType.fromDDL(fields))
         image = F.when(F.col("side") == "after", env["after"]).otherwise(env["before"])
-        decoded = live.select(F.col("_seq"), *image_values(image, fold.decode_spec))
-        rows = apply_fold(decoded, fold)
+        if fold.reset_seq is not None:
+            live = live.filter(F.col("_seq") > fold.reset_seq)
+        rows = live.select(*(fold.value(image, c, F.col("_seq")).alias(c.spec.name) for c in fold.columns))
         schema = _struct_type(fold.spec)
         out = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema])
         return out, len(fold.spec.columns)
