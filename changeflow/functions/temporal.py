@@ -76,3 +76,9 @@ def truncate_to_hour(col: Column | str) -> Column:
     """A wall time without zone, truncated to its hour, whatever the session time zone."""
     ms = ntz_to_epoch_millis(_c(col))
     return epoch_millis_to_ntz(F.floor(ms / F.lit(3_600_000)) * F.lit(3_600_000))
+
+
+def time_on_epoch_day(col: Column | str) -> Column:
+    """The time of day of a wall time, to the second, on 1970-01-01."""
+    c = _c(col)
+    return F.expr(EPOCH_NTZ) + F.make_dt_interval(hours=F.hour(c), mins=F.minute(c), secs=F.second(c))

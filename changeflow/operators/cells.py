@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.functions import cellbytes
-from changeflow.functions.rowkey import row_key_bytes
+from changeflow.functions.rowkey import row_key_bytes, typed_row_key
 from changeflow.functions.temporal import EPOCH_NTZ, ntz_to_epoch_millis
 
 PUT, DEL = "P", "D"
@@ -290,3 +290,11 @@ def family_tombstones(rows: DataFrame, rowkey: str, families: Sequence[str], seq
             F.array().cast("array<struct<family:string,qualifier:string>>")))
     return rows.select(F.col(rowkey).alias("rowkey"), F.col(seq).alias("_seq"),
                        F.inline(F.flatten(F.array(*groups))))
+
+
+def rows_to_typed_cells(rows: DataFrame, keys: Sequence[str], delimiter: str = ":") -> DataFrame:
+    """One cell per non-null non-key column: row_key and value in the store's binary layouts, and the qualifier."""
+    cells = F.array(*(F.struct(F.lit(c).alias("qualifier"), cellbytes.encode_value(F.col(c), rows.schema[c].dataType).alias("value"))
+                      for c in rows.columns if c not in keys))
+    return rows.select(typed_row_key(rows, keys, delimiter).alias("row_key"),
+                       F.inline(F.filter(cells, lambda c: c["value"].isNotNull())))

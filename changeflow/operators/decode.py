@@ -66,18 +66,18 @@ def image_values(image: Column, spec: TableSpec) -> list[Column]:
 
 
 def decode_changes(feed: DataFrame, spec: TableSpec, keys: Sequence[str] | None = None,
-                   collapse_copies: bool = True) -> DataFrame:
+                   collapse_copies: bool = True, carry: Sequence[str] = ()) -> DataFrame:
     """Typed change rows of the feed records addressed to ``spec``'s columns.
 
     The caller selects the records (usually with ``sources.feed.for_table``); non-change
     records are skipped here. Copies of a record (same source table and position) count once: the
     first landed. A feed whose positions are known to be unique per change can skip that step
     (``collapse_copies=False``) and save a shuffle; identical copies then also reduce away
-    in compaction.
+    in compaction. ``carry`` names columns of such a feed that the rows keep.
     """
     keys = tuple(spec.keys if keys is None else keys)
     return _decoded(feed, wire_spec(spec).payload_schema(), lambda image, seq: image_values(image, spec),
-                    lambda image, seq: [image[k] for k in keys], collapse_copies)
+                    lambda image, seq: [image[k] for k in keys], collapse_copies, carry)
 
 
 def decode_history(feed: DataFrame, fold: SchemaFold) -> DataFrame:
@@ -94,7 +94,8 @@ def decode_history(feed: DataFrame, fold: SchemaFold) -> DataFrame:
                     lambda image, seq: [fold.value(image, c, seq) for c in keys])
 
 
-def _decoded(feed: DataFrame, payload: T.StructType, values: Callable, keys: Callable, collapse_copies: bool = True) -> DataFrame:
+def _decoded(feed: DataFrame, payload: T.StructType, values: Callable, keys: Callable, collapse_copies: bool = True,
+             carry: Sequence[str] = ()) -> DataFrame:
     """Change rows of all records; ``values`` and ``keys`` give the columns of an image written at a position."""
     rec = change_records(feed, payload)
     if collapse_copies:
@@ -117,12 +118,13 @@ def _decoded(feed: DataFrame, payload: T.StructType, values: Callable, keys: Cal
         F.col("src_table").alias("_table"),
         op.alias("_src_op"),
         F.col("_env.source.ts_ms").alias("_ts_ms"),
+        *carry,
         F.explode(F.filter(images, lambda x: x.isNotNull() & x["img"].isNotNull())).alias("_c"),
     )
     return exploded.select(
         *values(F.col("_c.img"), F.col("_seq")),
         F.col("_c.op").alias("_op"),
-        "_seq", "_db", "_table", "_src_op", "_ts_ms",
+        "_seq", "_db", "_table", "_src_op", "_ts_ms", *carry,
     )
 
 

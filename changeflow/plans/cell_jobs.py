@@ -8,6 +8,8 @@ qualifier.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,8 +17,10 @@ from pyspark.sql import types as T
 from changeflow.functions.rowkey import row_key_text
 from changeflow.operators import cells
 from changeflow.operators.decode import normalize_row_kinds
+from changeflow.plans import shop, sync
 from changeflow.session import run_folder
 from changeflow.sinks.tables import publish, read_current, table_folder, write_quarantine
+from changeflow.sources import feed as feeds
 
 DEVICE_KEYS = ("device_id", "metric")
 DEVICE_COLUMNS = ("reading", "unit", "status", "firmware")
@@ -232,3 +236,15 @@ def shipment_cells_hex(spark, data_dir, job: str = "export_binary_cells") -> Dat
 def cells_row_key_long(col: str):
     from changeflow.functions.cellbytes import int_bytes
     return int_bytes(F.col(col), 8)
+
+
+def shop_cell_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products, stock and customers after the feed, each written as a table of typed cells; all cells as hex."""
+    folder, out = run_folder(spark, "shop_cells"), []
+    for spec in (shop.PRODUCTS, shop.INVENTORY, shop.CUSTOMERS):
+        rows = sync.after_schema_changes(feeds.for_table(shop.change_log(spark, data_dir), spec.db, spec.table), spec)
+        path = f"{folder}/{spec.table}"
+        cells.rows_to_typed_cells(rows, spec.keys).write.parquet(path)
+        out.append(spark.read.parquet(path).select(F.lit(spec.table).alias("source_table"), F.hex("row_key").alias("row_key_hex"),
+                                                   "qualifier", F.hex("value").alias("value_hex")))
+    return reduce(DataFrame.unionByName, out)

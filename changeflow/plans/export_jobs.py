@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow import DELETE, UPSERT
+from changeflow.functions import profiles
 from changeflow.functions.json_text import array_literal, delimited, encode_envelopes
 from changeflow.operators import hooks
 from changeflow.plans import feed_jobs
@@ -34,6 +35,17 @@ def shipment_label_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return shipments(spark, data_dir).select("shipment_id", delimited(F.col("labels")).alias("labels_text"))
 
 
+def shipments_for_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipments in the forms that a replicated database, a relational table and a bulk-load file take."""
+    at, weight, labels = F.col("shipped_at"), F.col("weight_kg"), F.col("labels")
+    return shipments(spark, data_dir).select(
+        "shipment_id", profiles.date_for("sync", at).alias("sync_date"), profiles.time_for("sync", at).alias("sync_time"),
+        profiles.date_for("relational", at).alias("rel_date"), profiles.time_for("relational", at).alias("rel_time"),
+        profiles.decimal_for("relational", weight).alias("rel_weight"), profiles.array_for("relational", labels).alias("rel_labels"),
+        profiles.date_for("bulk", at).alias("bulk_date"), profiles.time_for("bulk", at).alias("bulk_time"),
+        profiles.decimal_for("bulk", weight).alias("bulk_weight"), profiles.array_for("bulk", labels).alias("bulk_labels"))
+
+
 def device_change_of(row: dict) -> dict | None:
     """Example user function: a device row as a change, or None for update-before or no metric."""
     if row.get("metric") is None or row.get("op") == "-U":

@@ -67,6 +67,17 @@ def replay_from_timestamp(spark, data_dir, timestamp_ms: int = 1709856000000):
     return replay(spark, data_dir, "timestamp", timestamp_ms=timestamp_ms)
 
 
+def replay_from_gtid_set(
+        spark, data_dir,
+        gtid_set: str = ("5d0c7a12-6f3e-11ee-8c2a-0242ac1f1c84:1-400:500-600:650:2000-4000:20000-50000, "
+                         "5D0C7A12-6F3E-11EE-8C2A-0242AC1F1C85:1-100000, 5d0c7a12-6f3e-11ee-8c2a-0242ac1f1c84:3500-4500"),
+        skip_events: int = 2, skip_rows: int = 1) -> DataFrame:
+    """Replay of every transaction that a failed-over target has not applied, wherever its gaps are."""
+    headers = feeds.change_headers(_feed(spark, data_dir), feeds.RECORD)
+    return startup.read_changes(headers, "gtid-set", gtid_set=gtid_set, skip_events=skip_events, skip_rows=skip_rows).select(
+        "src_db", "src_table", "log_seq", "op", "gtid")
+
+
 def replay_latest_offset(spark, data_dir, job_start: dt.datetime = dt.datetime(2024, 3, 12)) -> DataFrame:
     """Latest-offset replay: the head is fixed at job start, then the landed feed is read as a stream.
 

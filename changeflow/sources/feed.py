@@ -204,23 +204,25 @@ def for_table(feed: DataFrame, db: str | None = None, table: str | None = None,
     return feed.filter(cond)
 
 
-def change_headers(feed: DataFrame) -> DataFrame:
-    """Distinct change records with their header: log_seq, src_db, src_table, op, source ts, landed_at."""
-    return distinct_changes(feed).select(
+def change_headers(feed: DataFrame, by: Sequence[str] = ("log_seq",)) -> DataFrame:
+    """Distinct change records with their header: log_seq, src_db, src_table, op, source ts, gtid, landed_at."""
+    return distinct_changes(feed, by=by).select(
         "log_seq", "src_db", "src_table", "op",
         F.col("_env.source.ts_ms").alias("source_ts_ms"),
         F.col("_env.source.db").alias("source_db"),
         F.col("_env.source.table").alias("source_table"),
+        F.col("_env.source.gtid").alias("gtid"),
         "landed_at",
     )
 
 
-def distinct_changes(feed: DataFrame, payload: T.DataType | None = None, keep_text: bool = False) -> DataFrame:
-    """Change records with copies collapsed: the first-landed valid copy of each position.
+def distinct_changes(feed: DataFrame, payload: T.DataType | None = None, keep_text: bool = False,
+                     by: Sequence[str] = ("log_seq",)) -> DataFrame:
+    """Change records with copies, equal in ``by``, collapsed: the first-landed valid copy counts.
 
     The envelope text is dropped unless ``keep_text``; the parsed ``_env`` carries its content.
     """
-    return distinct_records(change_records(feed, payload), keep_text=keep_text)
+    return distinct_records(change_records(feed, payload), by, keep_text)
 
 
 def schema_event_records(feed: DataFrame) -> DataFrame:

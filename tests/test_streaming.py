@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from changeflow.plans import cell_jobs, shop, sync
 from changeflow.streaming import jobs as streams
-from changeflow.streaming import sync_stream
+from changeflow.streaming import sync_stream, totals
 from tests.helpers import rows_of
 
 
@@ -113,3 +113,36 @@ def test_stream_latest_restart(spark, sf):
     rows = spark.read.parquet(f"{sf}/profile_changes.parquet")
     want = rows.groupBy("rowkey").agg(F.max_by("op", "seq").alias("last_op"), F.max("seq").alias("last_seq"))
     assert rows_of(streams.latest_view(spark, root + "/state")) == rows_of(want)
+
+
+def test_customer_totals_restart_equals_batch(spark, sf, feed_pieces):
+    root = tempfile.mkdtemp(prefix="stream-totals-")
+    want = rows_of(totals.customer_totals(shop.merged_orders(spark, sf)))
+    inbox = os.path.join(root, "inbox")
+    seen = []
+    # The latest records land first, so many later batches bring changes older than those already counted.
+    for pieces in (feed_pieces[4:], feed_pieces[:2], feed_pieces[2:4]):
+        _land(pieces, inbox)
+        totals.stream_customer_totals(spark, inbox, root + "/state", max_files_per_trigger=1)
+        seen.append(rows_of(totals.current_totals(spark, root + "/state")))
+    assert seen[-1] == want and seen[0] != want
+    assert len(os.listdir(root + "/state/totals")) == 6
+
+
+def test_customer_totals_follow_moved_and_deleted_orders(spark):
+    from tests.feedrows import envelope, feed
+    root = tempfile.mkdtemp(prefix="stream-moved-")
+    order = lambda who, amount, at=0: {"order_id": 1, "customer_id": who, "amount": amount, "created_at": at}
+    two = {"order_id": 2, "customer_id": 7, "amount": None, "created_at": None}
+    steps = [
+        ([(5, envelope("u", order(7, 1), order(8, 2.5, 1000))), (6, envelope("c", after=two))], [(7, 1, "0.00"), (8, 1, "2.50")]),
+        ([(1, envelope("c", after=order(7, 1))), (5, envelope("u", order(7, 1), order(8, 2.5, 1000)))], [(7, 1, "0.00"), (8, 1, "2.50")]),
+        ([(9, envelope("d", order(8, 2.5)))], [(7, 1, "0.00")]),
+        ([(11, envelope("u", two, two | {"order_id": 3, "customer_id": 9}))], [(9, 1, "0.00")]),
+    ]
+    for i, (rows, want) in enumerate(steps):
+        part = feed(spark, [(seq, text, seq, "shop_1", "orders_01") for seq, text in rows])
+        part.coalesce(1).write.mode("append").parquet(root + "/inbox")
+        totals.stream_customer_totals(spark, root + "/inbox", root + "/state")
+        got = totals.current_totals(spark, root + "/state").collect()
+        assert sorted((r.customer_id, r.orders, str(r.total_amount)) for r in got) == want, i
