@@ -23,15 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.llm import words
-from changeflow.session import ensure_context_checkpoint, run_folder
+from changeflow.session import ensure_context_checkpoint
 
 UNKNOWN = "und"
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 WORDS = words.byte_table(b"\t " + PIECE_ENDS)
-SHARD_BYTES = 6 << 20
+SHARD_BYTES = 4 << 20
 BITMAP_BITS = 1 << 26
-INDEX = "lang string, names string, before binary, after binary"
-COUNTS = "phrase string, found bigint, slot bigint"
 
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
@@ -62,125 +60,136 @@ class Phrases:
 
 
 class WordIndex:
-    """Word numbers of one shard; 0 stands between pieces, and no phrase spans it.
+    """Index of the word numbers of one shard; 0 stands between pieces, and no phrase spans it.
 
-    ``sides[0]`` holds the word before each row of the text, ``sides[1]`` that after it, which is
-    the word before each row of the text read backwards.
+    Side 0 has the word before each row of the text, side 1 that after it, which is the word before each
+    row of the text read backwards. A side is built when phrases are first extended to it.
     """
 
-    def __init__(self, before: np.ndarray, after: np.ndarray) -> None:
-        self.sides = before, after
-        self.steps = []
-        for side in self.sides:
-            step = np.empty(len(side), np.int64)
-            step[stable_order(side)] = np.arange(len(side))
-            self.steps.append(step)
+    def __init__(self, text: np.ndarray, depth: int) -> None:
+        self.text, self.depth, self.sides = text, depth, {}
 
-    @classmethod
-    def of(cls, text: np.ndarray, depth: int) -> WordIndex:
-        return cls(transform(text, depth), transform(text[::-1], depth))
+    def side(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        """The transform of a side, and the row that each of its rows leads to."""
+        if number not in self.sides:
+            words_before = transform(self.text[::-1] if number else self.text, self.depth)
+            step = np.empty(len(words_before), np.int32)
+            step[stable_order(words_before)] = np.arange(len(words_before), dtype=np.int32)
+            self.sides[number] = words_before, step
+        return self.sides[number]
 
     def single(self) -> Phrases:
         """All words."""
-        size = np.bincount(self.sides[0])
+        size = np.bincount(self.text)
         first = (np.cumsum(size) - size)[1:]
         return Phrases(np.arange(1, len(size))[:, None], (first, first), size[1:])
 
     def extended(self, phrases: Phrases, left: bool) -> Phrases:
         """All phrases with one more word to the left, or to the right."""
         side = 0 if left else 1
+        before, step = self.side(side)
         begins = np.cumsum(phrases.size) - phrases.size
         owner = np.repeat(np.arange(len(begins)), phrases.size)
         rows = np.arange(len(owner)) + (phrases.first[side] - begins)[owner]
-        added = self.sides[side][rows]
+        added = before[rows]
         order = stable_order(added)
         order = order[stable_order(owner[order])]
         rows, added, owner = rows[order], added[order], owner[order]
         new = np.flatnonzero(np.concatenate(([True], (added[1:] != added[:-1]) | (owner[1:] != owner[:-1])))[:len(added)])
         parent, word = owner[new], added[new]
         # In the other direction the rows of a phrase are sorted by the word that is added here.
-        first = self.steps[side][rows[new]], phrases.first[1 - side][parent] + new - begins[parent]
+        first = step[rows[new]], phrases.first[1 - side][parent] + new - begins[parent]
         columns = (word[:, None], phrases.words[parent]) if left else (phrases.words[parent], word[:, None])
         return Phrases(np.hstack(columns), first if left else first[::-1],
                        np.diff(new, append=len(added))).where(word > 0)
 
 
-def numbered_pieces(column: pa.Array) -> tuple[str, np.ndarray]:
-    """The distinct words of the texts, joined by spaces, and the texts as their numbers from 1 with 0 between pieces."""
-    found = words.words_of(column, WORDS)
-    _, first, number = np.unique(found.hashes, return_index=True, return_inverse=True)
+def numbered_pieces(texts: Iterable[pa.Array]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of the texts, their hashes, and the texts as their numbers from 1 with 0 between pieces."""
     ends = np.zeros(256, bool)
     ends[list(PIECE_ENDS)] = True
-    seen = np.concatenate(([0], np.cumsum(ends[found.data])))
-    cut = (seen[found.starts[1:]] > seen[found.ends[:-1]]) | (found.owner[1:] != found.owner[:-1])
-    text = np.zeros(len(number) + cut.sum() + 2, np.uint32)
-    text[np.arange(1, len(number) + 1) + np.concatenate(([0], np.cumsum(cut)))[:len(number)]] = number + 1
-    raw = found.data.tobytes()
-    return b" ".join(raw[a:b] for a, b in zip(found.starts[first], found.ends[first])).lower().decode(), text
-
-
-def indexed(docs: DataFrame, lang: Column, depth: int) -> DataFrame:
-    """One row per shard: its language, its distinct words, and both sides of its index."""
-    def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in words.text_blocks(batches, size=SHARD_BYTES):
-            for name in pc.unique(block.column("lang")):
-                names, text = numbered_pieces(block.filter(pc.equal(block.column("lang"), name)).column("text"))
-                if names:
-                    index = WordIndex.of(text, depth)
-                    yield pa.RecordBatch.from_pydict({"lang": [name.as_py()], "names": [names],
-                                                      "before": [index.sides[0].tobytes()], "after": [index.sides[1].tobytes()]})
-
-    return docs.select(F.col("text").cast("string"), lang.alias("lang")).mapInArrow(build, INDEX)
-
-
-def phrase_slots(phrases: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Places of phrases in the bitmap, from their words' hashes."""
-    out = np.zeros(len(phrases), np.uint64)
-    for column in phrases.T:
-        out = words.mixed(out + hashes[column - 1])
-    return (out % np.uint64(BITMAP_BITS)).astype(np.int64)
-
-
-def shard_counts(index: DataFrame, length: int, frequent: list[np.ndarray]) -> DataFrame:
-    """Counts of the phrases of ``length`` words in each shard; ``frequent`` has a bitmap for each shorter length."""
-    shared = index.sparkSession.sparkContext.broadcast(frequent)
+    names, hashes, parts = [], [np.empty(0, np.uint64)], []
+    for column in texts:
+        found = words.words_of(column, WORDS)
+        distinct, first, number = np.unique(found.hashes, return_index=True, return_inverse=True)
+        seen = np.concatenate(([0], np.cumsum(ends[found.data], dtype=np.int32)))
+        cut = (seen[found.starts[1:]] > seen[found.ends[:-1]]) | (found.owner[1:] != found.owner[:-1])
+        text = np.zeros(len(number) + cut.sum() + 2, np.uint32)
+        text[np.arange(1, len(number) + 1) + np.concatenate(([0], np.cumsum(cut)))[:len(number)]] = number + 1
+        raw = found.data.tobytes()
+        names += [raw[i:j].lower() for i, j in zip(found.starts[first], found.ends[first])]
+        hashes.append(distinct)
+        parts.append(text)
+    distinct, first, number = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+    begins = np.cumsum([len(h) for h in hashes])
+    text = [np.concatenate(([0], number[i:j] + 1)).astype(np.uint32)[part] for i, j, part in zip(begins, begins[1:], parts)]
+    return pa.array([names[i] for i in first], pa.binary()).cast(pa.string()), distinct, np.concatenate(text)
+
+
+def language_hashes(column: pa.Array) -> np.ndarray:
+    """A hash for each language name, which keeps the words of languages apart."""
+    return words.words_of(pc.binary_join_element_wise(column, "", "."), words.byte_table(b"", lower=False)).hashes
+
+
+def phrase_slots(hashes: Iterable[np.ndarray]) -> np.ndarray:
+    """Places of phrases in the bitmap, from the hashes of their first words, their second words, and so on."""
+    return (reduce(lambda out, own: words.mixed(out + own), hashes, np.uint64(0)) % np.uint64(BITMAP_BITS)).astype(np.int64)
+
+
+def shard_counts(docs: DataFrame, length: int, longest: int, frequent: list[np.ndarray]) -> DataFrame:
+    """Counts of the phrases of ``length`` words in each shard of columns ``text`` and ``lang``.
+
+    ``frequent`` has a bitmap for each shorter length.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def known(phrases: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        slots, bitmap = phrase_slots(phrases, hashes), shared.value[phrases.shape[1] - 1]
+        slots, bitmap = phrase_slots(hashes[column - 1] for column in phrases.T), shared.value[phrases.shape[1] - 1]
         return (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
 
+    def phrases_of(text: np.ndarray, hashes: np.ndarray) -> Phrases:
+        index = WordIndex(text, longest)
+        found = index.single()
+        for n in range(2, length + 1):
+            found = index.extended(found.where(known(found.words, hashes)), left=n % 2 == 1)
+            found = found.where(known(found.words[:, 1:], hashes) & known(found.words[:, :-1], hashes))
+        return found
+
+    def shard(blocks: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang in pc.unique(pa.chunked_array([b.column("lang") for b in blocks])):
+            names, hashes, text = numbered_pieces(b.filter(pc.equal(b.column("lang"), lang)).column("text") for b in blocks)
+            found = phrases_of(text, hashes + language_hashes(pa.array([lang.as_py()])))
+            for at in range(0, len(found.size), 50_000):
+                some = found.where(slice(at, at + 50_000))
+                phrase = pc.binary_join_element_wise(*(names.take(pa.array(c - 1)) for c in some.words.T), " ")
+                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(phrase)), phrase, pa.array(some.size)],
+                                                 ["lang", "phrase", "found"])
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for block in words.text_blocks(batches):
+            held.append(block)
+            size += len(words.text_buffers(block.column("text"))[0])
+            if size >= SHARD_BYTES:
+                yield from shard(held)
+                held, size = [], 0
+        if held:
+            yield from shard(held)
+
+    return docs.mapInArrow(count, "lang string, phrase string, found bigint")
+
+
+def bitmap_of(phrases: DataFrame, length: int) -> np.ndarray:
+    """A bitmap of ``BITMAP_BITS`` bits with a bit for each phrase of ``length`` words, built on the executors."""
+    def slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang, names, before, after in zip(*batch.columns):
-                # Words of different languages are told apart by the language's hash.
-                apart = words.words_of(pa.array([lang.as_py()]), words.byte_table(b"", False)).hashes.sum()
-                hashes = words.words_of(pa.array([names.as_py()]), WORDS).hashes + apart
-                found = None
-                for n in range(1, length + 1):
-                    if n == 1:
-                        shard = WordIndex(*(np.frombuffer(x.as_buffer(), np.uint32) for x in (before, after)))
-                        found = shard.single()
-                    else:
-                        found = shard.extended(found, left=n % 2 == 1)
-                        fits = known(found.words[:, 1:], hashes) & known(found.words[:, :-1], hashes)
-                        found = found.where(fits)
-                    if n < length:
-                        found = found.where(known(found.words, hashes))
-                table = pc.split_pattern(pa.array([names.as_py()]), " ").values
-                text = pc.binary_join_element_wise(*(table.take(pa.array(c - 1)) for c in found.words.T), " ")
-                rows = pa.RecordBatch.from_arrays(
-                    [pa.repeat(lang, len(text)), text, pa.array(found.size), pa.array(phrase_slots(found.words, hashes))],
-                    ["lang", "phrase", "found", "slot"])
-                yield from (rows.slice(at, 50_000) for at in range(0, len(text), 50_000))
-
-    return index.mapInArrow(count, f"lang string, {COUNTS}")
-
-
-def bitmap_of(counts: DataFrame) -> np.ndarray:
-    """The slots of ``counts`` as a bitmap of ``BITMAP_BITS`` bits, built on the executors."""
-    place = F.col("slot") + 1  # Spark's bitmaps begin at 1
-    parts = (counts.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+            hashes = words.words_of(batch.column("phrase"), WORDS).hashes.reshape(-1, length)
+            own = phrase_slots((hashes + language_hashes(batch.column("lang"))[:, None]).T)
+            yield pa.RecordBatch.from_arrays([pa.array(own + 1)], ["place"])  # Spark's bitmaps begin at 1
+
+    parts = (phrases.select("lang", "phrase").mapInArrow(slots, "place bigint")
+             .groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect())
     out = np.zeros((BITMAP_BITS >> 15, 4096), np.uint8)
     for part in parts:
         out[part.bucket - 1] = np.frombuffer(part.bits, np.uint8)
@@ -189,13 +198,10 @@ def bitmap_of(counts: DataFrame) -> np.ndarray:
 
 def frequent_phrases(docs: DataFrame, lang: Column, longest: int, least: int) -> tuple[DataFrame, DataFrame]:
     """Phrases of 1 to ``longest`` words found ``least`` times or more in a language, and each language's word count."""
-    folder = run_folder(docs.sparkSession, "phrase_index")
-    indexed(docs, lang, longest).write.parquet(folder)
-    index = docs.sparkSession.read.schema(INDEX).parquet(folder)
+    rows = docs.select(F.col("text").cast("string"), lang.alias("lang"))
     levels, bitmaps, totals = [], [], None
     for length in range(1, longest + 1):
-        counts = (shard_counts(index, length, bitmaps).groupBy("lang", "phrase")
-                  .agg(F.sum("found").alias("found"), F.max("slot").alias("slot")))
+        counts = shard_counts(rows, length, longest, bitmaps).groupBy("lang", "phrase").agg(F.sum("found").alias("found"))
         if length == 1:
             counts = counts.checkpoint()
             totals = counts.groupBy("lang").agg(F.sum("found").alias("n"))
@@ -204,7 +210,7 @@ def frequent_phrases(docs: DataFrame, lang: Column, longest: int, least: int) ->
             counts = counts.where(F.col("found") >= least).checkpoint()
         levels.append(counts.withColumn("length", F.lit(length)))
         if length < longest:
-            bitmaps.append(bitmap_of(counts))
+            bitmaps.append(bitmap_of(counts, length))
     return reduce(DataFrame.unionByName, levels), totals
 
 
@@ -223,7 +229,6 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, top: int =
     ensure_context_checkpoint(docs.sparkSession)
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN))
     counted, totals = frequent_phrases(docs, lang, longest, least)
-    counted = counted.select("lang", "phrase", "found", "length")
     phrases = counted.where("length > 1")
 
     cuts = phrases.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("length") - 1)))

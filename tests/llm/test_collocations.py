@@ -62,7 +62,7 @@ def test_no_rows_and_no_words(spark):
 def test_index_extends_to_both_sides():
     draw = np.random.default_rng(3)
     text = np.concatenate(([0], draw.integers(0, 5, 300), [0])).astype(np.uint32)
-    index = collocations.WordIndex.of(text, 4)
+    index = collocations.WordIndex(text, 4)
     for sides in ((True, True, True), (False, False, False), (False, True, False), (True, False, True)):
         found = index.single()
         for left in sides:
