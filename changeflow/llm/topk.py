@@ -1,8 +1,9 @@
 """Exact top-k inner products, with candidates ruled out by a table of distances to pivots.
 
 For pivots p, |d(q,p) - d(v,p)| never exceeds d(q,v), so the largest of these differences bounds
-the distance from below and the inner product from above. Candidates are evaluated in the order
-of their bounds until the next bound is under the k-th best score.
+the distance from below and the inner product from above. Vectors with the same nearest pivot form
+groups, whose ranges of distances bound all their vectors at once. Each query evaluates groups in the
+order of their bounds until the next bound is under its k-th best score.
 """
 
 from __future__ import annotations
@@ -20,22 +21,22 @@ from changeflow.session import ensure_context_checkpoint
 RESULT = "query_id bigint, vec_id bigint, score bigint"
 #: Queries that one pass over the vectors answers; only their vectors are broadcast.
 QUERY_BLOCK = 16_384
-#: Candidates of a query that are evaluated between two looks at the bounds.
-STEP = 1024
+#: Vectors that share a bound.
+GROUP = 256
 
 
 def integer_vectors(table: DataFrame, scale: int = 64) -> DataFrame:
     """``vec_id`` and ``vector``: floor(scale * x) of each component, for vectors that take part.
 
-    Vectors that are null, empty or hold null or non-finite components take no part, nor do
-    those of another length than most (the longest of equally common lengths).
+    Vectors that are null, empty or hold null or non-finite components take no part. Shorter vectors
+    are filled up with zeros, so that products cover the components that both have.
     """
     whole = (table.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("x"))
              .where(F.size("x") > 0)
              .where(F.forall("x", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))))
-    usual = whole.groupBy(F.size("x").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    return (whole.where(F.size("x") == (usual.n if usual else 0))
-            .select("vec_id", F.transform("x", lambda v: F.floor(v * scale).cast("double")).alias("vector")))
+    longest = whole.agg(F.max(F.size("x"))).first()[0] or 0
+    filled = F.concat("x", F.array_repeat(F.lit(0.0), F.lit(longest) - F.size("x")))
+    return whole.select("vec_id", F.transform(filled, lambda v: F.floor(v * scale).cast("double")).alias("vector"))
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -79,40 +80,50 @@ class Best:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, k: int) -> None:
         self.ids, self.vectors, self.k = ids, vectors, k
         self.distances, self.squares = _distances(vectors, pivots), (vectors**2).sum(axis=1)
-        self.found = [(np.empty(0), np.empty(0, np.int64)) for _ in ids]
+        self.least = np.full(len(ids), -np.inf)
+        self.query, self.found, self.scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
 
     def see(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray) -> None:
-        """Take in more candidates: for each query, in bound order until no bound reaches its k-th score."""
-        squares = (vectors**2).sum(axis=1)
-        columns = np.ascontiguousarray(distances.T)
-        for q in range(len(self.ids)):
-            apart = np.zeros(len(ids))
-            for pivot, own in zip(columns, self.distances[q]):
-                np.maximum(apart, np.abs(pivot - own), out=apart)
-            # The small slack covers rounding in the distances; scores themselves are exact.
-            bounds = (self.squares[q] + squares - np.maximum(apart - 1e-6 * (1 + apart), 0)**2) / 2 + 1e-3
-            scores, best = self.found[q]
-            least = scores[-1] if len(scores) == self.k else -np.inf
-            left = np.flatnonzero((bounds >= least) & (ids != self.ids[q]))
-            while len(left):
-                if len(left) > STEP:
-                    split = np.argpartition(-bounds[left], STEP)
-                    now, left = left[split[:STEP]], left[split[STEP:]]
-                else:
-                    now, left = left, left[:0]
-                scores = np.concatenate((scores, vectors[now] @ self.vectors[q]))
-                best = np.concatenate((best, ids[now]))
-                order = np.lexsort((best, -scores))[:self.k]
-                scores, best = scores[order], best[order]
-                if len(scores) == self.k:
-                    left = left[bounds[left] >= scores[-1]]
-            self.found[q] = scores, best
+        """Take in more candidates, for each query in bound order until no group's bound reaches its k-th score."""
+        if not len(ids):
+            return
+        order = np.argsort(distances.argmin(axis=1), kind="stable")
+        ids, vectors, distances = ids[order], vectors[order], distances[order]
+        starts = np.arange(0, len(ids), GROUP)
+        low, high = np.minimum.reduceat(distances, starts), np.maximum.reduceat(distances, starts)
+        apart = np.zeros((len(self.ids), len(starts)))
+        for p, own in enumerate(self.distances.T):
+            np.maximum(apart, np.maximum(low[:, p] - own[:, None], own[:, None] - high[:, p]), out=apart)
+        # The small slack covers rounding in the distances; scores themselves are exact.
+        largest = np.maximum.reduceat((vectors**2).sum(axis=1), starts)
+        bounds = (self.squares[:, None] + largest - np.maximum(apart - 1e-6 * (1 + apart), 0)**2) / 2 + 1e-3
+        ranked = np.argsort(-bounds, axis=1)
+        everyone = np.arange(len(self.ids))
+        for group in ranked.T:
+            asking = np.flatnonzero(bounds[everyone, group] >= self.least)
+            if not len(asking):
+                break
+            asking = asking[np.argsort(group[asking], kind="stable")]
+            for some in np.split(asking, np.flatnonzero(np.diff(group[asking])) + 1):
+                rows = slice(starts[group[some[0]]], starts[group[some[0]]] + GROUP)
+                scores = self.vectors[some] @ vectors[rows].T
+                q, v = np.nonzero((scores >= self.least[some, None]) & (ids[rows] != self.ids[some, None]))
+                self.query = np.concatenate((self.query, some[q]))
+                self.found = np.concatenate((self.found, ids[rows][v]))
+                self.scores = np.concatenate((self.scores, scores[q, v]))
+            self._keep_best()
+
+    def _keep_best(self) -> None:
+        order = np.lexsort((self.found, -self.scores, self.query))
+        query = self.query[order]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        order, last = order[rank < self.k], order[rank == self.k - 1]
+        self.least[self.query[last]] = self.scores[last]
+        self.query, self.found, self.scores = self.query[order], self.found[order], self.scores[order]
 
     def rows(self) -> pa.RecordBatch:
-        sizes = [len(s) for s, _ in self.found]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(self.ids, sizes)), pa.array(np.concatenate([b for _, b in self.found])),
-             pa.array(np.concatenate([s for s, _ in self.found]).astype(np.int64))], ["query_id", "vec_id", "score"])
+        return pa.RecordBatch.from_arrays([pa.array(self.ids[self.query]), pa.array(self.found), pa.array(self.scores.astype(np.int64))],
+                                          ["query_id", "vec_id", "score"])
 
 
 def _search(table: DataFrame, queries: pa.Table, pivots: np.ndarray, k: int) -> DataFrame:
@@ -145,9 +156,10 @@ def top_products(embeddings: DataFrame, is_query: Column, k: int = 20, pivots: i
     table = pivot_table(vectors, chosen).checkpoint()
     queries = table.where(is_query).dropDuplicates(["vec_id"]).select("vec_id", "vector")
     blocks = queries.count() // QUERY_BLOCK + 1
-    found = reduce(DataFrame.unionByName, (
-        _search(table, queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == b).toArrow(), chosen, k)
-        for b in range(blocks)))
+    # Each block is answered before the next one's vectors are fetched, so the driver holds one block.
+    found = reduce(DataFrame.unionByName, [
+        _search(table, queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == b).toArrow(), chosen, k).checkpoint()
+        for b in range(blocks)])
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
