@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
@@ -102,15 +103,24 @@ def fit(labelled: DataFrame, clusters: int = 6, sample: int = 2000) -> Centroids
                 ["lang", "places", "counts"])
 
     table = drawn.mapInArrow(count, "lang string, places array<int>, counts array<int>").toArrow().sort_by("lang")
-    vectors = np.zeros((table.num_rows, BUCKETS), np.float32)
-    for vector, places, counts in zip(vectors, table.column("places"), table.column("counts")):
-        vector[places.values.to_numpy()] = np.log1p(counts.values.to_numpy())
-    taught = vectors.any(axis=1)
-    vectors, spoken = vectors[taught], np.array(table.column("lang").to_pylist(), object)[taught]
-    weights = np.log((1 + len(vectors)) / (1 + (vectors > 0).sum(axis=0))) + 1
-    vectors = _unit(vectors * weights)
-    found = [(lang, centre) for lang in sorted(set(spoken)) for centre in _clustered(vectors[spoken == lang], clusters)]
-    return Centroids(weights, np.array([c for _, c in found]).reshape(len(found), BUCKETS), [lang for lang, _ in found])
+    places, counts = (np.split(table.column(c).combine_chunks().flatten().to_numpy(),
+                               np.cumsum(pc.list_value_length(table.column(c)).to_numpy())[:-1]) if len(table) else []
+                      for c in ("places", "counts"))
+    taught = sum(len(p) > 0 for p in places)
+    held = np.bincount(np.concatenate([np.empty(0, np.int32), *places]), minlength=BUCKETS)
+    weights = (np.log((1 + taught) / (1 + held)) + 1).astype(np.float32)
+    spoken, langs, centres = table.column("lang").to_pylist(), [], []
+    for lang in sorted(set(spoken)):  # one language's texts at a time, so the driver holds few full vectors
+        own = [i for i, name in enumerate(spoken) if name == lang and len(places[i])]
+        vectors = np.zeros((len(own), BUCKETS), np.float32)
+        for vector, i in zip(vectors, own):
+            vector[places[i]] = np.log1p(counts[i])
+        vectors *= weights
+        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+        found = _clustered(vectors, clusters) if own else []
+        langs += [lang] * len(found)
+        centres += list(found)
+    return Centroids(weights, np.array(centres, np.float32).reshape(len(centres), BUCKETS), langs)
 
 
 def identify(docs: DataFrame, model: Centroids, farthest: float = 0.85) -> DataFrame:
