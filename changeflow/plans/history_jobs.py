@@ -36,8 +36,9 @@ def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes of all keyed tables that contradict the rows before them."""
     feed = shop.change_log(spark, data_dir)
     resets = parse_ddl(feeds.schema_events(feed)).filter(F.col("kind").isin("truncate", "drop_table"))
-    return history.contradictions(feed_keys.key_changes(feed, FEED_KEYS, feeds.RECORD),
-                                  resets.select("src_db", "src_table", "log_seq"), history.log_ranges(feed))
+    found = history.contradictions(feed_keys.key_changes(feed, FEED_KEYS, feeds.RECORD),
+                                   resets.select("src_db", "src_table", "log_seq"), history.log_ranges(feed))
+    return found.select("src_db", "src_table", "log_seq", "pk", "op", "problem")
 
 
 def column_versions(spark: SparkSession, data_dir: str) -> DataFrame:
