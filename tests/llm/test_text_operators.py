@@ -118,7 +118,7 @@ def test_top_products_equal_brute_force(spark):
         scores = whole @ whole[q]
         best = [i for i in np.lexsort((np.arange(300), -scores)) if i != q][:5]
         assert [got[q, n] for n in range(1, 6)] == [(i, int(scores[i])) for i in best]
-    assert topk.top_products(table.where("vec_id > 900"), F.lit(True)).count() in (0, 1)
+    assert topk.top_products(table.where("vec_id > 900"), F.lit(True)).count() == 0
 
 
 def test_text_scores(docs, empty):
