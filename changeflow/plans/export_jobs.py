@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
-
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +11,7 @@ from changeflow.functions.json_text import array_literal, delimited, encode_enve
 from changeflow.operators import hooks
 from changeflow.plans import feed_jobs
 from changeflow.session import run_folder
+from changeflow.sinks.batches import ChangeBatches, committed_batches
 
 
 def shipments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,24 +60,17 @@ def device_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_written(spark: SparkSession, data_dir: str, batch_size: int = 1000) -> DataFrame:
-    """Compacted feed changes handed to a writer in per-table batches; one row per written batch.
+    """Compacted feed changes written in per-table batches; one row per batch.
 
-    The example writer stores each batch as one JSON-lines file in a shared folder, named by its
-    content: a batch that is written again replaces its own file.
+    The batches go through a data source whose files count only once the whole job has committed,
+    so a failed job shows nothing and a task that runs again writes nothing twice.
     """
     folder = run_folder(spark, "write_custom")
-    compacted = feed_jobs.compacted_feed(spark, data_dir).withColumn(
-        "table", F.concat_ws(".", "src_db", "src_table"))
-
-    def writer(table: str, batch: list[dict]) -> None:
-        rows = [{"table": table, "pk": r["pk"], "last_op": r["last_op"], "log_seq": r["log_seq"]} for r in batch]
-        name = f"batch-{hashlib.sha256(json.dumps(rows).encode()).hexdigest()}.json"
-        store, root = fs.FileSystem.from_uri(folder)
-        store.create_dir(root, recursive=True)
-        with store.open_output_stream(f"{root}/{name}") as out:
-            out.write("".join(json.dumps(r | {"batch": name}) + "\n" for r in rows).encode())
-
-    hooks.write_custom(compacted, "table", writer, keys=["pk"], batch_size=batch_size)
-    written = spark.read.schema("table STRING, pk STRING, last_op STRING, log_seq BIGINT, batch STRING").json(folder)
+    spark.dataSource.register(ChangeBatches)
+    changes = feed_jobs.compacted_feed(spark, data_dir).select(
+        F.concat_ws(".", "src_db", "src_table").alias("table"), "pk", "last_op", "log_seq")
+    (changes.repartition("table", F.xxhash64("pk", "log_seq")).sortWithinPartitions("table", "log_seq")
+     .write.format("change_batches").mode("append").options(path=folder, table="table", batch_size=str(batch_size)).save())
+    written = committed_batches(spark, folder, "table STRING, pk STRING, last_op STRING, log_seq BIGINT")
     return written.groupBy("table", "batch").agg(F.count(F.lit(1)).alias("changes"),
                                                  F.countDistinct("log_seq").alias("positions"))
