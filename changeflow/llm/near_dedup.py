@@ -3,6 +3,10 @@
 A sketch keeps, for one hash function, the few k-mers of a text with the smallest hashes in
 the order in which the text has them. Two texts share a sketch only if they share those k-mers
 and their order, so sketches follow edit similarity where plain MinHash follows set overlap.
+
+Texts that share a sketch are in one bucket. Each is first aligned with the least text of its
+buckets, which joins most groups with few alignments. All other pairs of a bucket whose texts are
+still apart follow; a bound on their edits, from bit sets of their word pairs, rules most of them out.
 """
 
 from __future__ import annotations
@@ -20,8 +24,8 @@ from changeflow.llm.components import connected_components
 from changeflow.session import ensure_context_checkpoint
 
 LAST = np.uint64(2**64 - 1)
-#: Hash functions that pick partners for texts whose links failed.
-CHANCES = 4
+#: Texts of a bucket that are compared with each other at once: those outside its largest component, and all.
+CELL = 1024, 4096
 
 
 def _numbered(kmers: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -35,9 +39,8 @@ def _numbered(kmers: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return words.mixed(kmers ^ (occurrence * np.uint64(0x9E3779B97F4A7C15)))
 
 
-def text_kmers(column: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
+def text_kmers(found: words.Words, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Numbered k-mers of all texts in order, and the text of each. A text of fewer than k words is one k-mer."""
-    found = words.words_of(column)
     sizes, hashes, owner = found.counts(), found.hashes, found.owner
     if len(hashes) == 0:
         return hashes, owner
@@ -73,6 +76,34 @@ def order_sketches(kmers: np.ndarray, owner: np.ndarray, texts: int, kept: int,
     return out.view(np.int64)
 
 
+def pair_bits(found: words.Words) -> pa.Array:
+    """Each text's pairs of neighbouring words as a hashed bit set, of 4 to 8 bits a word."""
+    width = 64 << np.ceil(np.log2(np.maximum(found.counts(), 16) / 16)).astype(np.int64)
+    ends = np.cumsum(width)
+    inside = found.owner[1:] == found.owner[:-1]
+    pairs, owner = words.shingles(found.hashes, 2)[inside], found.owner[1:][inside]
+    bits = np.zeros(ends[-1] if len(ends) else 0, bool)
+    bits[(ends - width)[owner] + (pairs & (width[owner] - 1).astype(np.uint64)).astype(np.int64)] = True
+    offsets = np.concatenate(([0], ends // 8)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(width), [None, pa.py_buffer(offsets), pa.py_buffer(np.packbits(bits, bitorder="little"))])
+
+
+def _halved(bits: np.ndarray) -> np.ndarray:
+    """The same sets with half as many bits."""
+    half = bits.shape[-1] // 2
+    return bits[..., :half] | bits[..., half:]
+
+
+def least_edits(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """A lower bound on the word edits between texts, as an edit changes at most two pairs of neighbouring words."""
+    if one.shape[-1] > others.shape[-1]:
+        one = _halved(one)
+    elif one.shape[-1] < others.shape[-1]:
+        others = _halved(others)
+    missing = [np.bitwise_count(x).sum(-1, dtype=np.int64) for x in (one & ~others, others & ~one)]
+    return (np.maximum(*missing) + 1) // 2
+
+
 def edit_distance(a: np.ndarray, b: np.ndarray, limit: int) -> int:
     """Word edits between two texts, or ``limit`` + 1 if there are more; only a band of ``limit`` diagonals is seen.
 
@@ -174,15 +205,17 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
 
 
 def sketched(docs: DataFrame, k: int, kept: int, tables: int) -> DataFrame:
-    """Document id, a 128-bit key of its text (equal texts have equal keys), and its sketches."""
+    """Document id, a 128-bit key of its text (equal texts have equal keys), its sketches, words and ``pair_bits``."""
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in words.text_blocks(batches):
-            made = order_sketches(*text_kmers(block.column("text"), k), block.num_rows, kept, tables)
+            found = words.words_of(block.column("text"))
+            made = order_sketches(*text_kmers(found, k), block.num_rows, kept, tables)
             lists = pa.ListArray.from_arrays(np.arange(0, made.size + 1, tables, dtype=np.int32), made.reshape(-1))
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), block.column("key"), lists],
-                                             ["doc_id", "key", "sketches"])
+            yield pa.RecordBatch.from_arrays(
+                [block.column("doc_id"), block.column("key"), lists, pa.array(found.counts()), pair_bits(found)],
+                ["doc_id", "key", "sketches", "words", "bits"])
 
-    return texts_by_key(docs).mapInArrow(sketch, "doc_id bigint, key binary, sketches array<bigint>")
+    return texts_by_key(docs).mapInArrow(sketch, "doc_id bigint, key binary, sketches array<bigint>, words bigint, bits binary")
 
 
 def texts_by_key(docs: DataFrame) -> DataFrame:
@@ -200,63 +233,81 @@ def candidate_links(texts: DataFrame) -> DataFrame:
             .select(F.col("key").alias("a"), F.col("least").alias("b")).distinct())
 
 
-def failed_links(links: DataFrame, components: DataFrame) -> DataFrame:
-    """Links between texts that are in different components, with both components."""
-    named = components.withColumnRenamed("node", "key")
-    for end in "ab":
-        own = named.select(F.col("key").alias(end), F.col("component").alias(f"of_{end}"))
-        links = links.join(own, end, "left").withColumn(f"of_{end}", F.coalesce(f"of_{end}", end))
-    return links.where("of_a != of_b")
+def _limit(longest: np.ndarray, least: float) -> np.ndarray:
+    return ((1 - least) * longest + 1e-9).astype(np.int64)
 
 
-def links_to_groups(texts: DataFrame, failed: DataFrame, components: DataFrame) -> DataFrame:
-    """In buckets with a failed link, each text outside the largest component there with one text of it.
+def plausible(links: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The links whose texts may be near copies by ``least_edits``."""
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [batch.column(f"words_{x}").to_numpy() for x in "ab"]
+            limit = _limit(np.maximum(*sizes), least)
+            good = np.abs(sizes[0] - sizes[1]) <= limit
+            for row in np.flatnonzero(good):
+                one, other = (np.frombuffer(batch.column(f"bits_{x}")[row].as_buffer(), np.uint64) for x in "ab")
+                good[row] = least_edits(one, other) <= limit[row]
+            yield batch.select(["a", "b"]).filter(pa.array(good))
 
-    A near copy may be too far from the least text of its group but close to others, so buckets
-    name other texts, by one of ``CHANCES`` hash functions.
-    """
-    a, b = (texts.select(F.col("key").alias(x), F.col("sketches").alias(f"in_{x}")) for x in "ab")
-    mixed = (failed.join(a, "a").join(b, "b").select(F.explode(F.array_intersect("in_a", "in_b")).alias("sketch"))
-             .where("sketch != 0").distinct())
-    entries = (texts.select("key", F.explode("sketches").alias("sketch")).join(mixed, "sketch")
-               .join(components.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key")))
-    groups = entries.groupBy("sketch", "component").agg(F.count("*").alias("size"), F.min_by("key", F.xxhash64("key", F.pmod("sketch", F.lit(CHANCES)))).alias("one"))
-    main = (groups.where("size > 1").groupBy("sketch")
-            .agg(F.max_by(F.struct("component", "one"), F.struct("size", "component")).alias("main")))
-    return (entries.join(main, "sketch").where("component != main.component")
-            .select(F.greatest("key", "main.one").alias("a"), F.least("key", "main.one").alias("b")).distinct())
+    for x in "ab":
+        links = links.join(texts.select(F.col("key").alias(x), F.col("words").alias(f"words_{x}"), F.col("bits").alias(f"bits_{x}")), x)
+    return links.mapInArrow(keep, "a binary, b binary")
 
 
-def chosen_partners(failed: DataFrame) -> DataFrame:
-    """For each text, the partners of failed links that ``CHANCES`` hash functions pick.
+def links_between_components(texts: DataFrame, components: DataFrame, least: float, nearest: bool) -> DataFrame:
+    """All pairs that share a bucket, are in different components and may be near copies by ``least_edits``.
 
-    A text may have failed against many. Texts with nearly the same partners pick the same ones, as
-    each function takes its least value.
+    With ``nearest``, each text has only its most alike text of each other component. Texts outside
+    the largest component of a bucket meet all texts there. Large buckets are divided into cells.
     """
-    picked = [F.min_by("b", F.xxhash64("b", F.lit(i))).alias(f"b{i}") for i in range(CHANCES)]
-    return failed.groupBy("a").agg(*picked).select("a", F.explode(F.array_distinct(F.array(*(f"b{i}" for i in range(CHANCES))))).alias("b"))
-
-
-def remainder_sketches(failed: DataFrame, docs: DataFrame, k: int, tables: int) -> DataFrame:
-    """Sketches of what each text of a failed link has apart from the other text; columns ``key`` and ``sketches``.
-
-    Texts that hold the same licence or template meet in its buckets though they are unlike, and
-    hide the near copies among them. All of them failed against the same text, so without the k-mers
-    that they share with it, only the near copies still meet.
-    """
-    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _pair_blocks(batches):
-            (own, owner), (other, of) = (text_kmers(block.column(c), k) for c in ("text_a", "text_b"))
-            # A k-mer counts as shared only with the text of its own pair.
-            pair = lambda kmers, row: words.mixed(kmers + row.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-            left = ~np.isin(pair(own, owner), pair(other, of))
-            made = order_sketches(own[left], owner[left], block.num_rows, 1, tables).view(np.uint64)
-            scope = np.frombuffer(b"".join(block.column("b").to_pylist()), np.uint64)[::2]
-            made = np.where(made == 0, made, words.mixed(made ^ scope[:, None])).view(np.int64)
-            lists = pa.ListArray.from_arrays(np.arange(0, made.size + 1, tables, dtype=np.int32), made.reshape(-1))
-            yield pa.RecordBatch.from_arrays([block.column("a"), lists], ["key", "sketches"])
-
-    return with_texts(failed, docs).mapInArrow(sketch, "key binary, sketches array<bigint>")
+    entries = (texts.select("key", F.explode("sketches").alias("sketch")).where("sketch != 0")
+               .join(components.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key")))
+    sizes = entries.groupBy("sketch", "component").agg(F.count("*").alias("size"))
+    buckets = (sizes.groupBy("sketch").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("n"))
+               .where("n > main.size")
+               .select("sketch", F.col("main.component").alias("main"), F.ceil((F.col("n") - F.col("main.size")) / CELL[0]).alias("high"),
+                       F.ceil(F.col("n") / CELL[1]).alias("wide"), "n").checkpoint())
+    total = buckets.agg(F.sum(F.col("n") * (F.col("high") + F.col("wide")))).first()[0] or 0
+    met = entries.join(buckets, "sketch").join(texts.select("key", "words", "bits"), "key")
+    spot = F.xxhash64("key")
+    row = F.transform(F.sequence(F.lit(0), F.col("wide") - 1), lambda j: F.struct(
+        F.lit(True).alias("asks"), F.xxhash64("sketch", F.pmod(spot, "high"), j).alias("cell")))
+    column = F.transform(F.sequence(F.lit(0), F.col("high") - 1), lambda i: F.struct(
+        F.lit(False).alias("asks"), F.xxhash64("sketch", i, F.pmod(spot, "wide")).alias("cell")))
+    dealt = met.select("key", F.xxhash64("component").alias("component"), "words", "bits",
+                       F.inline(F.when(F.col("component") != F.col("main"), F.concat(row, column)).otherwise(column)))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks().sort_by("cell")
+        cell, asks, component, size = (table.column(c).to_numpy() for c in ("cell", "asks", "component", "words"))
+        keys, bits = table.column("key").to_pylist(), table.column("bits").to_pylist()
+        found: set[tuple[bytes, bytes]] = set()
+        cuts = np.flatnonzero(np.diff(cell)) + 1
+        for begin, end in zip([0, *cuts], [*cuts, len(cell)]):
+            rows = np.arange(begin, end)
+            there = rows[~asks[begin:end]]
+            widths = np.array([len(bits[i]) for i in there])
+            blocks = [(there[widths == w], np.frombuffer(b"".join(bits[i] for i in there[widths == w]), np.uint64).reshape(-1, w // 8))
+                      for w in np.unique(widths)]
+            for i in rows[asks[begin:end]]:
+                one = np.frombuffer(bits[i], np.uint64)
+                for at, others in blocks:
+                    # Texts of lengths that allow near copies have at most twice the bits.
+                    limit = _limit(np.maximum(size[at], size[i]), least)
+                    some = np.flatnonzero((component[at] != component[i]) & (np.abs(size[at] - size[i]) <= limit))
+                    if len(some) == 0:
+                        continue
+                    edits = least_edits(one, others[some])
+                    good = edits <= limit[some]
+                    some, edits = some[good], edits[good]
+                    if nearest:
+                        some = some[np.argsort(edits, kind="stable")]
+                        some = some[np.unique(component[at[some]], return_index=True)[1]]
+                    found.update((max(keys[i], keys[j]), min(keys[i], keys[j])) for j in at[some])
+        return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
+
+    groups = int(total) // 20_000 + 1
+    return dealt.groupBy(F.pmod("cell", F.lit(groups)).alias("group")).applyInArrow(compare, "a binary, b binary").distinct()
 
 
 def _pair_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -298,16 +349,18 @@ def _classes(docs: DataFrame, least: float, k: int, kept: int, tables: int) -> t
     """Rows by text key, and each text's component with its first ``doc_id`` and number of copies."""
     ensure_context_checkpoint(docs.sparkSession)
     rows = sketched(docs, k, kept, tables).checkpoint()
-    texts = rows.groupBy("key").agg(F.first("sketches").alias("sketches"))
-    links = candidate_links(texts).checkpoint()
-    components = connected_components(verified(links, docs, least).select("a", "b").checkpoint())
-    failed = failed_links(links, components).checkpoint()
-    if not failed.isEmpty():
-        rest = remainder_sketches(chosen_partners(failed), docs, k, tables).checkpoint()
-        more = links_to_groups(texts, failed, components).unionByName(candidate_links(rest))
-        found = verified(more.distinct().checkpoint(), docs, least).select("a", "b").checkpoint()
+    texts = rows.groupBy("key").agg(*(F.first(c).alias(c) for c in ("sketches", "words", "bits")))
+    tried = plausible(candidate_links(texts), texts, least).checkpoint()
+    components = connected_components(verified(tried, docs, least).select("a", "b").checkpoint())
+    # The most alike texts first: what they join needs no further alignment.
+    for nearest in (True, False):
+        more = links_between_components(texts, components, least, nearest).join(tried, ["a", "b"], "left_anti").checkpoint()
+        if more.isEmpty():
+            continue
+        found = verified(more, docs, least).select("a", "b").checkpoint()
+        tried = tried.unionByName(more)
         if not found.isEmpty():
-            components = connected_components(components.toDF("a", "b").where("a > b").unionByName(found))
+            components = connected_components(components.toDF("a", "b").unionByName(found))
     member = (rows.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
               .join(components.withColumnRenamed("node", "key"), "key", "left")
               .withColumn("component", F.coalesce("component", "key")))

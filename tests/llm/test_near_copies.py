@@ -74,3 +74,20 @@ def test_most_pairs_with_many_edits_are_found(spark):
         rows += [(2 * n, " ".join(text)), (2 * n + 1, " ".join(edited(draw, text, 0.15)))]
     got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
     assert sum(got[2 * n + 1] == 2 * n for n in range(200)) >= 180
+
+
+def test_all_near_copies_of_a_bucket_meet(spark):
+    """Made-up texts: pairs of near copies that all hold one template, with a single sketch each."""
+    draw = random.Random(9)
+    template = [f"form{i}" for i in range(120)]
+    rows = []
+    for n in range(150):
+        own = [f"p{n}w{i}" for i in range(60)]
+        rows += [(2 * n, " ".join(template + own)), (2 * n + 1, " ".join(template + edited(draw, own, 0.3)))]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    bucket = {r.doc_id: r.sketches[0] for r in near_dedup.sketched(docs, 5, 1, 1).select("doc_id", "sketches").collect()}
+    together = [n for n in range(150) if bucket[2 * n] == bucket[2 * n + 1]]
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs, kept=1, tables=1).collect()}
+    assert len(together) > 50
+    assert [n for n in together if got[2 * n + 1] != 2 * n] == []
+    assert len({got[2 * n] for n in range(150)}) == 150
