@@ -6,7 +6,7 @@ and their order, so sketches follow edit similarity where plain MinHash follows
 
 Texts that share a sketch are in one bucket. Each is first aligned with the least text of its
 buckets, which joins most groups with few alignments. All other pairs of a bucket whose texts are
-still apart follow; a bound on their edits, from bit sets of their word pairs, rules most of them out.
+still apart follow; a bound on their edits, from bit sets of their words and word pairs, rules most of them out.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from changeflow.llm import words
 from changeflow.llm.components import connected_components
-from changeflow.session import ensure_context_checkpoint
+from changeflow.session import ensure_context_checkpoint, shuffles_released
 
 LAST = np.uint64(2**64 - 1)
 #: Texts of a bucket that are compared with each other at once: those outside its largest component, and all.
@@ -76,14 +76,14 @@ def order_sketches(kmers: np.ndarray, owner: np.ndarray, texts: int, kept: int,
     return out.view(np.int64)
 
 
-def pair_bits(found: words.Words) -> pa.Array:
-    """Each text's pairs of neighbouring words as a hashed bit set, of 4 to 8 bits a word."""
+def word_bits(found: words.Words) -> pa.Array:
+    """Each text's words, then its pairs of neighbouring words, as two hashed bit sets of 4 to 8 bits a word each."""
     width = 64 << np.ceil(np.log2(np.maximum(found.counts(), 16) / 16)).astype(np.int64)
-    ends = np.cumsum(width)
+    ends = 2 * np.cumsum(width)
     inside = found.owner[1:] == found.owner[:-1]
-    pairs, owner = words.shingles(found.hashes, 2)[inside], found.owner[1:][inside]
     bits = np.zeros(ends[-1] if len(ends) else 0, bool)
-    bits[(ends - width)[owner] + (pairs & (width[owner] - 1).astype(np.uint64)).astype(np.int64)] = True
+    for half, hashes, owner in ((2, found.hashes, found.owner), (1, words.shingles(found.hashes, 2)[inside], found.owner[1:][inside])):
+        bits[(ends - half * width)[owner] + (hashes & (width[owner] - 1).astype(np.uint64)).astype(np.int64)] = True
     offsets = np.concatenate(([0], ends // 8)).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(width), [None, pa.py_buffer(offsets), pa.py_buffer(np.packbits(bits, bitorder="little"))])
 
@@ -95,55 +95,40 @@ def _halved(bits: np.ndarray) -> np.ndarray:
 
 
 def least_edits(one: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """A lower bound on the word edits between texts, as an edit changes at most two pairs of neighbouring words."""
+    """A lower bound on the word edits between texts, as an edit changes at most one word and two pairs of neighbours."""
+    one, others = (x.reshape(*x.shape[:-1], 2, -1) for x in (one, others))
     if one.shape[-1] > others.shape[-1]:
         one = _halved(one)
     elif one.shape[-1] < others.shape[-1]:
         others = _halved(others)
-    missing = [np.bitwise_count(x).sum(-1, dtype=np.int64) for x in (one & ~others, others & ~one)]
-    return (np.maximum(*missing) + 1) // 2
+    missing = np.maximum(*(np.bitwise_count(x).sum(-1, dtype=np.int64) for x in (one & ~others, others & ~one)))
+    return np.maximum(missing[..., 0], (missing[..., 1] + 1) // 2)
 
 
 def edit_distance(a: np.ndarray, b: np.ndarray, limit: int) -> int:
-    """Word edits between two texts, or ``limit`` + 1 if there are more; only a band of ``limit`` diagonals is seen.
+    """Word edits between two texts, or ``limit`` + 1 if there are more.
 
-    For each number of edits it keeps how far every diagonal gets; equal runs are crossed at
-    once by binary search over prefix hashes.
+    A column of the usual table of edits is kept as two bit sets: the words of ``a`` at which it
+    rises, and those at which it falls. Each word of ``b`` turns it into the next column at once.
     """
     n, m = len(a), len(b)
-    if abs(n - m) > limit:
-        return limit + 1
-    powers, _ = words._power_tables(max(n, m) + 1)
-    left, right = (np.concatenate((np.zeros(1, np.uint64), np.cumsum(x * powers[:len(x)]))) for x in (a, b))
-    steps = [1 << i for i in range(min(n, m).bit_length(), -1, -1)]
-
-    def slide(i: np.ndarray, k: np.ndarray) -> np.ndarray:
-        """The furthest row after equal words from row i on diagonals k."""
-        j = i + k
-        room = np.minimum(n - i, m - j)
-        run = np.zeros(len(i), np.int64)
-        for step in steps:
-            to = np.where(run + step <= room, run + step, 0)
-            same = (left[i + to] - left[i]) * powers[j] == (right[j + to] - right[j]) * powers[i]
-            run = np.where(same & (to > 0), to, run)
-        return i + run
-
-    diagonals = np.zeros(1, np.int64)
-    reach = slide(np.zeros(1, np.int64), diagonals)
-    for edits in range(limit + 1):
-        at = m - n - diagonals[0]
-        if 0 <= at < len(diagonals) and reach[at] >= n:
-            return edits
-        low, high = max(-n, -edits - 1), min(m, edits + 1)
-        diagonals = np.arange(low, high + 1)
-        wide = np.full(2 * edits + 5, -2, np.int64)  # diagonals -edits - 2 to edits + 2
-        begin = max(-n, -edits) + edits + 2
-        wide[begin:begin + len(reach)] = reach
-        at = diagonals + edits + 2
-        reach = np.maximum(np.maximum(wide[at] + 1, wide[at - 1]), wide[at + 1] + 1)
-        reach = np.maximum(np.minimum(reach, np.minimum(n, m - diagonals)), np.maximum(0, -diagonals))
-        reach = slide(reach, diagonals)
-    return limit + 1
+    if abs(n - m) > limit or n == 0:
+        return min(max(n, m), limit + 1)
+    spots: dict[int, int] = {}
+    for i, word in enumerate(a.tolist()):
+        spots[word] = spots.get(word, 0) | 1 << i
+    full, last = (1 << n) - 1, 1 << n - 1
+    rises, falls, edits = full, 0, n
+    for left, word in zip(range(m - 1, -1, -1), b.tolist()):
+        same = spots.get(word, 0)
+        level = ((same & rises) + rises ^ rises) | same | falls
+        more, less = falls | ~(level | rises) & full, rises & level
+        edits += bool(more & last) - bool(less & last)
+        if edits - left > limit:  # each word left saves one edit at most
+            return limit + 1
+        more, less = (more << 1 | 1) & full, less << 1 & full
+        rises, falls = less | ~(level | more) & full, more & level
+    return edits
 
 
 def aligned_edits(a: np.ndarray, b: np.ndarray, limit: int) -> int | None:
@@ -205,14 +190,14 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
 
 
 def sketched(docs: DataFrame, k: int, kept: int, tables: int) -> DataFrame:
-    """Document id, a 128-bit key of its text (equal texts have equal keys), its sketches, words and ``pair_bits``."""
+    """Document id, a 128-bit key of its text (equal texts have equal keys), its sketches, words and ``word_bits``."""
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in words.text_blocks(batches):
             found = words.words_of(block.column("text"))
             made = order_sketches(*text_kmers(found, k), block.num_rows, kept, tables)
             lists = pa.ListArray.from_arrays(np.arange(0, made.size + 1, tables, dtype=np.int32), made.reshape(-1))
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), block.column("key"), lists, pa.array(found.counts()), pair_bits(found)],
+                [block.column("doc_id"), block.column("key"), lists, pa.array(found.counts()), word_bits(found)],
                 ["doc_id", "key", "sketches", "words", "bits"])
 
     return texts_by_key(docs).mapInArrow(sketch, "doc_id bigint, key binary, sketches array<bigint>, words bigint, bits binary")
@@ -257,7 +242,7 @@ def plausible(links: DataFrame, texts: DataFrame, least: float) -> DataFrame:
 def links_between_components(texts: DataFrame, components: DataFrame, least: float, nearest: bool) -> DataFrame:
     """All pairs that share a bucket, are in different components and may be near copies by ``least_edits``.
 
-    With ``nearest``, each text has only its most alike text of each other component. Texts outside
+    With ``nearest``, each text has only its most alike text of the other components there. Texts outside
     the largest component of a bucket meet all texts there. Large buckets are divided into cells.
     """
     entries = (texts.select("key", F.explode("sketches").alias("sketch")).where("sketch != 0")
@@ -300,9 +285,8 @@ def links_between_components(texts: DataFrame, components: DataFrame, least: flo
                     edits = least_edits(one, others[some])
                     good = edits <= limit[some]
                     some, edits = some[good], edits[good]
-                    if nearest:
-                        some = some[np.argsort(edits, kind="stable")]
-                        some = some[np.unique(component[at[some]], return_index=True)[1]]
+                    if nearest and len(some):
+                        some = some[[edits.argmin()]]
                     found.update((max(keys[i], keys[j]), min(keys[i], keys[j])) for j in at[some])
         return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
 
@@ -345,11 +329,9 @@ def verified(links: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     return with_texts(links, docs).mapInArrow(align, "a binary, b binary, similarity double")
 
 
-def _classes(docs: DataFrame, least: float, k: int, kept: int, tables: int) -> tuple[DataFrame, DataFrame]:
-    """Rows by text key, and each text's component with its first ``doc_id`` and number of copies."""
-    ensure_context_checkpoint(docs.sparkSession)
-    rows = sketched(docs, k, kept, tables).checkpoint()
-    texts = rows.groupBy("key").agg(*(F.first(c).alias(c) for c in ("sketches", "words", "bits")))
+def _components(rows: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """The component of each text that has near copies; ``rows`` are those of ``sketched``."""
+    texts = rows.groupBy("key").agg(*(F.first(c).alias(c) for c in ("sketches", "words", "bits"))).checkpoint()
     tried = plausible(candidate_links(texts), texts, least).checkpoint()
     components = connected_components(verified(tried, docs, least).select("a", "b").checkpoint())
     # The most alike texts first: what they join needs no further alignment.
@@ -361,6 +343,15 @@ def _classes(docs: DataFrame, least: float, k: int, kept: int, tables: int) -> t
         tried = tried.unionByName(more)
         if not found.isEmpty():
             components = connected_components(components.toDF("a", "b").unionByName(found))
+    return components
+
+
+def _classes(docs: DataFrame, least: float, k: int, kept: int, tables: int) -> tuple[DataFrame, DataFrame]:
+    """Rows by text key, and each text's component with its first ``doc_id`` and number of copies."""
+    ensure_context_checkpoint(docs.sparkSession)
+    with shuffles_released(docs.sparkSession):
+        rows = sketched(docs, k, kept, tables).checkpoint()
+        components = _components(rows, docs, least)
     member = (rows.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
               .join(components.withColumnRenamed("node", "key"), "key", "left")
               .withColumn("component", F.coalesce("component", "key")))

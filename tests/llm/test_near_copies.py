@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from changeflow.llm import near_dedup
+from changeflow.llm import near_dedup, words
 
 
 def word_edits(a, b):
@@ -39,6 +40,13 @@ def test_alignment_never_rejects_a_near_copy():
         assert (near_dedup.similarity(x, y, 0.8) > 0) == (want >= 0.8 - 1e-9)
 
 
+def test_bound_counts_every_word_of_a_replaced_passage():
+    text = [f"w{i}" for i in range(200)]
+    other = text[:80] + [f"new{i}" for i in range(60)] + text[140:]
+    one, two = (np.frombuffer(b, np.uint64) for b in near_dedup.word_bits(words.words_of(pa.array([" ".join(text), " ".join(other)]))).to_pylist())
+    assert 40 < near_dedup.least_edits(one, two) <= word_edits(text, other) == 60
+
+
 def test_classes_equal_an_alignment_of_all_pairs(spark):
     """Made-up texts: families of edited copies, half of them with the same long template."""
     draw = random.Random(6)
