@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from changeflow.llm import words
 from changeflow.llm.language_id import remainder
-from changeflow.session import ensure_context_checkpoint
+from changeflow.session import run_folder, shuffles_released
 
 CONTEXTS = 1024
 TOKENS = words.byte_table(words.WHITE_SPACE)
@@ -278,6 +278,17 @@ def _documents(train_tokens: int):
     return gather
 
 
+def _stored(state: DataFrame, folder: str) -> DataFrame:
+    state.write.parquet(folder)
+    return state.sparkSession.read.schema(STATE).parquet(folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    """Delete a state that this run wrote and has since replaced; each is as large as all distinct pairs."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def score_texts(docs: DataFrame, held_out: Column, sweeps: int = 4, kept: int = 2) -> DataFrame:
     """Log10 probability of every whole text under a model of the rows that are not ``held_out``.
 
@@ -286,15 +297,19 @@ def score_texts(docs: DataFrame, held_out: Column, sweeps: int = 4, kept: int =
     that the training rows have. Null texts are empty. Rows with a null or repeated ``doc_id``
     are scored one by one; columns other than ``doc_id`` and ``text`` are ignored.
     """
-    ensure_context_checkpoint(docs.sparkSession)
+    spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), held_out.alias("held_out"))
     parts = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
     counted = rows.where("not held_out").select("text").mapInArrow(_count(parts), "part int, keys binary, counts binary")
-    state = counted.groupBy("part").applyInArrow(_merge, STATE).checkpoint()
+    folder = run_folder(spark, "text_model")
+    with shuffles_released(spark):
+        state = _stored(counted.groupBy("part").applyInArrow(_merge, STATE), f"{folder}/counts")
     totals, loads = _totals(state)
     train_tokens, samples = int(totals.customers.sum()), []
     for number in range(sweeps):
-        state = state.mapInArrow(_sweep(totals, number, number >= sweeps - kept), STATE).checkpoint()
+        before = f"{folder}/sweep-{number - 1}" if number else f"{folder}/counts"
+        state = _stored(state.mapInArrow(_sweep(totals, number, number >= sweeps - kept), STATE), f"{folder}/sweep-{number}")
+        _remove(spark, before)
         totals, _ = _totals(state)
         samples.append((totals.tables, totals.parent_tables))
     totals.kept = samples[-kept:]

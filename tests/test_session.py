@@ -1,13 +1,14 @@
-"""Shuffle files are deleted after each query of a block."""
+"""What jobs leave on disk while they run."""
 
 from __future__ import annotations
 
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from changeflow.session import shuffles_released
+from changeflow.session import shuffles_released, warehouse_root
 
 
 def test_shuffle_files_go_with_their_query(spark, tmp_path):
@@ -32,3 +33,13 @@ def test_the_session_setting_comes_back(spark):
         assert spark.conf.get(name) == "true"
         raise ValueError
     assert spark.conf.get(name) == before
+
+
+def test_a_text_model_keeps_only_its_last_state(spark):
+    lm_scoring = pytest.importorskip("changeflow.llm.lm_scoring")
+    root = Path(warehouse_root(spark).removeprefix("file:"), "text_model")
+    before = set(root.glob("*"))
+    docs = spark.createDataFrame([(1, "a b a b"), (2, "b c")], "doc_id bigint, text string")
+    assert lm_scoring.score_texts(docs, F.lit(False)).count() == 2
+    (run,) = set(root.glob("*")) - before
+    assert [f.name for f in run.iterdir() if f.is_dir()] == ["sweep-3"]
