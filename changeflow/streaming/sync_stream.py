@@ -86,7 +86,8 @@ class SyncStream:
         return ChangeStore(self.spark, f"{self.root}/targets/{_slug(name)}", keys)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Every target reads the batch, and each finds the copies of a record within one part of it.
+        batch = feeds.dealt_by_position(batch).persist()
         bad = feeds.records_with_status(batch, ("null_envelope", "bad_json", "unknown_op")).select(
             "log_seq", "src_db", "src_table", "landed_at", F.col("_status").alias("reason"), "envelope")
         self.quarantine.write_batch(bad, batch_id)

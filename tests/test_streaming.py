@@ -16,6 +16,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from changeflow.plans import cell_jobs, shop, sync
+from changeflow.sources.catalog import TableSpec
 from changeflow.streaming import jobs as streams
 from changeflow.streaming import sync_stream, totals
 from tests.helpers import rows_of
@@ -146,3 +147,21 @@ def test_customer_totals_follow_moved_and_deleted_orders(spark):
         totals.stream_customer_totals(spark, root + "/inbox", root + "/state")
         got = totals.current_totals(spark, root + "/state").collect()
         assert sorted((r.customer_id, r.orders, str(r.total_amount)) for r in got) == want, i
+
+
+def test_sync_reads_a_large_batch_in_parts_of_limited_size(spark, tmp_path, monkeypatch):
+    from tests.feedrows import envelope, feed
+    rows = [(i, envelope("c", after={"id": i % 50, "name": "n"}), i + copy) for i in range(400) for copy in (0, 1)]
+    monkeypatch.setattr(sync_stream.feeds, "PART_BYTES", sum(len(r[1]) for r in rows) // 20)
+    parts, changes = [], sync_stream._target_changes
+
+    def seen(batch, target):
+        parts.extend(batch.rdd.glom().map(len).collect())
+        return changes(batch, target)
+
+    monkeypatch.setattr(sync_stream, "_target_changes", seen)
+    spec = TableSpec.of("shop", "t", [("id", "BIGINT"), ("name", "STRING")], keys=["id"])
+    job = sync_stream.SyncStream(spark, str(tmp_path), {"ods.t": sync.Target("ods.t", spec, [("shop", "t")])})
+    job.on_batch(feed(spark, rows).coalesce(1), 0)
+    assert sum(parts) == 800 and max(parts) < 160
+    assert [tuple(r) for r in job.publish_all().collect()] == [("ods.t", 50, 2)]
