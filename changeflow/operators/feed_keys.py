@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from changeflow import DELETE, UPSERT
 from changeflow.operators.routing import full_match
-from changeflow.sources.feed import change_records, distinct_records
+from changeflow.sources.feed import change_records, dealt_by_position, distinct_records
 
 
 @dataclass(frozen=True)
@@ -71,18 +71,20 @@ def key_changes(feed: DataFrame, rules: Sequence[KeyRule], by: Sequence[str] = (
     that changes the key also deletes the before key at its position.
     """
     img = T.StructType([T.StructField(k, T.StringType()) for k in _key_fields(rules)])
-    rec = distinct_records(change_records(feed, img), by, keep_text=False)
-    before_pk, after_pk = _pk(F.col("_env.before"), rules), _pk(F.col("_env.after"), rules)
-    op = F.col("_env.op")
-    keyed = _keyed(rules)
-    key_changed = (op == "u") & keyed & F.col("_env.before").isNotNull() & ~before_pk.eqNullSafe(after_pk)
+    # Copies are told apart by what is kept of them here, so that no parsed envelope is shuffled or sorted.
+    rec = change_records(dealt_by_position(feed), img).select(
+        "log_seq", "src_db", "src_table", "landed_at", "envelope", F.col("_env.op").alias("op"),
+        F.col("_env.source.ts_ms").alias("source_ts_ms"), F.col("_env.before").isNotNull().alias("had_before"),
+        _pk(F.col("_env.before"), rules).alias("before_pk"), _pk(F.col("_env.after"), rules).alias("after_pk"))
+    rec = distinct_records(rec, by, keep_text=False).withColumn("keyed", _keyed(rules))
+    op = F.col("op")
+    key_changed = (op == "u") & F.col("keyed") & F.col("had_before") & ~F.col("before_pk").eqNullSafe(F.col("after_pk"))
     touched = F.array(
-        F.when(op.isin("r", "c", "u"), F.struct(F.lit(UPSERT).alias("_op"), after_pk.alias("pk"))),
-        F.when((op == "d") | key_changed, F.struct(F.lit(DELETE).alias("_op"), before_pk.alias("pk"))),
+        F.when(op.isin("r", "c", "u"), F.struct(F.lit(UPSERT).alias("_op"), F.col("after_pk").alias("pk"))),
+        F.when((op == "d") | key_changed, F.struct(F.lit(DELETE).alias("_op"), F.col("before_pk").alias("pk"))),
     )
     return rec.select(
-        "log_seq", "src_db", "src_table", op.alias("op"), keyed.alias("keyed"), F.coalesce(key_changed, F.lit(False)).alias("moved"),
-        F.col("_env.source.ts_ms").alias("source_ts_ms"), "landed_at",
+        "log_seq", "src_db", "src_table", "op", "keyed", F.coalesce(key_changed, F.lit(False)).alias("moved"), "source_ts_ms", "landed_at",
         F.inline(F.filter(touched, lambda x: x.isNotNull())),
     )
 

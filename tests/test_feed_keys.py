@@ -8,6 +8,7 @@ import random
 
 from changeflow.operators.decode import decode_changes
 from changeflow.operators.feed_keys import KeyRule, compact_keys, key_changes
+from changeflow.sources import feed as feeds
 from tests.feedrows import envelope, feed
 from tests.test_decode import SPEC
 
@@ -65,3 +66,13 @@ def test_compact_keys_equals_a_sequential_model(spark):
     got = sorted(((r.src_db, r.src_table, r.pk, r.last_op, r.log_seq)
                   for r in compact_keys(key_changes(feed(spark, rows).repartition(4), RULES)).collect()), key=str)
     assert got == _model(records)
+
+
+def test_keys_of_a_large_feed_are_read_in_parts_of_limited_size(spark, monkeypatch):
+    rows = [(i, envelope("c", after={"id": i}), i + copy) for i in range(400) for copy in (0, 1)]
+    landed = feed(spark, rows).coalesce(1)
+    monkeypatch.setattr(feeds, "PART_BYTES", sum(len(r[1]) for r in rows) // 20)
+    found = key_changes(landed, RULES)
+    assert found.rdd.getNumPartitions() > 20
+    assert max(found.rdd.glom().map(len).collect()) < 80
+    assert sorted((r.log_seq, r.pk) for r in found.collect()) == [(i, str(i)) for i in range(400)]
