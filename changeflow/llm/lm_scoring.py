@@ -1,22 +1,25 @@
 """Scoring texts with a hierarchical Pitman-Yor language model learned from the corpus.
 
-Each context (the word before, hashed to one of 1024) has a restaurant whose new tables are
-customers of one shared parent restaurant, and the parent's base is uniform over the known words
-and one unknown. Gibbs sweeps seat each word's customers anew given everyone else's tables;
-predictive probabilities are averaged over the last sweeps.
-
-Words are divided into parts by hash. A (word, context) pair is one 64-bit key: 54 bits of the
-word's hash, 10 of the context's. Counts are summed before any shuffle, and only totals per
-context reach the driver.
+Each context (the word before) has a restaurant of its own, whose new tables are customers of one
+shared parent restaurant, and the parent's base is uniform over the known words and one unknown.
+Gibbs sweeps seat each word's customers anew given everyone else's tables; predictive
+probabilities are averaged over the last sweeps.
+
+Words are divided into parts by hash, and a part has all (word, context) pairs of its words. A
+context meets words of many parts, so after each sweep its customers and tables are added up in
+the part that its own hash belongs to, and sent back to the parts that have it. Counts are summed
+before any shuffle, and only a few numbers per part reach the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,16 +29,24 @@ from changeflow.llm import words
 from changeflow.llm.language_id import remainder
 from changeflow.session import run_folder, shuffles_released
 
-CONTEXTS = 1024
 TOKENS = words.byte_table(words.WHITE_SPACE)
 END = np.uint64(0x5851F42D4C957F2D)
 #: Discounts and strengths of the context restaurants and of their parent.
 DISCOUNT, STRENGTH, PARENT_DISCOUNT, PARENT_STRENGTH = 0.8, 1.0, 0.6, 1.0
 PART_BYTES = 16 << 20
-
-STATE = "part int, keys binary, counts binary, tables binary, sums binary, samples binary, by_context binary"
-OCCURRENCES = "part int, block bigint, keys binary, runs binary, docs binary"
-SUMS = "block bigint, docs binary, sums binary"
+LOW_BITS = np.uint64((1 << 40) - 1)
+#: Words are told apart by 56 bits of their hash, and contexts by 48.
+WORD_BITS, CONTEXT_BITS = ~np.uint64(0xFF), ~np.uint64(0xFFFF)
+
+STATE = ("part int, words binary, runs binary, contexts binary, pairs binary, counts binary, tables binary, sums binary, "
+         "samples binary, customers bigint, all_tables bigint, parent_tables bigint, known bigint")
+PAIRS = "part int, words binary, before binary, counts binary"
+#: Customers and tables of contexts: asked for by a part, or (part -1) all that belong to ``home``.
+SIZES = "part int, home int, contexts binary, sizes binary"
+OCCURRENCES = "part int, block bigint, words binary, before binary, runs binary, docs binary"
+#: Sums per text of a block, or (home not null) tokens that still need the sizes of their context.
+TEXT_SUMS = "block bigint, docs binary, sums binary"
+SUMS = f"{TEXT_SUMS}, home int, contexts binary, parents binary, blocks binary"
 SCORES = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
           "base_score double, score double")
 
@@ -51,53 +62,64 @@ def _array(value: pa.Scalar, kind: str) -> np.ndarray:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Numbers of a state, most of them small, in a fraction of their room."""
-    return zstandard.compress(values.tobytes(), 1)
+    """Numbers, most of them small or in order, in a fraction of their room: first all their first bytes, then the second."""
+    return zstandard.compress(np.ascontiguousarray(values).reshape(-1, 1).view(np.uint8).T.tobytes(), 1)
 
 
-def _unpacked(value: pa.Scalar, kind: str) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(value.as_buffer()), kind)
+def _unpacked(value: pa.Scalar | bytes, kind: str) -> np.ndarray:
+    raw = np.frombuffer(zstandard.decompress(value if isinstance(value, bytes) else value.as_buffer()), np.uint8)
+    return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).reshape(-1).view(kind)
 
 
-def pair_keys(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Key of each token with the token before it, and its text; every text ends with an end token."""
+def token_pairs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token, the token before it, and its text; every text ends with an end token."""
     found = words.words_of(column, TOKENS)
     ends = np.cumsum(found.counts())
-    tokens = np.insert(found.hashes, ends, END)
+    tokens = np.insert(found.hashes, ends, END) & WORD_BITS
     owner = np.insert(found.owner, ends, np.arange(len(ends)))
-    before = np.concatenate(([END], tokens[:-1]))[:len(tokens)]
-    return tokens & ~np.uint64(CONTEXTS - 1) | words.mixed(before) >> np.uint64(54), owner
+    return tokens, np.concatenate(([END], tokens[:-1]))[:len(tokens)] & CONTEXT_BITS, owner
+
+
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of equal rows begins."""
+    changes = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return np.flatnonzero(np.concatenate(([True], changes))[:len(columns[0])])
+
 
+def pair_order(tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """An order that brings equal pairs together and follows the high bits of the tokens, which choose their part."""
+    return np.argsort(tokens & ~LOW_BITS | words.mixed(tokens ^ words.mixed(before)) & LOW_BITS)
 
-def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, with the sums of their counts."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))[:len(keys)])
-    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
+
+def summed(order: np.ndarray, tokens: np.ndarray, before: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs in the given order, with the sums of their counts."""
+    tokens, before = tokens[order], before[order]
+    first = _starts(tokens, before)
+    return tokens[first], before[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
 def _by_part(keys: np.ndarray, parts: int) -> list[tuple[int, int, int]]:
-    """Part, begin and end of each part's stretch of sorted keys; parts are equal ranges of hashes."""
-    edges = np.array([p * (1 << 64) // parts for p in range(parts)], np.uint64)
-    cuts = [*np.searchsorted(keys, edges).tolist(), len(keys)]
+    """Part, begin and end of each part's stretch of keys in order of their high bits; parts are equal ranges of hashes."""
+    edges = np.array([(p << 24) // parts << 40 for p in range(parts)], np.uint64)
+    cuts = [*np.searchsorted(keys & ~LOW_BITS, edges).tolist(), len(keys)]
     return [(p, a, b) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
 
 
 def _count(parts: int):
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, ...]] = []
 
         def flush() -> pa.RecordBatch:
-            keys, counts = summed(*(np.concatenate(x) for x in zip(*held)))
-            cuts = _by_part(keys, parts)
+            tokens, before, counts = (np.concatenate(x) for x in zip(*held))
             held.clear()
-            return _batch("part int, keys binary, counts binary", [p for p, _, _ in cuts],
-                          [keys[a:b].tobytes() for _, a, b in cuts], [counts[a:b].tobytes() for _, a, b in cuts])
+            columns = summed(pair_order(tokens, before), tokens, before, counts)
+            cuts = _by_part(columns[0], parts)
+            return _batch(PAIRS, [p for p, _, _ in cuts], *([_packed(c[a:b]) for _, a, b in cuts] for c in columns))
 
         for block in words.text_blocks(batches):
-            held.append(np.unique(pair_keys(block.column("text"))[0], return_counts=True))
-            if sum(len(k) for k, _ in held) > 2_000_000:
+            tokens, before, _ = token_pairs(block.column("text"))
+            held.append(summed(pair_order(tokens, before), tokens, before, np.ones(len(tokens), np.int64)))
+            if sum(len(k) for k, *_ in held) > 1_000_000:
                 yield flush()
         if held:
             yield flush()
@@ -107,150 +129,217 @@ def _count(parts: int):
 
 def _merge(table: pa.Table) -> pa.Table:
     """All counts of a part as its first state: one table for each pair."""
-    keys, counts = summed(*(np.concatenate([_array(v, kind) for v in table.column(c)])
-                            for c, kind in (("keys", "u8"), ("counts", "i8"))))
-    tables = np.ones(len(keys), np.int32)
-    contexts = (keys & np.uint64(CONTEXTS - 1)).astype(np.int64)
-    totals = np.array([np.bincount(contexts, counts, CONTEXTS), np.bincount(contexts, minlength=CONTEXTS)])
-    totals = np.append(totals.ravel(), [len(np.unique(keys >> np.uint64(10)))] * 2)
-    return pa.Table.from_batches([_batch(STATE, [table.column("part")[0].as_py()], [keys.tobytes()], [_packed(counts)],
-                                         [_packed(tables)], [_packed(np.zeros(len(keys)))], [b""], [totals.tobytes()])])
+    tokens, before, counts = (np.concatenate([_unpacked(v, kind) for v in table.column(c)])
+                              for c, kind in (("words", "u8"), ("before", "u8"), ("counts", "i8")))
+    tokens, before, counts = summed(np.lexsort((before, tokens)), tokens, before, counts)
+    starts = _starts(tokens)
+    contexts, pairs = np.unique(before, return_inverse=True)
+    return pa.Table.from_batches([_batch(
+        STATE, [table.column("part")[0].as_py()], [_packed(tokens[starts])], [_packed(np.diff(starts, append=len(tokens)))],
+        [_packed(contexts)], [_packed(pairs.astype(np.uint32))], [_packed(counts)], [_packed(np.ones(len(counts), np.int32))],
+        [_packed(np.zeros(len(counts), np.int32))], [b""], [int(counts.sum())], [len(counts)], [len(starts)], [len(starts)])])
+
+
+def _ask(parts: int):
+    """The customers and tables that each part has in its contexts, for the parts that add them up."""
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                contexts, pairs = _unpacked(batch.column("contexts")[row], "u8"), _unpacked(batch.column("pairs")[row], "u4")
+                sizes = np.stack([np.bincount(pairs, _unpacked(batch.column(c)[row], kind), len(contexts)).astype(np.int64)
+                                  for c, kind in (("counts", "i8"), ("tables", "i4"))])
+                cuts = _by_part(contexts, parts)
+                yield _batch(SIZES, [batch.column("part")[row].as_py()] * len(cuts), [p for p, _, _ in cuts],
+                             [_packed(contexts[a:b]) for _, a, b in cuts], [_packed(sizes[:, a:b]) for _, a, b in cuts])
+
+    return ask
+
+
+def _add(table: pa.Table) -> pa.Table:
+    """Sizes of all contexts of a home: a row with all of them, and one for each part that asked."""
+    asked = [_unpacked(v, "u8") for v in table.column("contexts")]
+    contexts, at = np.unique(np.concatenate(asked), return_inverse=True)
+    parts = np.concatenate([_unpacked(v, "i8").reshape(2, -1) for v in table.column("sizes")], axis=1)
+    sizes = np.stack([np.bincount(at, p, len(contexts)).astype(np.int64) for p in parts])
+    answers = np.split(at, np.cumsum([len(a) for a in asked])[:-1])
+    return pa.Table.from_batches([_batch(SIZES, [-1, *table.column("part").to_pylist()], table.column("home").to_pylist()[:1] * (len(asked) + 1),
+                                         [_packed(contexts)] + [b""] * len(asked), [_packed(sizes), *(_packed(sizes[:, a]) for a in answers)])])
+
+
+def _sizes(table: pa.Table) -> np.ndarray:
+    """Customers and tables of a part's contexts, in their order, from the answers of all homes."""
+    answers = sorted(zip(table.column("home").to_pylist(), table.column("sizes")), key=lambda x: x[0])
+    return np.concatenate([_unpacked(v, "i8").reshape(2, -1) for _, v in answers] or [np.zeros((2, 0), np.int64)], axis=1)
 
 
 def seat(customers: np.ndarray, weight: np.ndarray, discount: float, draw: np.random.Generator) -> np.ndarray:
     """Tables after seating each dish's customers one by one; ``weight`` is that of a new table.
 
-    The first 16 sit down singly, later ones in groups that double, whose new tables are Poisson.
+    The first 16 are drawn singly. After them, the number of customers who join a table before the next
+    new one is drawn at once: each makes joining likelier by one, as in an urn, so that number is
+    geometric with a beta-distributed chance.
     """
     tables = np.ones(len(customers), np.int64)
-    left, seated = np.flatnonzero(customers > 1), 1
+    left = np.flatnonzero(customers > 1)
+    for seated in range(1, 16):
+        w = weight[left]
+        tables[left] += draw.random(len(left)) * (w + seated - discount * tables[left]) < w
+        left = left[customers[left] > seated + 1]
+    seated = np.full(len(left), 16.0)
     while len(left):
-        w, size = weight[left], customers[left]
-        free = w + seated - discount * tables[left]
-        if seated < 16:
-            tables[left] += draw.random(len(left)) * free < w
-            seated += 1
-        else:
-            to = np.minimum(size, 2 * seated)
-            new = draw.poisson(w * np.log1p((to - seated) / free))
-            tables[left] += np.minimum(new, to - seated)
-            seated *= 2
-        left = left[size > seated]
+        with np.errstate(divide="ignore"):
+            joining = draw.standard_exponential(len(left)) / abs(np.log(draw.beta(seated - discount * tables[left], weight[left])))
+        seated += np.floor(joining) + 1
+        more = seated <= customers[left]
+        left, seated = left[more], seated[more]
+        tables[left] += 1
     return tables
 
 
 @dataclass
 class Totals:
-    """Sizes of all restaurants: customers and tables by context, tables of the parent, and known words."""
+    """Sums over all restaurants: customers, their tables, tables of the parent, and known words."""
 
-    customers: np.ndarray
-    tables: np.ndarray
-    parent_tables: float
-    known: float
-    kept: list[tuple[np.ndarray, float]] = field(default_factory=list)
+    customers: int
+    tables: int
+    parent_tables: int
+    known: int
 
-    def parent(self, customers: np.ndarray, tables: np.ndarray, all_tables: np.ndarray, all_parent: float) -> np.ndarray:
+    def parent(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
         """The parent's probability of words with these customers and tables there."""
-        new = (PARENT_STRENGTH + PARENT_DISCOUNT * all_parent) / (self.known + 1)
-        return (np.maximum(customers - PARENT_DISCOUNT * tables, 0) + new) / (PARENT_STRENGTH + all_tables.sum())
-
-
-def _word_starts(keys: np.ndarray) -> np.ndarray:
-    word = keys >> np.uint64(10)
-    return np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1]))[:len(keys)])
+        new = (PARENT_STRENGTH + PARENT_DISCOUNT * self.parent_tables) / (self.known + 1)
+        return (np.maximum(customers - PARENT_DISCOUNT * tables, 0) + new) / (PARENT_STRENGTH + self.tables)
 
 
 def _sweep(totals: Totals, number: int, keep: bool):
-    """One Gibbs sweep over every part; ``samples`` has each word's parent customers and tables per kept sweep."""
-    def sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                part, keys = batch.column("part")[row].as_py(), _array(batch.column("keys")[row], "u8")
-                counts, tables = _unpacked(batch.column("counts")[row], "i8"), _unpacked(batch.column("tables")[row], "i4")
-                sums, samples = _unpacked(batch.column("sums")[row], "f8"), batch.column("samples")[row].as_py()
-                draw, starts = np.random.default_rng((number, part)), _word_starts(keys)
-                word = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
-                parent = np.add.reduceat(tables, starts, dtype=np.int64)
-                weight = np.full(len(starts), (PARENT_STRENGTH + PARENT_DISCOUNT * totals.parent_tables) / (totals.known + 1))
-                chance = totals.parent(parent, seat(parent, weight, PARENT_DISCOUNT, draw), totals.tables, totals.parent_tables)
-                contexts = (keys & np.uint64(CONTEXTS - 1)).astype(np.int64)
-                tables = seat(counts, (STRENGTH + DISCOUNT * totals.tables[contexts]) * chance[word], DISCOUNT, draw)
-                parent = np.add.reduceat(tables, starts)
-                parent_tables = seat(parent, weight, PARENT_DISCOUNT, draw)
-                if keep:
-                    sums = sums + tables
-                    samples += np.stack((parent, parent_tables)).astype(np.int32).tobytes()
-                sizes = np.concatenate((np.bincount(contexts, counts, CONTEXTS), np.bincount(contexts, tables, CONTEXTS),
-                                        [parent_tables.sum(), len(starts)]))
-                yield _batch(STATE, [part], [keys.tobytes()], [_packed(counts)], [_packed(tables.astype(np.int32))],
-                             [_packed(sums)], [samples], [sizes.tobytes()])
+    """One Gibbs sweep over a part; ``samples`` has each word's parent customers and tables per kept sweep."""
+    def sweep(table: pa.Table) -> pa.Table:
+        state = table.filter(pc.is_valid(table.column("words"))).to_pylist()[0]
+        tables_of = _sizes(table.filter(pc.is_null(table.column("words"))))[1]
+        part, samples = state["part"], state["samples"]
+        runs, pairs = _unpacked(state["runs"], "i8"), _unpacked(state["pairs"], "u4")
+        counts, tables, sums = (_unpacked(state[c], kind) for c, kind in (("counts", "i8"), ("tables", "i4"), ("sums", "i4")))
+        draw, starts = np.random.default_rng((number, part)), np.cumsum(runs) - runs
+        parent = np.add.reduceat(tables, starts, dtype=np.int64)
+        weight = np.full(len(starts), (PARENT_STRENGTH + PARENT_DISCOUNT * totals.parent_tables) / (totals.known + 1))
+        chance = totals.parent(parent, seat(parent, weight, PARENT_DISCOUNT, draw))
+        tables = seat(counts, (STRENGTH + DISCOUNT * tables_of[pairs]) * np.repeat(chance, runs), DISCOUNT, draw)
+        parent = np.add.reduceat(tables, starts)
+        parent_tables = seat(parent, weight, PARENT_DISCOUNT, draw)
+        if keep:
+            sums = sums + tables.astype(np.int32)
+            samples += np.stack((parent, parent_tables)).astype(np.int32).tobytes()
+        return pa.Table.from_batches([_batch(
+            STATE, [part], *([state[c]] for c in ("words", "runs", "contexts", "pairs", "counts")), [_packed(tables.astype(np.int32))],
+            [_packed(sums)], [samples], [state["customers"]], [int(tables.sum())], [int(parent_tables.sum())], [len(starts)])])
 
     return sweep
 
 
-def _totals(state: DataFrame) -> tuple[Totals, dict[int, float]]:
-    """Totals over all parts, and the tokens of each part; a row of fixed size per part reaches the driver."""
-    sizes = {r.part: np.frombuffer(r.by_context, "f8") for r in state.select("part", "by_context").collect()}
-    total = sum(sizes.values(), np.zeros(2 * CONTEXTS + 2))
-    return (Totals(total[:CONTEXTS], total[CONTEXTS:2 * CONTEXTS], total[-2], total[-1]),
-            {part: size[:CONTEXTS].sum() for part, size in sizes.items()})
+def _totals(state: DataFrame) -> Totals:
+    return Totals(*(x or 0 for x in state.agg(*(F.sum(c) for c in ("customers", "all_tables", "parent_tables", "known"))).first()))
 
 
 def _occurrences(parts: int):
-    """Every token's pair key and text, by part; a row of part -1 has the block's document ids and folds."""
+    """Every token with its context and text, by part; a row of part -1 has the block's document ids and folds."""
     def occur(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for block in words.text_blocks(batches):
-            keys, owner = pair_keys(block.column("text"))
-            order = np.argsort(keys, kind="stable")
-            owner = owner[order].astype(np.uint32)
-            distinct, runs = np.unique(keys, return_counts=True)
-            ends, some = np.concatenate(([0], np.cumsum(runs))), _by_part(distinct, parts)
+            tokens, before, owner = token_pairs(block.column("text"))
+            order = pair_order(tokens, before)
+            tokens, before, owner = tokens[order], before[order], owner[order].astype(np.uint32)
+            first = _starts(tokens, before)
+            tokens, before, ends = tokens[first], before[first], np.append(first, len(owner))
+            runs, some = np.diff(ends).astype(np.uint32), _by_part(tokens, parts)
             ids = block.column("doc_id").fill_null(0).to_numpy(), np.asarray(block.column("doc_id").is_valid())
             yield _batch(OCCURRENCES, [-1, *(p for p, _, _ in some)], [number] * (len(some) + 1),
-                         [ids[0].tobytes(), *(distinct[a:b].tobytes() for _, a, b in some)],
-                         [ids[1].tobytes(), *(runs[a:b].astype(np.uint32).tobytes() for _, a, b in some)],
-                         [np.asarray(block.column("held_out")).tobytes(), *(owner[ends[a]:ends[b]].tobytes() for _, a, b in some)])
+                         [ids[0].tobytes(), *(_packed(tokens[a:b]) for _, a, b in some)],
+                         [b"", *(_packed(before[a:b]) for _, a, b in some)],
+                         [ids[1].tobytes(), *(_packed(runs[a:b]) for _, a, b in some)],
+                         [np.asarray(block.column("held_out")).tobytes(), *(_packed(owner[ends[a]:ends[b]]) for _, a, b in some)])
             number += 1
 
     return occur
 
 
-def _score(totals: Totals):
-    """Sums per text of a block over one part's tokens: tokens, known tokens, base and model log10 probability."""
-    tokens = totals.customers.sum()
-    floor = tokens + 0.1 * (totals.known + 1)
-    new = [(STRENGTH + DISCOUNT * tables) / (STRENGTH + totals.customers) for tables, _ in totals.kept]
-
-    def score(occurrences: pa.Table, states: pa.Table) -> pa.Table:
-        keys, counts, tables, samples = np.empty(0, np.uint64), np.empty(0), np.empty(0), np.empty((len(new), 2, 0))
-        for row in states.to_batches():
-            if row.num_rows:
-                keys, counts = _array(row.column("keys")[0], "u8"), _unpacked(row.column("counts")[0], "i8")
-                tables = _unpacked(row.column("sums")[0], "f8") / len(new)
-                samples = _array(row.column("samples")[0], "i4").reshape(len(new), 2, -1)
-        starts = _word_starts(keys)
-        known = keys[starts] >> np.uint64(10)
-        seen = np.append(np.add.reduceat(counts, starts) if len(starts) else [], 0)
-        parents = [np.append(totals.parent(c, t, *kept), totals.parent(np.zeros(1), np.zeros(1), *kept))
-                   for (c, t), kept in zip(samples, totals.kept)]
-        own = np.append(np.maximum(counts - DISCOUNT * tables, 0), 0)
-        keys, known = np.append(keys, np.uint64(2**64 - 1)), np.append(known, np.uint64(2**64 - 1))
-        out = []
-        for block, pairs, runs, docs in zip(*(occurrences.column(c) for c in ("block", "keys", "runs", "docs"))):
-            pairs, runs, docs = _array(pairs, "u8"), _array(runs, "u4"), _array(docs, "u4")
-            contexts = (pairs & np.uint64(CONTEXTS - 1)).astype(np.int64)
-            at, word = np.searchsorted(keys, pairs), np.searchsorted(known, pairs >> np.uint64(10))
-            at = np.where(keys[at] == pairs, at, len(keys) - 1)
-            word = np.where(known[word] == pairs >> np.uint64(10), word, len(known) - 1)
-            chance = own[at] / (STRENGTH + totals.customers[contexts])
-            for share, parent in zip(new, parents):
-                chance = chance + share[contexts] * parent[word] / len(new)
-            texts, which = np.unique(docs, return_inverse=True)
-            values = (np.ones(len(pairs)), seen[word] > 0, np.log10((seen[word] + 0.1) / floor), np.log10(chance))
-            sums = np.stack([np.bincount(which, np.repeat(v.astype(float), runs), len(texts)) for v in values])
-            out.append((block.as_py(), texts.astype(np.uint32).tobytes(), sums.tobytes()))
-        return pa.Table.from_batches([_batch(SUMS, *(map(list, zip(*out)) if out else ([], [], [])))])
+def _found(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Place of each key among the sorted ones, or their number if it is not there."""
+    at = np.searchsorted(sorted_keys, keys)
+    return np.where(np.append(sorted_keys, 0)[at] == keys, at, len(sorted_keys)) if len(sorted_keys) else at
+
+
+def _shares(sizes: list[np.ndarray]) -> np.ndarray:
+    """Weight of the parent in each context, by kept sweep; last, that of a context never seen."""
+    return np.stack([np.append((STRENGTH + DISCOUNT * tables) / (STRENGTH + customers), 1.0) for customers, tables in sizes])
+
+
+def _text_sums(docs: np.ndarray, runs: np.ndarray, values: Iterable[np.ndarray]) -> tuple[bytes, bytes]:
+    texts, which = np.unique(docs, return_inverse=True)
+    sums = np.stack([np.bincount(which, np.repeat(v.astype(float), runs), len(texts)) for v in values])
+    return _packed(texts.astype(np.uint32)), _packed(sums)
+
+
+def _score(kept: list[Totals], parts: int):
+    """Sums per text of a block over one part's tokens: tokens, known tokens, base and model log10 probability.
+
+    A token whose context never precedes a word of this part is passed on, to where the context's sizes are.
+    """
+    floor = kept[0].customers + 0.1 * (kept[0].known + 1)
+
+    def score(occurrences: pa.Table, model: pa.Table) -> pa.Table:
+        known, contexts, keys, seen = np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64), np.zeros(1)
+        own, shares, samples = np.zeros(1), np.ones((len(kept), 1)), np.zeros((len(kept), 2, 0))
+        for row in model.filter(pc.is_valid(model.column("words"))).to_pylist():
+            known, contexts = _unpacked(row["words"], "u8"), _unpacked(row["contexts"], "u8")
+            runs, pairs, counts = _unpacked(row["runs"], "i8"), _unpacked(row["pairs"], "u4"), _unpacked(row["counts"], "i8")
+            sizes = [_sizes(model.filter(pc.equal(model.column("sample"), s))) for s in range(len(kept))]
+            keys = np.repeat(np.arange(len(known)), runs) * len(contexts) + pairs
+            seen = np.append(np.add.reduceat(counts, np.cumsum(runs) - runs), 0)
+            tables = _unpacked(row["sums"], "i4") / len(kept)
+            own = np.append(np.maximum(counts - DISCOUNT * tables, 0) / (STRENGTH + sizes[0][0][pairs]), 0)
+            shares, samples = _shares(sizes), np.frombuffer(row["samples"], "i4").reshape(len(kept), 2, -1)
+        parents = np.stack([np.append(t.parent(*x), t.parent(np.zeros(1), np.zeros(1))) for t, x in zip(kept, samples)])
+        out, away = [], []
+        for block, tokens, before, runs, docs in zip(*(occurrences.column(c) for c in ("block", "words", "before", "runs", "docs"))):
+            tokens, before, runs, docs = _unpacked(tokens, "u8"), _unpacked(before, "u8"), _unpacked(runs, "u4"), _unpacked(docs, "u4")
+            word, context = _found(known, tokens), _found(contexts, before)
+            here = context < len(contexts)
+            at = _found(keys, np.where(here & (word < len(known)), word * len(contexts) + context, -1))
+            chance = np.where(here, own[at] + (shares[:, context] * parents[:, word]).mean(0), 1.0)
+            values = np.ones(len(tokens)), seen[word] > 0, np.log10((seen[word] + 0.1) / floor), np.log10(chance)
+            out.append((block.as_py(), *_text_sums(docs, runs, values), None, None, None, None))
+            some = np.repeat(~here, runs)
+            away.append((np.repeat(before, runs)[some], docs[some], np.full(some.sum(), block.as_py()), np.repeat(parents[:, word], runs, axis=1)[:, some]))
+        if away:
+            before, docs, blocks, chances = (np.concatenate(x, axis=-1) for x in zip(*away))
+            order = np.argsort(before)
+            for home, a, b in _by_part(before[order], parts):
+                some = order[a:b]
+                out.append((None, _packed(docs[some]), None, home, _packed(before[some]), _packed(chances[:, some]), _packed(blocks[some])))
+        return pa.Table.from_batches([_batch(SUMS, *(map(list, zip(*out)) if out else [[]] * 7))])
+
+    return score
+
+
+def _score_away(kept: int):
+    """Sums per text over tokens whose word never follows their context, with the sizes of the context from its home."""
+    def score(tokens: pa.Table, homes: pa.Table) -> pa.Table:
+        contexts, shares = np.empty(0, np.uint64), np.ones((kept, 1))
+        if homes.num_rows:
+            rows = sorted(homes.to_pylist(), key=lambda r: r["sample"])
+            contexts, shares = _unpacked(rows[0]["contexts"], "u8"), _shares([_unpacked(r["sizes"], "i8").reshape(2, -1) for r in rows])
+        out, found = [], []
+        for docs, before, parents, blocks in zip(*(tokens.column(c) for c in ("docs", "contexts", "parents", "blocks"))):
+            chance = (shares[:, _found(contexts, _unpacked(before, "u8"))] * _unpacked(parents, "f8").reshape(kept, -1)).mean(0)
+            found.append((_unpacked(blocks, "i8"), _unpacked(docs, "u4"), np.log10(chance)))
+        if found:
+            blocks, docs, scores = (np.concatenate(x) for x in zip(*found))
+            order = np.argsort(blocks)
+            starts = _starts(blocks[order])
+            for some in np.split(order, starts[1:]):
+                nothing = np.zeros(len(some))
+                out.append((int(blocks[some[0]]), *_text_sums(docs[some], np.ones(len(some), np.int64), (nothing, nothing, nothing, scores[some]))))
+        return pa.Table.from_batches([_batch(TEXT_SUMS, *(map(list, zip(*out)) if out else [[]] * 3))])
 
     return score
 
@@ -267,8 +356,8 @@ def _documents(train_tokens: int):
                 break
         for part, docs, partial, *_ in rows:
             if part.as_py() != -1:
-                texts = _array(docs, "u4")
-                sums[:, texts] += _array(partial, "f8").reshape(4, -1)
+                texts = _unpacked(docs, "u4")
+                sums[:, texts] += _unpacked(partial, "f8").reshape(4, -1)
         names = [f.split()[0] for f in SCORES.split(", ")]
         whole = sums[:2].round().astype(np.int64)
         return pa.Table.from_arrays(
@@ -278,9 +367,10 @@ def _documents(train_tokens: int):
     return gather
 
 
-def _stored(state: DataFrame, folder: str) -> DataFrame:
-    state.write.parquet(folder)
-    return state.sparkSession.read.schema(STATE).parquet(folder)
+def _stored(rows: DataFrame, folder: str, schema: str = STATE) -> DataFrame:
+    with shuffles_released(rows.sparkSession):
+        rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(schema).parquet(folder)
 
 
 def _remove(spark: SparkSession, folder: str) -> None:
@@ -300,32 +390,48 @@ def score_texts(docs: DataFrame, held_out: Column, sweeps: int = 4, kept: int =
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), held_out.alias("held_out"))
     parts = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
-    counted = rows.where("not held_out").select("text").mapInArrow(_count(parts), "part int, keys binary, counts binary")
-    folder = run_folder(spark, "text_model")
-    with shuffles_released(spark):
-        state = _stored(counted.groupBy("part").applyInArrow(_merge, STATE), f"{folder}/counts")
-    totals, loads = _totals(state)
-    train_tokens, samples = int(totals.customers.sum()), []
-    for number in range(sweeps):
-        before = f"{folder}/sweep-{number - 1}" if number else f"{folder}/counts"
-        state = _stored(state.mapInArrow(_sweep(totals, number, number >= sweeps - kept), STATE), f"{folder}/sweep-{number}")
-        _remove(spark, before)
-        totals, _ = _totals(state)
-        samples.append((totals.tables, totals.parent_tables))
-    totals.kept = samples[-kept:]
+    counted = rows.where("not held_out").select("text").mapInArrow(_count(parts), PAIRS)
+    root = run_folder(spark, "text_model")
+    folders = [f"{root}/counts", *(f"{root}/sweep-{n}" for n in range(sweeps))]
+
+    def context_sizes(state: DataFrame, number: int) -> DataFrame:
+        return _stored(state.mapInArrow(_ask(parts), SIZES).groupBy("home").applyInArrow(_add, SIZES), f"{folders[number]}/sizes", SIZES)
+
+    state = _stored(counted.groupBy("part").applyInArrow(_merge, STATE), f"{folders[0]}/state")
+    sizes, totals = [context_sizes(state, 0)], [_totals(state)]
+    for number in range(1, sweeps + 1):
+        model = state.unionByName(sizes[-1].where("part >= 0").drop("contexts"), allowMissingColumns=True)
+        swept = model.groupBy("part").applyInArrow(_sweep(totals[-1], number, number > sweeps - kept), STATE)
+        state = _stored(swept, f"{folders[number]}/state")
+        _remove(spark, f"{folders[number - 1]}/state")
+        sizes.append(context_sizes(state, number))
+        totals.append(_totals(state))
+        if number <= sweeps - kept + 1:
+            _remove(spark, folders[number - 1])
+    samples = reduce(DataFrame.unionByName, [s.withColumn("sample", F.lit(i)) for i, s in enumerate(sizes[-kept:])])
 
     # A part with a very common word is scored in several slices, each with the part's state.
-    mean = max(1.0, sum(loads.values()) / parts)
-    slices = F.array(*(F.lit(int(np.ceil(loads.get(p, 0) / mean)) or 1) for p in range(parts)))
+    mean = max(1.0, totals[-1].customers / parts)
+    loads = {r.part: r.customers for r in state.select("part", "customers").collect()}
+    slices = F.array(*(F.lit(int(loads.get(p, 0) / mean / 2) + 1) for p in range(parts)))
     found = rows.mapInArrow(_occurrences(parts), OCCURRENCES)
     asked = found.where("part >= 0").withColumn("slice", F.pmod("block", F.element_at(slices, F.col("part") + 1)).cast("int"))
-    known = state.withColumn("slice", F.explode(F.sequence(F.lit(0), F.element_at(slices, F.col("part") + 1) - 1)))
-    sums = asked.groupBy("part", "slice").cogroup(known.groupBy("part", "slice")).applyInArrow(_score(totals), SUMS)
+    model = (state.drop("tables").unionByName(samples.where("part >= 0").drop("contexts"), allowMissingColumns=True)
+             .withColumn("slice", F.explode(F.sequence(F.lit(0), F.element_at(slices, F.col("part") + 1) - 1))))
+    scored = _stored(asked.groupBy("part", "slice").cogroup(model.groupBy("part", "slice")).applyInArrow(_score(totals[-kept:], parts), SUMS),
+                     f"{folders[-1]}/sums", SUMS)
+    _remove(spark, f"{folders[-1]}/state")
+    away = (scored.where("home is not null").groupBy("home").cogroup(samples.where("part = -1").groupBy("home"))
+            .applyInArrow(_score_away(kept), TEXT_SUMS))
+    away = _stored(away, f"{folders[-1]}/away", TEXT_SUMS)
+    for used in (*folders[-kept:-1], f"{folders[-1]}/sizes"):
+        _remove(spark, used)
+    sums = scored.where("home is null").select("block", "docs", "sums").unionByName(away)
     nothing = F.lit(None).cast("binary")
     blocks = found.where("part = -1").select("block", "part", nothing.alias("docs"), nothing.alias("sums"),
-                                             F.col("keys").alias("ids"), F.col("runs").alias("valid"), F.col("docs").alias("held"))
+                                             F.col("words").alias("ids"), F.col("runs").alias("valid"), F.col("docs").alias("held"))
     sums = sums.select("block", F.lit(0).alias("part"), "docs", "sums", nothing.alias("ids"), nothing.alias("valid"), nothing.alias("held"))
-    return blocks.unionByName(sums).groupBy("block").applyInArrow(_documents(train_tokens), SCORES)
+    return blocks.unionByName(sums).groupBy("block").applyInArrow(_documents(totals[-1].customers), SCORES)
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
