@@ -5,8 +5,9 @@ the order in which the text has them. Two texts share a sketch only if they shar
 and their order, so sketches follow edit similarity where plain MinHash follows set overlap.
 
 Texts that share a sketch are in one bucket. Each is first aligned with the least text of its
-buckets, which joins most groups with few alignments. All other pairs of a bucket whose texts are
-still apart follow; a bound on their edits, from bit sets of their words and word pairs, rules most of them out.
+buckets, which joins most groups with few alignments; a bound on their edits, from bit sets of their
+words and word pairs, rules many links out. All other pairs of a bucket whose texts are still apart
+follow. They are compared inside a task, which returns only the links that join two groups.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,12 @@ from changeflow.llm.components import connected_components
 from changeflow.session import ensure_context_checkpoint, shuffles_released
 
 LAST = np.uint64(2**64 - 1)
-#: Texts of a bucket that are compared with each other at once: those outside its largest component, and all.
-CELL = 1024, 4096
+#: Words of the texts of a bucket that are compared at once: of those outside its largest component, and of all.
+CELL = 1 << 19, 1 << 21
+#: Bytes kept of a word's hash where texts are compared. Two texts of 1,000 words confuse two words in one of a million pairs.
+WORD_BYTES = 5
+#: Bytes of text that a task handles at once; its arrays take about 60 times as much.
+BLOCK_BYTES = (2 << 20) - 1
 
 
 def _numbered(kmers: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -189,10 +195,19 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return 1 - edits / longest if edits <= limit and len(a) and len(b) else 0.0
 
 
+def near_copies(a: np.ndarray, b: np.ndarray, least: float) -> bool:
+    """Whether ``similarity`` is above 0; faster for texts that are nearly as alike as ``least`` asks."""
+    longest = max(len(a), len(b))
+    if longest > 4096:  # the work of ``edit_distance`` grows with the square of this
+        return similarity(a, b, least) > 0
+    limit = int((1 - least) * longest + 1e-9)
+    return edit_distance(a, b, limit) <= limit
+
+
 def sketched(docs: DataFrame, k: int, kept: int, tables: int) -> DataFrame:
     """Document id, a 128-bit key of its text (equal texts have equal keys), its sketches, words and ``word_bits``."""
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in words.text_blocks(batches):
+        for block in words.text_blocks(batches, size=BLOCK_BYTES):
             found = words.words_of(block.column("text"))
             made = order_sketches(*text_kmers(found, k), block.num_rows, kept, tables)
             lists = pa.ListArray.from_arrays(np.arange(0, made.size + 1, tables, dtype=np.int32), made.reshape(-1))
@@ -239,63 +254,117 @@ def plausible(links: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return links.mapInArrow(keep, "a binary, b binary")
 
 
-def links_between_components(texts: DataFrame, components: DataFrame, least: float, nearest: bool) -> DataFrame:
-    """All pairs that share a bucket, are in different components and may be near copies by ``least_edits``.
+def packed_words(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The words of the texts with these keys in order, as hashes of ``WORD_BYTES`` bytes."""
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in words.text_blocks(batches, size=BLOCK_BYTES):
+            found = words.words_of(block.column("text"))
+            data = np.ascontiguousarray(found.hashes.view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES])
+            offsets = np.concatenate(([0], np.cumsum(found.counts()) * WORD_BYTES)).astype(np.int32)
+            packed = pa.Array.from_buffers(pa.binary(), block.num_rows, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([block.column("key"), packed], ["key", "packed"])
+
+    return first_texts(docs, keys).mapInArrow(pack, "key binary, packed binary")
+
+
+def _meet_here(marks: np.ndarray, i: int, others: np.ndarray, table: int) -> np.ndarray:
+    """Whether ``table`` is the one, of all in which two texts share a sketch, where they are aligned."""
+    tables = marks.shape[1]
+    turn = marks.sum(axis=1, dtype=np.int64) % tables  # spreads the pairs of a group over its buckets
+    order = (np.arange(tables) + turn[others, None] + turn[i]) % tables
+    return np.where(marks[others] == marks[i], order, tables).argmin(axis=1) == table
 
-    With ``nearest``, each text has only its most alike text of the other components there. Texts outside
-    the largest component of a bucket meet all texts there. Large buckets are divided into cells.
+
+def linked_in_cell(hashes: np.ndarray, sizes: np.ndarray, marks: np.ndarray, table: int, component: np.ndarray,
+                   asks: np.ndarray, there: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Near copies among texts, as few links as join all components that have any.
+
+    ``hashes`` are the words of all texts end to end, ``sizes`` their numbers, in rising order. Texts that ask
+    are compared with those that are there. A text is aligned only with texts that are not yet in
+    its component, and that have enough words in common. ``marks`` are the texts' sketches: a pair that
+    meets in several tables is aligned in one of them.
+    """
+    ends = np.cumsum(sizes)
+    begins = ends - sizes
+    distinct, spots = np.unique(_numbered(hashes, np.repeat(np.arange(len(sizes)), sizes)), return_inverse=True)
+    own, component, found = np.zeros(len(distinct), np.uint8), component.copy(), []
+    shortest = np.searchsorted(sizes, sizes - _limit(sizes, least))
+    longest = np.searchsorted(sizes - _limit(sizes, least), sizes, "right")
+    for i in np.flatnonzero(asks):
+        at = slice(shortest[i], longest[i])
+        apart = there[at] & (component[at] != component[i])
+        if there[i]:  # texts before this one that ask have met it
+            apart[:i - at.start] &= ~asks[at.start:i]
+        if not apart.any():
+            continue
+        own[spots[begins[i]:ends[i]]] = 1
+        common = np.add.reduceat(own[spots[begins[at.start]:ends[at.stop - 1]]], begins[at] - begins[at.start], dtype=np.int32)
+        own[spots[begins[i]:ends[i]]] = 0
+        most = np.maximum(sizes[at], sizes[i])
+        likely = np.flatnonzero(apart & (most - common <= _limit(most, least)))
+        likely = likely[_meet_here(marks, i, at.start + likely, table)]
+        for j in at.start + likely[np.argsort((most - common)[likely], kind="stable")]:
+            if component[j] != component[i] and near_copies(hashes[begins[i]:ends[i]], hashes[begins[j]:ends[j]], least):
+                found.append((i, j))
+                component[component == component[j]] = component[i]
+    return found
+
+
+def links_between_components(texts: DataFrame, components: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """Links that join all components with near copies in one bucket: at most one for each text there.
+
+    Texts outside the largest component of a bucket meet all texts there. They are aligned where they
+    meet, so pairs that are no near copies never leave a task. Large buckets are divided into cells.
     """
-    entries = (texts.select("key", F.explode("sketches").alias("sketch")).where("sketch != 0")
+    entries = (texts.select("key", "words", F.posexplode("sketches").alias("table", "sketch")).where("sketch != 0")
                .join(components.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key")))
-    sizes = entries.groupBy("sketch", "component").agg(F.count("*").alias("size"))
+    sizes = entries.groupBy("sketch", "component").agg(F.sum("words").alias("size"))
     buckets = (sizes.groupBy("sketch").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("n"))
                .where("n > main.size")
                .select("sketch", F.col("main.component").alias("main"), F.ceil((F.col("n") - F.col("main.size")) / CELL[0]).alias("high"),
-                       F.ceil(F.col("n") / CELL[1]).alias("wide"), "n").checkpoint())
-    total = buckets.agg(F.sum(F.col("n") * (F.col("high") + F.col("wide")))).first()[0] or 0
-    met = entries.join(buckets, "sketch").join(texts.select("key", "words", "bits"), "key")
+                       F.ceil(F.col("n") / CELL[1]).alias("wide")))
+    met = (entries.join(buckets, "sketch").withColumn("outside", F.col("component") != F.col("main"))
+           .withColumn("component", F.xxhash64("component")).drop("main").checkpoint())
+    total = met.agg(F.sum(F.col("words") * (F.col("high") + F.col("wide") - 1))).first()[0] or 0
+    # The bucket's cells form a table. A text asks in the cells of one row, and is there in those of one column.
     spot = F.xxhash64("key")
-    row = F.transform(F.sequence(F.lit(0), F.col("wide") - 1), lambda j: F.struct(
-        F.lit(True).alias("asks"), F.xxhash64("sketch", F.pmod(spot, "high"), j).alias("cell")))
-    column = F.transform(F.sequence(F.lit(0), F.col("high") - 1), lambda i: F.struct(
-        F.lit(False).alias("asks"), F.xxhash64("sketch", i, F.pmod(spot, "wide")).alias("cell")))
-    dealt = met.select("key", F.xxhash64("component").alias("component"), "words", "bits",
-                       F.inline(F.when(F.col("component") != F.col("main"), F.concat(row, column)).otherwise(column)))
+    row, column = F.pmod(spot, "high"), F.pmod(F.shiftright(spot, 32), "wide")
+    across = F.transform(F.sequence(F.lit(0), F.col("wide") - 1), lambda j: F.struct(
+        F.xxhash64("sketch", row, j).alias("cell"), F.lit(True).alias("asks"), (j == column).alias("there")))
+    down = F.transform(F.sequence(F.lit(0), F.col("high") - 1), lambda i: F.struct(
+        F.xxhash64("sketch", i, column).alias("cell"), (F.col("outside") & (i == row)).alias("asks"), F.lit(True).alias("there")))
+    dealt = met.select("key", "table", "component",
+                       F.inline(F.when(F.col("outside"), F.concat(F.filter(across, lambda c: ~c["there"]), down)).otherwise(down)))
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks().sort_by("cell")
-        cell, asks, component, size = (table.column(c).to_numpy() for c in ("cell", "asks", "component", "words"))
-        keys, bits = table.column("key").to_pylist(), table.column("bits").to_pylist()
-        found: set[tuple[bytes, bytes]] = set()
-        cuts = np.flatnonzero(np.diff(cell)) + 1
-        for begin, end in zip([0, *cuts], [*cuts, len(cell)]):
-            rows = np.arange(begin, end)
-            there = rows[~asks[begin:end]]
-            widths = np.array([len(bits[i]) for i in there])
-            blocks = [(there[widths == w], np.frombuffer(b"".join(bits[i] for i in there[widths == w]), np.uint64).reshape(-1, w // 8))
-                      for w in np.unique(widths)]
-            for i in rows[asks[begin:end]]:
-                one = np.frombuffer(bits[i], np.uint64)
-                for at, others in blocks:
-                    # Texts of lengths that allow near copies have at most twice the bits.
-                    limit = _limit(np.maximum(size[at], size[i]), least)
-                    some = np.flatnonzero((component[at] != component[i]) & (np.abs(size[at] - size[i]) <= limit))
-                    if len(some) == 0:
-                        continue
-                    edits = least_edits(one, others[some])
-                    good = edits <= limit[some]
-                    some, edits = some[good], edits[good]
-                    if nearest and len(some):
-                        some = some[[edits.argmin()]]
-                    found.update((max(keys[i], keys[j]), min(keys[i], keys[j])) for j in at[some])
-        return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
-
-    groups = int(total) // 20_000 + 1
-    return dealt.groupBy(F.pmod("cell", F.lit(groups)).alias("group")).applyInArrow(compare, "a binary, b binary").distinct()
+        table = table.combine_chunks()
+        sizes = pc.binary_length(table.column("packed")).to_numpy() // WORD_BYTES
+        cell, component, asks, there = (table.column(c).to_numpy() for c in ("cell", "component", "asks", "there"))
+        order = np.lexsort((sizes, cell))
+        keys, packed, found = table.column("key"), table.column("packed"), []
+        marks, tables = table.column("marks").combine_chunks().flatten().to_numpy().reshape(len(order), -1), table.column("table").to_numpy()
+        for rows in np.split(order, np.flatnonzero(np.diff(cell[order])) + 1):
+            data = np.frombuffer(b"".join(packed.take(pa.array(rows)).to_pylist()), np.uint8).reshape(-1, WORD_BYTES)
+            hashes = np.zeros((len(data), 8), np.uint8)
+            hashes[:, :WORD_BYTES] = data
+            links = linked_in_cell(hashes.view(np.uint64)[:, 0], sizes[rows], marks[rows], tables[rows[0]], component[rows],
+                                   asks[rows], there[rows], least)
+            found += [sorted((keys[rows[i]].as_py(), keys[rows[j]].as_py())) for i, j in links]
+        return pa.table({"a": pa.array([a for _, a in found], pa.binary()), "b": pa.array([b for b, _ in found], pa.binary())})
+
+    groups = int(total) // (2 * CELL[0]) + 1
+    marks = F.transform("sketches", lambda s: F.shiftright(s, 32).cast("int"))
+    return (dealt.join(packed_words(docs, met.select("key").distinct()), "key").join(texts.select("key", marks.alias("marks")), "key")
+            .groupBy(F.pmod("cell", F.lit(groups)).alias("group")).applyInArrow(compare, "a binary, b binary").distinct())
 
 
 def _pair_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return words.text_blocks(words.text_blocks(batches, "text_a"), "text_b")
+    return words.text_blocks(words.text_blocks(batches, "text_a", BLOCK_BYTES), "text_b", BLOCK_BYTES)
+
+
+def first_texts(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row with ``key`` and ``text`` for each of these keys."""
+    return texts_by_key(docs).join(keys, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
 
 
 def with_texts(links: DataFrame, docs: DataFrame) -> DataFrame:
@@ -305,7 +374,7 @@ def with_texts(links: DataFrame, docs: DataFrame) -> DataFrame:
     has, at most once for each link, so that the group is handled by many tasks.
     """
     ends = links.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = texts_by_key(docs).join(ends, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
+    texts = first_texts(docs, ends)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = links.select("a", "b").withColumn("part", F.pmod(F.xxhash64("a"), F.lit(parts)))
     others = (dealt.select("b", "part").distinct()
@@ -334,16 +403,8 @@ def _components(rows: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     texts = rows.groupBy("key").agg(*(F.first(c).alias(c) for c in ("sketches", "words", "bits"))).checkpoint()
     tried = plausible(candidate_links(texts), texts, least).checkpoint()
     components = connected_components(verified(tried, docs, least).select("a", "b").checkpoint())
-    # The most alike texts first: what they join needs no further alignment.
-    for nearest in (True, False):
-        more = links_between_components(texts, components, least, nearest).join(tried, ["a", "b"], "left_anti").checkpoint()
-        if more.isEmpty():
-            continue
-        found = verified(more, docs, least).select("a", "b").checkpoint()
-        tried = tried.unionByName(more)
-        if not found.isEmpty():
-            components = connected_components(components.toDF("a", "b").unionByName(found))
-    return components
+    found = links_between_components(texts, components, docs, least).checkpoint()
+    return components if found.isEmpty() else connected_components(components.toDF("a", "b").unionByName(found))
 
 
 def _classes(docs: DataFrame, least: float, k: int, kept: int, tables: int) -> tuple[DataFrame, DataFrame]:

@@ -99,3 +99,26 @@ def test_all_near_copies_of_a_bucket_meet(spark):
     assert len(together) > 50
     assert [n for n in together if got[2 * n + 1] != 2 * n] == []
     assert len({got[2 * n] for n in range(150)}) == 150
+
+
+def test_links_of_a_large_group_grow_with_its_texts(spark):
+    """Made-up texts: edits of one text, most pairs of which differ slightly more than near copies do."""
+    draw = random.Random(10)
+    base = [f"w{i}" for i in range(200)]
+    texts = [edited(draw, base, draw.choice([0.09, 0.11, 0.13])) for _ in range(150)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id int, text string")
+    rows = near_dedup.sketched(docs, 5, 1, 1).checkpoint()
+    alone = spark.createDataFrame([], "node binary, component binary")
+    links = near_dedup.links_between_components(rows, alone, docs, 0.8).collect()
+    made = rows.collect()
+    hashes = [words.words_of(pa.array([" ".join(texts[r.doc_id])])).hashes for r in made]
+
+    def groups(pairs):
+        group = {r.key: r.key for r in made}
+        for a, b in pairs:
+            group = {key: group[a] if own == group[b] else own for key, own in group.items()} if group[a] != group[b] else group
+        return {frozenset(k for k in group if group[k] == own) for own in group.values()}
+    together = [(i, j) for i in range(150) for j in range(i) if made[i].sketches == made[j].sketches]
+    near = [(made[i].key, made[j].key) for i, j in together if near_dedup.edit_distance(hashes[i], hashes[j], 40) <= 40]
+    assert groups(near) == groups((r.a, r.b) for r in links)
+    assert len(links) < 150 < len(near) < len(together)
