@@ -30,8 +30,8 @@ LAST = np.uint64(2**64 - 1)
 CELL = 1 << 19, 1 << 21
 #: Bytes kept of a word's hash where texts are compared. Two texts of 1,000 words confuse two words in one of a million pairs.
 WORD_BYTES = 5
-#: Bytes of text that a task handles at once; its arrays take about 60 times as much.
-BLOCK_BYTES = (2 << 20) - 1
+#: Bytes of text that a task handles at once; its arrays take about 40 times as much.
+BLOCK_BYTES = (1 << 19) - 1
 
 
 def _numbered(kmers: np.ndarray, owner: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -122,3 +123,15 @@ def test_links_of_a_large_group_grow_with_its_texts(spark):
     near = [(made[i].key, made[j].key) for i, j in together if near_dedup.edit_distance(hashes[i], hashes[j], 40) <= 40]
     assert groups(near) == groups((r.a, r.b) for r in links)
     assert len(links) < 150 < len(near) < len(together)
+
+
+def test_a_task_sketches_texts_in_little_memory():
+    texts = pa.array([" ".join(f"t{n}w{i}" for i in range(400)) for n in range(1500)])
+    tracemalloc.start()
+    for block in words.text_blocks([pa.RecordBatch.from_arrays([texts], ["text"])], size=near_dedup.BLOCK_BYTES):
+        found = words.words_of(block.column("text"))
+        near_dedup.order_sketches(*near_dedup.text_kmers(found, 5), block.num_rows, 2, 40)
+        near_dedup.word_bits(found)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 << 20
